@@ -132,7 +132,10 @@ class VersionedStore:
         v = self.latest_version() if version is None else version
         if v is None:
             return None
+        path = f"{self.version_path(v)}/{name}"
+        if not _exists(self.spark, path):
+            return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(f"{self.version_path(v)}/{name}")
+        return reader.parquet(path)
