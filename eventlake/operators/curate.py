@@ -20,6 +20,16 @@ from eventlake.operators.common import broadcast_checked
 from eventlake.operators.staging import DETAILS_COLUMNS
 
 STAGED_COLUMNS = [out for out, _, _ in DETAILS_COLUMNS]
+# Columns whose text form is the same in any SQL engine (all but the doubles);
+# their digest breaks ties between differing records of one file.
+DIGEST_COLUMNS = [out for out, _, rule in DETAILS_COLUMNS if rule != "double"]
+DIGEST_SEPARATOR = "|"
+
+
+def record_digest() -> F.Column:
+    """MD5 of a staged record's portable columns, NULL written as an empty field."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in DIGEST_COLUMNS]
+    return F.md5(F.concat_ws(DIGEST_SEPARATOR, *parts))
 CURATED_COLUMNS = STAGED_COLUMNS + ["src_file"]
 
 
@@ -32,11 +42,12 @@ def with_file_times(staged: DataFrame, headers: DataFrame) -> DataFrame:
 def latest_per_event(rows: DataFrame) -> DataFrame:
     """Reduce rows carrying ``created_at`` and ``src_file`` to one per event id.
 
-    The winner is the greatest ``(created_at, src_file, row hash)``; the hash
-    only breaks ties between differing records of one file, deterministically.
+    The winner is the greatest ``(created_at, src_file, record digest)``; the
+    digest only breaks ties between differing records of one file, the same
+    way on every run.
     """
     payload = ["created_at", "src_file"] + [c for c in STAGED_COLUMNS if c != "event_id"]
-    order_key = F.struct("created_at", "src_file", F.xxhash64(*payload).alias("h"))
+    order_key = F.struct("created_at", "src_file", record_digest().alias("digest"))
     best = (rows.where(F.col("event_id").isNotNull())
             .groupBy("event_id")
             .agg(F.max_by(F.struct(*payload), order_key).alias("r")))
