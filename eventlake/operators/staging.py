@@ -171,16 +171,40 @@ def stage(base: DataFrame, columns: list[tuple[str, str, str]], now: datetime |
     """
     flags = [f"_present_{out}" for out, _, _ in columns] if presence else []
     tail = [F.col("etl_inserted_at")] + [F.col(k) for k in keep] + [F.col(f) for f in flags]
-    cleaned = base.select(*[clean_text(_raw(base, raw)).alias(f"_v{i}")
-                            for i, (_, raw, _) in enumerate(columns)],
-                          _stamp(base, now).alias("etl_inserted_at"), *[F.col(k) for k in keep])
+    present = tuple(_resolved_name(base, raw) for _, raw, _ in columns)
+    first, second, third = _layers(tuple(columns), present, presence)
+    cleaned = base.select(*first, _stamp(base, now).alias("etl_inserted_at"), *[F.col(k) for k in keep])
     if presence:
         cleaned = cleaned.select("*", *[F.col(f"_v{i}").isNotNull().alias(flags[i])
                                         for i in range(len(columns))])
-    split = cleaned.select(*[_clean_layer(rule, F.col(f"_v{i}")).alias(f"_v{i}")
-                             for i, (_, _, rule) in enumerate(columns)], *tail)
-    return split.select(*[_typed_layer(rule, F.col(f"_v{i}")).alias(out)
-                          for i, (out, _, rule) in enumerate(columns)], *tail)
+    return cleaned.select(*second, *tail).select(*third, *tail)
+
+
+# Built Column expressions are unresolved trees that any DataFrame can use, so
+# the three layers are built once per column map and Spark context: building
+# a hundred-odd nested expressions through the Python API costs far more than
+# Spark's own analysis of them.
+_LAYER_CACHE: dict = {}
+
+
+def _resolved_name(df: DataFrame, name: str) -> str | None:
+    for c in df.columns:
+        if c.upper() == name:
+            return c
+    return None
+
+
+def _layers(columns: tuple, present: tuple, presence: bool) -> tuple[list, list, list]:
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), columns, present, presence)
+    if key not in _LAYER_CACHE:
+        first = [clean_text(F.col(f"`{name}`") if name else F.lit(None).cast("string")).alias(f"_v{i}")
+                 for i, name in enumerate(present)]
+        second = [_clean_layer(rule, F.col(f"_v{i}")).alias(f"_v{i}") for i, (_, _, rule) in enumerate(columns)]
+        third = [_typed_layer(rule, F.col(f"_v{i}")).alias(out) for i, (out, _, rule) in enumerate(columns)]
+        _LAYER_CACHE[key] = (first, second, third)
+    return _LAYER_CACHE[key]
 
 
 def stage_details(base: DataFrame, now: datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
