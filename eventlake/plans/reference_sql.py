@@ -132,6 +132,133 @@ EVENT_TYPE_VARIANTS_SQL = (
     f"SELECT EVENT_TYPE AS spelling, any_value(upper({clean_sql('EVENT_TYPE')})) AS type_key, "
     f"count(*) AS records FROM storm_details_raw WHERE {clean_sql('EVENT_TYPE')} IS NOT NULL GROUP BY EVENT_TYPE")
 
+_REGION_EVENTS = f"{_CURATED}, ce AS (SELECT c.*, r.region FROM curated c LEFT JOIN state_regions r ON upper(c.state) = r.state)"
+_REGION_YEARS = (f"{_REGION_EVENTS}, ry AS (SELECT region, {_year('begin_yearmonth')} AS year, count(*) AS events "
+                 f"FROM ce WHERE region IS NOT NULL AND {_year('begin_yearmonth')} IS NOT NULL GROUP BY ALL)")
+
+FATALITIES_BY_AGE_SEX_SQL = (
+    f"WITH {_FATAL}, one AS (SELECT fatality_id, arg_max(fatality_age, (fatality_age IS NOT NULL, fatality_age, "
+    "fatality_sex IS NOT NULL, fatality_sex)) AS age, arg_max(fatality_sex, (fatality_age IS NOT NULL, "
+    "fatality_age, fatality_sex IS NOT NULL, fatality_sex)) AS sex FROM fat WHERE fatality_id IS NOT NULL "
+    "GROUP BY fatality_id) SELECT CASE WHEN age IS NULL OR age < 0 THEN 'unknown' WHEN age >= 90 THEN '90+' "
+    "ELSE CAST(CAST(floor(age / 10) * 10 AS INTEGER) AS VARCHAR) || '-' || "
+    "CAST(CAST(floor(age / 10) * 10 + 9 AS INTEGER) AS VARCHAR) END AS age_band, "
+    "CASE WHEN upper(sex) IN ('M', 'F') THEN upper(sex) ELSE 'U' END AS sex, count(*) AS fatalities "
+    "FROM one GROUP BY ALL")
+
+DEATHS_RECONCILIATION_SQL = (
+    f"WITH {_CURATED}, {_FATAL}, rec AS (SELECT event_id, "
+    "count(DISTINCT fatality_id) FILTER (WHERE fatality_type = 'D') AS d, "
+    "count(DISTINCT fatality_id) FILTER (WHERE fatality_type = 'I') AS i FROM fat "
+    "WHERE event_id IS NOT NULL GROUP BY event_id), j AS (SELECT c.event_id, "
+    "CAST(coalesce(c.deaths_direct, 0) AS BIGINT) AS reported_direct, CAST(coalesce(rec.d, 0) AS BIGINT) "
+    "AS recorded_direct, CAST(coalesce(c.deaths_indirect, 0) AS BIGINT) AS reported_indirect, "
+    "CAST(coalesce(rec.i, 0) AS BIGINT) AS recorded_indirect FROM curated c LEFT JOIN rec USING (event_id)) "
+    "SELECT * FROM j WHERE reported_direct <> recorded_direct OR reported_indirect <> recorded_indirect")
+
+ZONE_HOTSPOTS_SQL = (
+    f"WITH {_CURATED}, z AS (SELECT upper(state) AS state, cz_type, cz_fips, upper(cz_name) AS cz_name, "
+    "count(*) AS events FROM curated WHERE state IS NOT NULL AND cz_fips IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY events DESC, cz_fips ASC NULLS FIRST, "
+    "cz_type ASC NULLS FIRST, cz_name ASC NULLS FIRST) AS INTEGER) AS rank FROM z) "
+    "SELECT state, rank, cz_type, cz_fips, cz_name, events FROM r WHERE rank <= 10")
+
+REGION_YEAR_OVER_YEAR_SQL = (
+    f"WITH {_REGION_YEARS} SELECT a.region, a.year, a.events, b.events AS prev_events, "
+    "100.0 * (a.events - b.events) / b.events AS change_pct FROM ry a "
+    "LEFT JOIN ry b ON a.region = b.region AND b.year = a.year - 1")
+
+REGION_ROLLING_DECADE_SQL = (
+    f"WITH {_REGION_YEARS} SELECT region, year, events, sum(events) OVER (PARTITION BY region ORDER BY year "
+    "RANGE BETWEEN 9 PRECEDING AND CURRENT ROW) / 10.0 AS rolling_avg FROM ry")
+
+YEARLY_ANOMALIES_BY_REGION_SQL = (
+    f"WITH {_REGION_YEARS}, s AS (SELECT *, avg(events) OVER w AS m, stddev_samp(events) OVER w AS sd, "
+    "count(*) OVER w AS n FROM ry WINDOW w AS (PARTITION BY region)) SELECT region, year, events, "
+    "CASE WHEN n >= 2 AND sd <> 0 THEN (events - m) / sd END AS z FROM s")
+
+EVENT_TYPE_RANK_IN_REGION_SQL = (
+    f"WITH {_REGION_EVENTS}, t AS (SELECT region, upper(event_type) AS event_type, count(*) AS events FROM ce "
+    "WHERE event_type IS NOT NULL GROUP BY ALL) SELECT region, event_type, events, "
+    "CAST(rank() OVER (PARTITION BY region ORDER BY events DESC) AS INTEGER) AS rank FROM t")
+
+CUMULATIVE_DAMAGE_BY_STATE_SQL = (
+    f"WITH {_CURATED}, y AS (SELECT upper(state) AS state, {_year('begin_yearmonth')} AS year, "
+    f"CAST(sum(coalesce({damage_sql('damage_property_raw')}, 0)) AS DECIMAL(28,4)) AS damage FROM curated "
+    f"WHERE state IS NOT NULL AND {_year('begin_yearmonth')} IS NOT NULL GROUP BY ALL) "
+    "SELECT state, year, damage, CAST(sum(damage) OVER (PARTITION BY state ORDER BY year) AS DECIMAL(28,4)) "
+    "AS cumulative FROM y")
+
+DAMAGE_ROLLUP_REGION_STATE_SQL = (
+    f"WITH {_REGION_EVENTS}, d AS (SELECT region, upper(state) AS state, "
+    f"coalesce({damage_sql('damage_property_raw')}, 0) AS dmg FROM ce) "
+    "SELECT CASE grouping(region, state) WHEN 0 THEN 'state' WHEN 1 THEN 'region' ELSE 'all' END AS level, "
+    "region, state, count(*) AS events, CAST(sum(dmg) AS DECIMAL(28,4)) AS damage FROM d "
+    "GROUP BY ROLLUP (region, state)")
+
+EVENTS_UTC_TIMES_SQL = (
+    f"WITH {_CURATED}, o AS (SELECT event_id, cz_timezone, begin_date_time, end_date_time, "
+    "TRY_CAST(nullif(regexp_extract(trim(cz_timezone), '([+-]?[0-9]+)$', 1), '') AS INTEGER) AS off "
+    "FROM curated) SELECT event_id, cz_timezone, begin_date_time, "
+    "begin_date_time - to_hours(off) AS begin_utc, end_date_time - to_hours(off) AS end_utc FROM o")
+
+MONTHLY_SEASONALITY_BY_REGION_SQL = (
+    f"WITH {_REGION_EVENTS}, m AS (SELECT region, CASE WHEN begin_yearmonth % 100 BETWEEN 1 AND 12 "
+    "THEN CAST(begin_yearmonth % 100 AS INTEGER) END AS month, count(*) AS events FROM ce GROUP BY ALL) "
+    "SELECT region, month, events, events / sum(events) OVER (PARTITION BY region) AS share FROM m")
+
+DEADLIEST_EPISODES_SQL = (
+    f"WITH {_CURATED}, e AS (SELECT episode_id, CAST(sum(coalesce(deaths_direct, 0) + coalesce(deaths_indirect, 0)) "
+    "AS BIGINT) AS deaths, count(*) AS events, coalesce(list_sort(list_distinct(list(upper(state)) "
+    "FILTER (WHERE state IS NOT NULL))), []) AS states FROM curated WHERE episode_id IS NOT NULL "
+    "GROUP BY episode_id) "
+    "SELECT CAST(row_number() OVER (ORDER BY deaths DESC, episode_id) AS INTEGER) AS rank, episode_id, deaths, "
+    "events, states FROM e WHERE deaths > 0 ORDER BY deaths DESC, episode_id LIMIT 50")
+
+EPISODE_DIMENSION_SQL = (
+    f"WITH {_CURATED}, n AS (SELECT episode_id, episode_narrative, count(*) AS c FROM curated "
+    "WHERE episode_id IS NOT NULL AND episode_narrative IS NOT NULL GROUP BY ALL), "
+    "best AS (SELECT episode_id, arg_min(episode_narrative, (-c, episode_narrative)) AS episode_narrative "
+    "FROM n GROUP BY episode_id), s AS (SELECT episode_id, min(begin_date_time) AS first_begin, "
+    "max(end_date_time) AS last_end, count(*) AS events, coalesce(list_sort(list_distinct(list(upper(state)) "
+    "FILTER (WHERE state IS NOT NULL))), []) AS states FROM curated WHERE episode_id IS NOT NULL "
+    "GROUP BY episode_id) "
+    "SELECT s.episode_id, best.episode_narrative, s.first_begin, s.last_end, s.events, s.states "
+    "FROM s LEFT JOIN best USING (episode_id)")
+
+EVENT_DURATION_BY_TYPE_SQL = (
+    f"WITH {_CURATED}, d AS (SELECT upper(event_type) AS event_type, begin_date_time AS b, end_date_time AS e, "
+    "CAST(trunc((epoch(end_date_time) - epoch(begin_date_time)) / 60) AS BIGINT) AS minutes FROM curated "
+    "WHERE begin_date_time IS NOT NULL AND end_date_time IS NOT NULL) SELECT event_type, count(*) AS events, "
+    "avg(minutes) AS mean_minutes, max(minutes) AS max_minutes, count(*) FILTER (WHERE e < b) AS negative "
+    "FROM d GROUP BY ALL")
+
+STORM_OUTBREAKS_SQL = (
+    f"WITH {_CURATED}, e AS (SELECT upper(state) AS state, event_id, begin_date_time AS b, "
+    "greatest(begin_date_time, coalesce(end_date_time, begin_date_time)) AS e FROM curated "
+    "WHERE begin_date_time IS NOT NULL AND state IS NOT NULL), p AS (SELECT *, max(e) OVER (PARTITION BY state "
+    "ORDER BY b, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM e), "
+    "s AS (SELECT *, CAST(sum(CASE WHEN prev IS NULL OR b > prev + INTERVAL 6 HOURS THEN 1 ELSE 0 END) "
+    "OVER (PARTITION BY state ORDER BY b, event_id ROWS UNBOUNDED PRECEDING) AS INTEGER) AS outbreak_no FROM p) "
+    "SELECT state, outbreak_no, min(b) AS first_begin, max(e) AS last_end, count(*) AS events FROM s GROUP BY ALL")
+
+_WHITESPACE_RUN = r"[\s\x0B\p{Z}\x{85}]+"
+
+NARRATIVE_PHRASE_SEARCH_SQL = (
+    f"WITH {_CURATED}, n AS (SELECT event_id, state, event_type, begin_date_time, "
+    f"coalesce(contains(regexp_replace(lower(event_narrative), '{_WHITESPACE_RUN}', ' ', 'g'), "
+    "'quarter sized hail'), false) AS in_event, "
+    f"coalesce(contains(regexp_replace(lower(episode_narrative), '{_WHITESPACE_RUN}', ' ', 'g'), "
+    "'quarter sized hail'), false) AS in_episode FROM curated) SELECT * FROM n WHERE in_event OR in_episode")
+
+NARRATIVE_TERM_COUNTS_SQL = (
+    f"WITH {_CURATED}, w AS (SELECT upper(event_type) AS event_type, "
+    "lower(unnest(regexp_extract_all(event_narrative, '\\p{L}{3,}'))) AS term FROM curated "
+    "WHERE event_narrative IS NOT NULL AND event_type IS NOT NULL), c AS (SELECT event_type, term, "
+    "count(*) AS occurrences FROM w GROUP BY ALL), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY "
+    "event_type ORDER BY occurrences DESC, term) AS INTEGER) AS rank FROM c) "
+    "SELECT event_type, rank, term, occurrences FROM r WHERE rank <= 20")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stage_details": STAGE_DETAILS_SQL,
@@ -156,4 +283,21 @@ REFERENCE_SQL = {
     "tracker_status_summary": TRACKER_STATUS_SUMMARY_SQL,
     "check_min_rows": CHECK_MIN_ROWS_SQL,
     "event_type_variants": EVENT_TYPE_VARIANTS_SQL,
+    "fatalities_by_age_sex": FATALITIES_BY_AGE_SEX_SQL,
+    "deaths_reconciliation": DEATHS_RECONCILIATION_SQL,
+    "zone_hotspots": ZONE_HOTSPOTS_SQL,
+    "region_year_over_year": REGION_YEAR_OVER_YEAR_SQL,
+    "region_rolling_decade": REGION_ROLLING_DECADE_SQL,
+    "yearly_anomalies_by_region": YEARLY_ANOMALIES_BY_REGION_SQL,
+    "event_type_rank_in_region": EVENT_TYPE_RANK_IN_REGION_SQL,
+    "cumulative_damage_by_state": CUMULATIVE_DAMAGE_BY_STATE_SQL,
+    "damage_rollup_region_state": DAMAGE_ROLLUP_REGION_STATE_SQL,
+    "events_utc_times": EVENTS_UTC_TIMES_SQL,
+    "monthly_seasonality_by_region": MONTHLY_SEASONALITY_BY_REGION_SQL,
+    "deadliest_episodes": DEADLIEST_EPISODES_SQL,
+    "episode_dimension": EPISODE_DIMENSION_SQL,
+    "event_duration_by_type": EVENT_DURATION_BY_TYPE_SQL,
+    "storm_outbreaks": STORM_OUTBREAKS_SQL,
+    "narrative_phrase_search": NARRATIVE_PHRASE_SEARCH_SQL,
+    "narrative_term_counts": NARRATIVE_TERM_COUNTS_SQL,
 }
