@@ -115,3 +115,16 @@ CURATED_EVENTS_SQL = (
     f"PARTITION BY s.event_id ORDER BY h.created_at DESC, s.src_file DESC, {_DIGEST} DESC) AS rn "
     f"FROM ({STAGED_DETAILS_WITH_FILE_SQL}) s LEFT JOIN raw_file_headers h USING (src_file) "
     "WHERE s.event_id IS NOT NULL) WHERE rn = 1")
+
+
+def parse_failures_sql(columns: list[tuple[str, str, str]], table: str, dataset: str) -> str:
+    """Per typed column: non-blank raw values and how many of them failed to parse."""
+    typed = [(i, c) for i, c in enumerate(columns) if c[2] in ("int", "bigint", "double", "dmy", "mdy")]
+    inner = ", ".join(f"{clean_sql(raw)} AS c{i}" for i, (_, raw, _) in typed)
+    middle = ", ".join(f"c{i}, {_typed(rule, f'c{i}')} AS t{i}" for i, (_, _, rule) in typed)
+    parts = [f"SELECT '{dataset}' AS dataset, '{out}' AS column_name, "
+             f"count(*) FILTER (WHERE c{i} IS NOT NULL) AS non_blank, "
+             f"count(*) FILTER (WHERE c{i} IS NOT NULL AND t{i} IS NULL) AS failures FROM typed"
+             for i, (out, _, _) in typed]
+    return (f"WITH typed AS (SELECT {middle} FROM (SELECT {inner} FROM {table})) "
+            + " UNION ALL ".join(parts))

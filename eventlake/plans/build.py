@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventlake.operators import checks
 from eventlake.operators.staging import DETAILS_VIEW, FATALITIES_VIEW, stage_details, stage_fatalities
 from eventlake.operators.versions import VersionedStore, new_work_dir
+from eventlake.sources.datasets import RAW_COLUMNS
 from eventlake.sources.csv_source import (
     file_headers,
     header_groups,
@@ -83,7 +84,7 @@ def build_and_publish(spark: SparkSession, raw_paths: dict[str, str | list[str]]
         groups = header_groups(file_headers(spark, paths))
         for header, _, files in groups:
             header_rows.extend((f.rsplit("/", 1)[-1], dataset, header) for f in files)
-        load = scan_groups(spark, groups, now)
+        load = scan_groups(spark, groups, now, RAW_COLUMNS.get(dataset))
         write_load(load, f"{build_dir}/{dataset}")
         bases[dataset] = read_loaded(spark, f"{build_dir}/{dataset}")
     headers = spark.createDataFrame(header_rows, "src_file string, dataset string, header array<string>")
@@ -120,7 +121,7 @@ def latest_published_version(spark: SparkSession, publish: VersionedStore) -> Da
 
 
 def load_incremental(spark: SparkSession, paths: str | list[str], store: VersionedStore,
-                     now: datetime) -> DataFrame | None:
+                     now: datetime, preferred_order: list[str] | None = None) -> DataFrame | None:
     """Append only files not loaded before, as one new increment of ``store``.
 
     Each increment holds the new rows (with ``src_file``) and the list of
@@ -134,7 +135,8 @@ def load_incremental(spark: SparkSession, paths: str | list[str], store: Version
     new = listing.join(done, "src_file", "left_anti") if done is not None else listing
     if new.limit(1).count() == 0:
         return None
-    load = load_csv(spark, paths, now, headers=new.select("path", "header", "line_sep"))
+    load = load_csv(spark, paths, now, headers=new.select("path", "header", "line_sep"),
+                    preferred_order=preferred_order)
     files = new.select("src_file")
     rows = load.rows
     version = store.write_version({"rows": rows, "files": files})
@@ -149,10 +151,16 @@ def loaded_files(spark: SparkSession, store: VersionedStore) -> DataFrame | None
     return spark.read.parquet(*[f"{store.version_path(v)}/files" for v in versions]).select("src_file")
 
 
-def incremental_table(spark: SparkSession, store: VersionedStore) -> DataFrame | None:
+def incremental_table(spark: SparkSession, store: VersionedStore,
+                      preferred_order: list[str] | None = None) -> DataFrame | None:
     """The appended table: every complete increment, aligned by column name."""
     out = None
     for v in store.versions():
         df = spark.read.parquet(f"{store.version_path(v)}/rows")
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    if out is not None and preferred_order:
+        tail = ["src_file", "etl_inserted_at"]
+        known = [c for c in preferred_order if c in out.columns]
+        rest = [c for c in out.columns if c not in known and c not in tail]
+        out = out.select(*known, *rest, *[c for c in tail if c in out.columns])
     return out

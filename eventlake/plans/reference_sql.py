@@ -7,14 +7,22 @@ Spark job, row for row.
 
 from __future__ import annotations
 
+from eventlake.functions.cleaning import SPACE_SEPARATORS
+from eventlake.operators.staging import DETAILS_COLUMNS, FATALITIES_COLUMNS
 from eventlake.operators.staging_sql import (
     CURATED_EVENTS_SQL,
+    RUN_TIME_SQL,
     STAGE_DETAILS_CENTURY_FROM_SQL,
     STAGE_DETAILS_SQL,
     STAGE_FATALITIES_SQL,
     clean_sql,
     damage_sql,
+    double_sql,
+    int_sql,
+    parse_failures_sql,
+    stage_sql,
 )
+from eventlake.sources.datasets import DETAILS_RAW, FATALITIES_RAW, LOCATIONS_RAW
 
 _STAGED = f"staged AS ({STAGE_DETAILS_SQL})"
 _CURATED = f"curated AS ({CURATED_EVENTS_SQL})"
@@ -259,6 +267,238 @@ NARRATIVE_TERM_COUNTS_SQL = (
     "event_type ORDER BY occurrences DESC, term) AS INTEGER) AS rank FROM c) "
     "SELECT event_type, rank, term, occurrences FROM r WHERE rank <= 20")
 
+_NOW = RUN_TIME_SQL
+_LATEST_PAGES = ("(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url, page_no ORDER BY crawled_at DESC, "
+                 "crawl_id DESC) AS rn FROM listing_pages) WHERE rn = 1)")
+_HREF = """(?is)<a\\s[^>]*?href\\s*=\\s*["']([^"']*)["']"""
+
+
+def _cell(c: str) -> str:
+    text = f"regexp_replace(regexp_replace({c}, '<[^>]*>', '', 'g'), '&nbsp;', ' ', 'g')"
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+def manifest_sql(pages: str, keep_crawled_at: bool = False) -> str:
+    """File rows of the listing pages in ``pages`` that match a directory source."""
+    extra = ", n.crawled_at" if keep_crawled_at else ""
+    return (
+        "WITH trs AS (SELECT crawl_id, url, crawled_at, unnest(regexp_extract_all(html, "
+        "'(?is)<tr[^>]*>(.*?)</tr>', 1)) AS tr FROM " + pages + "), "
+        "cl AS (SELECT crawl_id, url, crawled_at, regexp_extract_all(tr, '(?is)<td[^>]*>(.*?)</td>', 1) AS cells "
+        "FROM trs), "
+        "n AS (SELECT crawl_id, url, crawled_at, replace(regexp_extract(cells[1], '" + _HREF.replace("'", "''")
+        + "', 1), '&amp;', '&') AS file_name, " + _cell("cells[2]") + " AS mt, " + _cell("cells[3]")
+        + " AS st FROM cl WHERE len(cells) >= 4 AND regexp_matches(cells[1], '" + _HREF.replace("'", "''")
+        + "')) SELECT n.crawl_id, n.file_name, s.name AS source, s.url || n.file_name AS url, "
+        "strptime(n.mt, '%Y-%m-%d %H:%M') AS modified, CASE WHEN regexp_full_match(n.st, '[0-9]+') "
+        "THEN coalesce(TRY_CAST(n.st AS BIGINT), 0) ELSE 0 END AS size_bytes" + extra + " FROM n JOIN feed_sources s "
+        "ON s.url = n.url AND s.type = 'directory' WHERE length(n.file_name) > 0 AND "
+        "starts_with(n.file_name, s.prefix) AND len(list_filter(s.suffixes, lambda x: ends_with(n.file_name, x))) > 0")
+
+
+LISTING_MANIFEST_SQL = manifest_sql("listing_pages")
+
+INGEST_COUNTS_SQL = (
+    f"WITH m AS ({manifest_sql(_LATEST_PAGES)}), d AS (SELECT source, count(*) AS n FROM m GROUP BY source), "
+    "p AS (SELECT source_name AS source, count(*) AS n FROM file_tracker_state WHERE downloaded = false "
+    "GROUP BY source_name) SELECT s.name AS source, coalesce(d.n, 0) AS files_discovered, "
+    "coalesce(p.n, 0) AS files_pending FROM feed_sources s LEFT JOIN d ON d.source = s.name "
+    "LEFT JOIN p ON p.source = s.name WHERE s.type = 'directory'")
+
+VANISHED_FILES_SQL = (
+    f"WITH m AS ({manifest_sql(_LATEST_PAGES)}) SELECT t.file_name, t.source_name, t.last_modified, "
+    "t.size_bytes, t.downloaded FROM file_tracker_state t WHERE NOT EXISTS (SELECT 1 FROM m "
+    "WHERE m.file_name = t.file_name AND m.source = t.source_name)")
+
+LISTING_VERSION_HISTORY_SQL = (
+    f"WITH m AS ({manifest_sql('listing_pages', keep_crawled_at=True)}) SELECT source, file_name, "
+    "count(DISTINCT crawl_id) AS crawls, min(crawled_at) AS first_seen, max(crawled_at) AS last_seen, "
+    "count(DISTINCT (modified, size_bytes)) AS versions, "
+    "arg_max(modified, (crawled_at, crawl_id, modified, size_bytes)) AS latest_modified, "
+    "arg_max(size_bytes, (crawled_at, crawl_id, modified, size_bytes)) AS latest_size FROM m GROUP BY ALL")
+
+
+def upsert_sql(change: str) -> str:
+    """The tracker after one discovery over the latest pages, by change rule ``both`` or ``any``."""
+    if change == "both":
+        changed = "(CAST(t.last_modified AS TIMESTAMP) <> c.modified AND t.size_bytes <> c.size_bytes)"
+    else:
+        changed = ("(t.last_modified IS DISTINCT FROM CAST(c.modified AS DATE) OR "
+                   "t.size_bytes IS DISTINCT FROM c.size_bytes)")
+    return (
+        f"WITH m AS ({manifest_sql(_LATEST_PAGES)}), c AS (SELECT file_name, source, "
+        "arg_max(url, (modified, size_bytes)) AS url, max(modified) AS modified, "
+        "arg_max(size_bytes, (modified, size_bytes)) AS size_bytes FROM m GROUP BY ALL), "
+        "t AS (SELECT *, true AS in_t FROM file_tracker_state), "
+        "j AS (SELECT t.*, c.file_name AS c_file, c.source AS c_source, c.url AS c_url, c.modified, "
+        f"c.size_bytes AS c_size, coalesce(t.in_t AND c.file_name IS NOT NULL AND {changed}, false) AS upd "
+        "FROM t FULL OUTER JOIN c ON t.file_name = c.file_name AND t.source_name = c.source) "
+        "SELECT coalesce(file_name, c_file) AS file_name, CASE WHEN in_t IS NULL THEN c_url ELSE url END AS url, "
+        "CASE WHEN in_t IS NULL OR upd THEN CAST(modified AS DATE) ELSE last_modified END AS last_modified, "
+        "coalesce(source_name, c_source) AS source_name, "
+        "CASE WHEN in_t IS NULL OR upd THEN c_size ELSE size_bytes END AS size_bytes, "
+        f"CASE WHEN in_t IS NULL THEN {_NOW} ELSE date_discovered END AS date_discovered, "
+        "CASE WHEN in_t IS NULL OR upd THEN false ELSE downloaded END AS downloaded, "
+        "CASE WHEN in_t IS NULL THEN NULL ELSE date_downloaded END AS date_downloaded FROM j")
+
+
+DISCOVER_FILES_SQL = upsert_sql("both")
+TRACKER_UPSERT_ANY_SQL = upsert_sql("any")
+
+INIT_TRACKER_SQL = "SELECT * FROM file_tracker_state"
+RESET_TRACKER_SQL = "SELECT * FROM file_tracker_state WHERE false"
+
+MARK_FETCHED_SQL = (
+    "WITH ok AS (SELECT DISTINCT file_name, source_name FROM file_tracker_state WHERE downloaded = false "
+    "AND file_name IN (SELECT src_file FROM raw_file_headers)) SELECT t.file_name, t.url, t.last_modified, "
+    "t.source_name, t.size_bytes, t.date_discovered, CASE WHEN ok.file_name IS NOT NULL THEN true "
+    f"ELSE t.downloaded END AS downloaded, CASE WHEN ok.file_name IS NOT NULL THEN {_NOW} "
+    "ELSE t.date_downloaded END AS date_downloaded FROM file_tracker_state t LEFT JOIN ok "
+    "ON ok.file_name = t.file_name AND ok.source_name = t.source_name")
+
+TRACKER_DUPLICATE_KEYS_SQL = (
+    "SELECT file_name, source_name, count(*) AS rows, count(DISTINCT (file_name, url, last_modified, "
+    "source_name, size_bytes, date_discovered, downloaded, date_downloaded)) AS distinct_rows, "
+    "count(DISTINCT coalesce(CAST(downloaded AS VARCHAR), 'null')) > 1 AS conflicting_downloaded "
+    "FROM file_tracker_state GROUP BY ALL HAVING count(*) > 1")
+
+_NAMES = f"list_transform(header, lambda x: upper(trim(x, '{SPACE_SEPARATORS}')))"
+
+CHECK_REQUIRED_COLUMNS_SQL = (
+    f"SELECT src_file, dataset, missing_column FROM (SELECT src_file, dataset, unnest(list_filter("
+    "CASE dataset WHEN 'fatalities' THEN ['EVENT_ID', 'FATALITY_ID'] ELSE ['EVENT_ID'] END, "
+    f"lambda x: NOT list_contains({_NAMES}, x))) AS missing_column FROM raw_file_headers)")
+
+HEADER_DRIFT_REPORT_SQL = (
+    f"WITH n AS (SELECT src_file, dataset, len(header) AS column_count, {_NAMES} AS names FROM raw_file_headers), "
+    "u AS (SELECT dataset, list_distinct(flatten(list(names))) AS all_names, count(*) AS nf, "
+    "arg_min(names, src_file) AS first_names FROM n GROUP BY dataset), "
+    "c AS (SELECT dataset, name, count(DISTINCT src_file) AS k FROM (SELECT dataset, src_file, "
+    "unnest(names) AS name FROM n) GROUP BY ALL), "
+    "cm AS (SELECT c.dataset, list(c.name) AS common FROM c JOIN u USING (dataset) WHERE c.k = u.nf "
+    "GROUP BY c.dataset) SELECT n.src_file, n.dataset, CAST(n.column_count AS INTEGER) AS column_count, "
+    "list_sort(list_filter(u.all_names, lambda x: NOT list_contains(n.names, x))) AS missing_columns, "
+    "list_filter(n.names, lambda x: list_contains(coalesce(cm.common, []), x)) <> "
+    "list_filter(u.first_names, lambda x: list_contains(coalesce(cm.common, []), x)) AS reordered "
+    "FROM n JOIN u USING (dataset) LEFT JOIN cm USING (dataset)")
+
+COLUMN_PARSE_FAILURES_SQL = (
+    parse_failures_sql(DETAILS_COLUMNS, "storm_details_raw", "details") + " UNION ALL "
+    + parse_failures_sql(FATALITIES_COLUMNS, "storm_fatalities_raw", "fatalities").replace("WITH typed", "(WITH typed", 1)
+    + ")")
+
+QUARANTINE_BAD_DETAILS_SQL = (
+    "WITH s AS (" + stage_sql(DETAILS_COLUMNS, "(SELECT *, EVENT_ID AS raw_event_id, BEGIN_DATE_TIME AS "
+                              "raw_begin_date_time, EVENT_TYPE AS raw_event_type FROM storm_details_raw)",
+                              keep=("src_file", "raw_event_id", "raw_begin_date_time", "raw_event_type"))
+    + ") SELECT src_file, raw_event_id, raw_begin_date_time, raw_event_type, list_filter(["
+    "CASE WHEN event_id IS NULL THEN 'event_id' END, CASE WHEN begin_date_time IS NULL THEN 'begin_date_time' END, "
+    "CASE WHEN event_type IS NULL THEN 'event_type' END], lambda x: x IS NOT NULL) AS failed_columns FROM s "
+    "WHERE event_id IS NULL OR begin_date_time IS NULL OR event_type IS NULL")
+
+STATE_FIPS_CONFLICTS_SQL = (
+    f"WITH {_STAGED} SELECT r.state, s.state_fips, r.state_fips AS expected_fips, count(*) AS rows "
+    "FROM staged s JOIN state_regions r ON upper(s.state) = r.state WHERE s.state_fips IS NOT NULL "
+    "AND s.state_fips <> r.state_fips GROUP BY ALL")
+
+_RAW_DETAILS = ", ".join(DETAILS_RAW)
+
+REPUBLISHED_EVENT_IDS_SQL = (
+    f"WITH r AS (SELECT {int_sql(clean_sql('EVENT_ID'), 'BIGINT')} AS event_id, src_file, "
+    f"({_RAW_DETAILS}) AS rec FROM storm_details_raw) SELECT event_id, count(DISTINCT src_file) AS file_count, "
+    "count(*) AS record_count, count(DISTINCT rec) AS distinct_records FROM r WHERE event_id IS NOT NULL "
+    "GROUP BY event_id HAVING count(DISTINCT src_file) >= 2")
+
+_CHANGE_COLUMNS = [out for out, _, _ in DETAILS_COLUMNS if out != "event_id"]
+
+REPUBLISHED_CHANGES_SQL = (
+    f"WITH {_STAGED}, d AS (SELECT DISTINCT event_id, {', '.join(_CHANGE_COLUMNS)} FROM staged "
+    "WHERE event_id IS NOT NULL), m AS (SELECT event_id FROM d GROUP BY event_id HAVING count(*) > 1), "
+    "c AS (SELECT d.event_id, " + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _CHANGE_COLUMNS)
+    + " FROM d JOIN m USING (event_id)), u AS (SELECT * FROM c UNPIVOT INCLUDE NULLS (value FOR column_name IN ("
+    + ", ".join(_CHANGE_COLUMNS) + "))) "
+    "SELECT event_id, column_name, count(DISTINCT coalesce(value, chr(0) || 'null')) AS distinct_values "
+    "FROM u GROUP BY ALL HAVING count(DISTINCT coalesce(value, chr(0) || 'null')) > 1")
+
+FILE_LINEAGE_COUNTS_SQL = (
+    f"WITH r AS (SELECT src_file, 'details' AS dataset, trim(EVENT_ID, '{SPACE_SEPARATORS}') AS eid "
+    "FROM storm_details_raw UNION ALL SELECT src_file, 'fatalities', "
+    f"trim(EVENT_ID, '{SPACE_SEPARATORS}') FROM storm_fatalities_raw UNION ALL SELECT src_file, 'locations', "
+    f"trim(EVENT_ID, '{SPACE_SEPARATORS}') FROM storm_locations_raw), p AS (SELECT src_file, dataset, "
+    "count(*) AS records, count(DISTINCT eid) AS d FROM r GROUP BY ALL) SELECT h.src_file, h.dataset, "
+    "h.created_at, coalesce(p.records, 0) AS records, coalesce(p.d, 0) AS distinct_event_ids "
+    "FROM raw_file_headers h LEFT JOIN p USING (src_file, dataset)")
+
+EVENT_LOCATION_PATHS_SQL = (
+    f"WITH t AS (SELECT CAST({int_sql(clean_sql('EVENT_ID'))} AS BIGINT) AS event_id, "
+    f"{int_sql(clean_sql('LOCATION_INDEX'))} AS li, {double_sql(clean_sql('LATITUDE'))} AS lat, "
+    f"{double_sql(clean_sql('LONGITUDE'))} AS lon FROM storm_locations_raw), "
+    "v AS (SELECT * FROM t WHERE event_id IS NOT NULL AND li IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL "
+    "AND NOT isnan(lat) AND NOT isnan(lon) AND NOT (lat = 0 AND lon = 0) AND lat BETWEEN -90 AND 90 "
+    "AND lon BETWEEN -180 AND 180), p AS (SELECT event_id, li, max({'lat': lat, 'lon': lon}) AS pt FROM v "
+    "GROUP BY ALL), q AS (SELECT event_id, li, pt.lat AS lat, pt.lon AS lon, lag(pt.lat) OVER w AS plat, "
+    "lag(pt.lon) OVER w AS plon FROM p WINDOW w AS (PARTITION BY event_id ORDER BY li)), "
+    "g AS (SELECT *, pow(sin((radians(lat) - radians(plat)) / 2), 2) + cos(radians(plat)) * cos(radians(lat)) "
+    "* pow(sin((radians(lon) - radians(plon)) / 2), 2) AS a FROM q) SELECT event_id, count(*) AS points, "
+    "min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon, "
+    "coalesce(sum(2 * 6371.0088 * asin(sqrt(CASE WHEN a > 1.0 THEN 1.0 ELSE a END))), 0.0) AS path_km "
+    "FROM g GROUP BY event_id")
+
+FREQUENT_PLACES_SQL = (
+    f"WITH {_STAGED}, p AS (SELECT upper(begin_location) AS place FROM staged WHERE begin_location IS NOT NULL), "
+    "c AS (SELECT place, count(*) AS approx_count FROM p GROUP BY place) "
+    "SELECT place, approx_count FROM c WHERE approx_count > 0.001 * (SELECT count(*) FROM p)")
+
+DAILY_STATE_COUNTS_SQL = (
+    f"WITH {_STAGED} SELECT upper(state) AS state, CAST(begin_date_time AS DATE) AS day, count(*) AS events "
+    "FROM staged WHERE state IS NOT NULL AND begin_date_time IS NOT NULL GROUP BY ALL")
+
+
+def _raw_load_sql(table: str, columns: list[str], stamp: str = _NOW) -> str:
+    cols = ", ".join(f"nullif({c}, '') AS {c}" for c in columns)
+    return f"SELECT {cols}, CAST({stamp} AS TIMESTAMP) AS etl_inserted_at FROM {table}"
+
+
+LOAD_BASE_DETAILS_SQL = _raw_load_sql("storm_details_raw", DETAILS_RAW)
+LOAD_BASE_FATALITIES_SQL = _raw_load_sql("storm_fatalities_raw", FATALITIES_RAW)
+LOAD_BASE_LOCATIONS_SQL = _raw_load_sql("storm_locations_raw", LOCATIONS_RAW)
+
+LOAD_NEW_FILES_INCREMENTAL_SQL = (
+    "WITH t AS (SELECT src_file, ntile(3) OVER (ORDER BY created_at, src_file) AS run FROM raw_file_headers "
+    "WHERE dataset = 'details') SELECT " + ", ".join(f"nullif(r.{c}, '') AS {c}" for c in DETAILS_RAW)
+    + f", r.src_file, CAST({_NOW} + to_days(t.run) AS TIMESTAMP) AS etl_inserted_at "
+    "FROM storm_details_raw r JOIN t USING (src_file)")
+
+_NOT_NULL_PASS = "(event_id IS NOT NULL AND begin_date_time IS NOT NULL AND event_type IS NOT NULL)"
+
+BUILD_AND_PUBLISH_SQL = (
+    f"WITH {_STAGED}, req AS (SELECT * FROM (VALUES ('details', 'EVENT_ID'), ('fatalities', 'EVENT_ID'), "
+    "('fatalities', 'FATALITY_ID'), ('locations', 'EVENT_ID')) v(dataset, column_name)), "
+    f"h AS (SELECT dataset, {_NAMES} AS names FROM raw_file_headers), "
+    "cnt AS (SELECT 'details' AS dataset, count(*) AS n FROM storm_details_raw UNION ALL "
+    "SELECT 'fatalities', count(*) FROM storm_fatalities_raw UNION ALL SELECT 'locations', count(*) "
+    "FROM storm_locations_raw) "
+    "SELECT 'not_null' AS check_name, 'details' AS dataset, 'event_id' AS column_name, "
+    "count(*) FILTER (WHERE event_id IS NULL) AS failures FROM staged UNION ALL "
+    "SELECT 'not_null', 'details', 'begin_date_time', count(*) FILTER (WHERE begin_date_time IS NULL) FROM staged "
+    "UNION ALL SELECT 'not_null', 'details', 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM staged "
+    "UNION ALL SELECT 'required_columns', req.dataset, req.column_name, "
+    "count(h.dataset) FILTER (WHERE NOT list_contains(h.names, req.column_name)) FROM req LEFT JOIN h "
+    "ON h.dataset = req.dataset GROUP BY req.dataset, req.column_name "
+    "UNION ALL SELECT 'min_rows', dataset, NULL, greatest(0, 1 - n) FROM cnt")
+BUILD_AND_PUBLISH_SQL = (f"SELECT check_name, dataset, column_name, CAST(failures AS BIGINT) AS failures, "
+                         f"failures = 0 AS passed FROM ({BUILD_AND_PUBLISH_SQL})")
+
+LATEST_PUBLISHED_VERSION_SQL = (
+    f"WITH {_STAGED}, good AS (SELECT count(*) AS n FROM staged WHERE {_NOT_NULL_PASS}) "
+    "SELECT 1 AS version, 'base_storm_event__details' AS table_name, (SELECT n FROM good) AS rows UNION ALL "
+    "SELECT 1, 'base_storm_event__fatalities', (SELECT count(*) FROM storm_fatalities_raw) UNION ALL "
+    "SELECT 1, 'base_storm_event__locations', (SELECT count(*) FROM storm_locations_raw) UNION ALL "
+    "SELECT 1, 'stg_storm_event_details', (SELECT n FROM good) UNION ALL "
+    "SELECT 1, 'stg_storm_event_fatalities', (SELECT count(*) FROM storm_fatalities_raw)")
+LATEST_PUBLISHED_VERSION_SQL = (f"SELECT CAST(version AS INTEGER) AS version, table_name, CAST(rows AS BIGINT) "
+                                f"AS rows FROM ({LATEST_PUBLISHED_VERSION_SQL})")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stage_details": STAGE_DETAILS_SQL,
@@ -300,4 +540,38 @@ REFERENCE_SQL = {
     "storm_outbreaks": STORM_OUTBREAKS_SQL,
     "narrative_phrase_search": NARRATIVE_PHRASE_SEARCH_SQL,
     "narrative_term_counts": NARRATIVE_TERM_COUNTS_SQL,
+    "listing_manifest": LISTING_MANIFEST_SQL,
+    "ingest_counts": INGEST_COUNTS_SQL,
+    "vanished_files": VANISHED_FILES_SQL,
+    "listing_version_history": LISTING_VERSION_HISTORY_SQL,
+    "discover_files": DISCOVER_FILES_SQL,
+    "tracker_upsert_any": TRACKER_UPSERT_ANY_SQL,
+    "init_tracker": INIT_TRACKER_SQL,
+    "reset_tracker": RESET_TRACKER_SQL,
+    "tracker_duplicate_keys": TRACKER_DUPLICATE_KEYS_SQL,
+    "check_required_columns": CHECK_REQUIRED_COLUMNS_SQL,
+    "header_drift_report": HEADER_DRIFT_REPORT_SQL,
+    "column_parse_failures": COLUMN_PARSE_FAILURES_SQL,
+    "quarantine_bad_details": QUARANTINE_BAD_DETAILS_SQL,
+    "state_fips_conflicts": STATE_FIPS_CONFLICTS_SQL,
+    "republished_event_ids": REPUBLISHED_EVENT_IDS_SQL,
+    "republished_changes": REPUBLISHED_CHANGES_SQL,
+    "file_lineage_counts": FILE_LINEAGE_COUNTS_SQL,
+    "event_location_paths": EVENT_LOCATION_PATHS_SQL,
+    "frequent_places": FREQUENT_PLACES_SQL,
+}
+
+# Queries whose inputs are first built from the tables (files, streams,
+# receipts); their SQL states the result from the tables directly.
+BUILT_INPUT_SQL = {
+    "load_base_details": LOAD_BASE_DETAILS_SQL,
+    "load_base_fatalities": LOAD_BASE_FATALITIES_SQL,
+    "load_base_locations": LOAD_BASE_LOCATIONS_SQL,
+    "load_new_files_incremental": LOAD_NEW_FILES_INCREMENTAL_SQL,
+    "build_and_publish": BUILD_AND_PUBLISH_SQL,
+    "latest_published_version": LATEST_PUBLISHED_VERSION_SQL,
+    "mark_fetched": MARK_FETCHED_SQL,
+    "details_stream_region_counts": EVENTS_BY_REGION_SQL,
+    "daily_state_counts_stream": DAILY_STATE_COUNTS_SQL,
+    "fatalities_stream_enrich": FATALITY_FACTS_SQL,
 }

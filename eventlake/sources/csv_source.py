@@ -112,8 +112,12 @@ class CsvLoad:
 
 
 def scan_groups(spark: SparkSession, groups: list[tuple[list[str], str, list[str]]],
-                now: datetime | None) -> CsvLoad:
-    """Scan each (header, line ending, paths) group and union the results by name."""
+                now: datetime | None, preferred_order: list[str] | None = None) -> CsvLoad:
+    """Scan each (header, line ending, paths) group and union the results by name.
+
+    Output columns follow ``preferred_order`` where it names them, then any
+    others in the order the files first show them.
+    """
     all_columns: list[str] = []
     frames = []
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
@@ -140,6 +144,9 @@ def scan_groups(spark: SparkSession, groups: list[tuple[list[str], str, list[str
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
+    if preferred_order:
+        known = [c for c in preferred_order if c in all_columns]
+        all_columns = known + [c for c in all_columns if c not in known]
     out = out.select(*[F.col(f"`{c}`") for c in all_columns], "src_file", CORRUPT,
                      stamp.alias("etl_inserted_at"))
     return CsvLoad(out, all_columns)
@@ -159,14 +166,14 @@ def header_groups(headers: DataFrame) -> list[tuple[list[str], str, list[str]]]:
 
 
 def load_csv(spark: SparkSession, paths: str | list[str], now: datetime | None = None,
-             headers: DataFrame | None = None) -> CsvLoad:
+             headers: DataFrame | None = None, preferred_order: list[str] | None = None) -> CsvLoad:
     """Load gzip CSV files with drifting headers, aligned by name, all columns strings.
 
     An empty field, quoted or not, is NULL; values are not trimmed. A glob
     with no match and an unreadable gzip both raise.
     """
     hdrs = headers if headers is not None else file_headers(spark, paths)
-    return scan_groups(spark, header_groups(hdrs), now)
+    return scan_groups(spark, header_groups(hdrs), now, preferred_order)
 
 
 LOADED = "loaded"
