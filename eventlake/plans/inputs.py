@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators.curate import curate_latest
 from eventlake.operators.staging import stage_details, stage_fatalities
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import read_records, read_table
 
 RUN_TIME = datetime(2026, 1, 1, 0, 0, 0)
 
 
 def staged_details(spark: SparkSession, root: str, now: datetime = RUN_TIME,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Staged details over the raw details table."""
-    return stage_details(read_table(spark, root, "storm_details_raw"), now, keep)
+                   keep: tuple[str, ...] = (), spread: bool = False) -> DataFrame:
+    """Staged details over the raw details table.
+
+    ``spread`` suits jobs that type every column: a narrow raw table is then
+    spread over all cores first. Jobs that use a few columns skip it, since
+    pruning already makes their typing cheap.
+    """
+    raw = read_records(spark, root, "storm_details_raw") if spread else read_table(spark, root, "storm_details_raw")
+    return stage_details(raw, now, keep)
 
 
 def staged_fatalities(spark: SparkSession, root: str, now: datetime = RUN_TIME,
@@ -31,7 +37,7 @@ def staged_fatalities(spark: SparkSession, root: str, now: datetime = RUN_TIME,
 
 def curated_events(spark: SparkSession, root: str) -> DataFrame:
     """One row per event id: the newest file's staged record, with ``src_file``."""
-    staged = staged_details(spark, root, keep=("src_file",))
+    staged = staged_details(spark, root, keep=("src_file",), spread=True)
     return curate_latest(staged, read_table(spark, root, "raw_file_headers"))
 
 

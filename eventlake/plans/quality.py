@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import checks
-from eventlake.operators.curate import curate_latest
 from eventlake.operators.staging import (
     DETAILS_COLUMNS,
     FATALITIES_COLUMNS,
     stage_details,
     stage_details_century_from,
 )
-from eventlake.plans.inputs import RUN_TIME, staged_details, staged_fatalities, state_regions
+from eventlake.plans.inputs import RUN_TIME, curated_events, staged_details, staged_fatalities, state_regions
 from eventlake.sources.tables import read_table
 
 RAW_TABLES = {"details": "storm_details_raw", "fatalities": "storm_fatalities_raw",
@@ -22,7 +21,7 @@ RAW_TABLES = {"details": "storm_details_raw", "fatalities": "storm_fatalities_ra
 
 def stage_details_job(spark: SparkSession, root: str) -> DataFrame:
     """The staged details view over the raw details table."""
-    df = staged_details(spark, root, RUN_TIME)
+    df = staged_details(spark, root, RUN_TIME, spread=True)
     df.createOrReplaceTempView("stg_storm_event_details")
     return df
 
@@ -39,8 +38,7 @@ def stage_details_century_from_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_events_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    staged = staged_details(spark, root, keep=("src_file",))
-    return curate_latest(staged, read_table(spark, root, "raw_file_headers"))
+    return curated_events(spark, root)
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
