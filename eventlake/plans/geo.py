@@ -32,19 +32,35 @@ def typed_locations(raw: DataFrame) -> DataFrame:
                       try_double("LATITUDE").alias("lat"), try_double("LONGITUDE").alias("lon"))
 
 
-def event_location_paths(raw_locations: DataFrame) -> DataFrame:
+# Location points per bucket when pairing each point with its predecessor.
+POINTS_PER_BUCKET = 1024
+
+
+def event_location_paths(raw_locations: DataFrame, points_per_bucket: int = POINTS_PER_BUCKET) -> DataFrame:
     """Per event: valid points, bounding box and length along the path in km.
 
-    Repeated (event, index) points count once. Consecutive points are paired
-    with ``lag`` over each event's points only, which stay few per event.
+    Repeated (event, index) points count once. Each point is paired with the
+    previous point of its event by ``location_index``. So that an event with
+    a huge number of points is not one task, points are windowed per (event,
+    index bucket); the first point of a bucket takes its predecessor from the
+    last point of the nearest earlier bucket, found with a small window over
+    per-bucket summaries.
     """
     pts = typed_locations(raw_locations).where(
         F.col("event_id").isNotNull() & F.col("location_index").isNotNull() & valid_point("lat", "lon"))
     pts = (pts.groupBy("event_id", "location_index").agg(F.max(F.struct("lat", "lon")).alias("p"))
-           .select("event_id", "location_index", "p.lat", "p.lon"))
-    w = Window.partitionBy("event_id").orderBy("location_index")
-    legs = pts.withColumn("leg", great_circle_km(F.lag("lat").over(w), F.lag("lon").over(w),
-                                                 F.col("lat"), F.col("lon")))
+           .select("event_id", "location_index", "p.lat", "p.lon")
+           .withColumn("bucket", F.floor(F.col("location_index") / points_per_bucket)))
+    in_bucket = Window.partitionBy("event_id", "bucket").orderBy("location_index")
+    pts = pts.withColumn("plat", F.lag("lat").over(in_bucket)).withColumn("plon", F.lag("lon").over(in_bucket))
+    last = (pts.groupBy("event_id", "bucket")
+            .agg(F.max(F.struct("location_index", "lat", "lon")).alias("last")))
+    earlier = Window.partitionBy("event_id").orderBy("bucket")
+    carry = last.select("event_id", "bucket", F.lag("last").over(earlier).alias("prev_bucket_last"))
+    pts = pts.join(carry, ["event_id", "bucket"])
+    prev_lat = F.coalesce(F.col("plat"), F.col("prev_bucket_last.lat"))
+    prev_lon = F.coalesce(F.col("plon"), F.col("prev_bucket_last.lon"))
+    legs = pts.withColumn("leg", great_circle_km(prev_lat, prev_lon, F.col("lat"), F.col("lon")))
     return legs.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("points"), F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"),

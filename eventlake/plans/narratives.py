@@ -23,15 +23,28 @@ SIGNATURE_SIZE = 16
 BAND_ROWS = 4
 
 
+# Hash buckets per event type when ranking its terms.
+TERM_BUCKETS = 64
+
+
 def narrative_term_counts(events: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words (letter runs of 3 or more, lower-cased) per event type."""
+    """The ``k`` most frequent words (letter runs of 3 or more, lower-cased) per event type.
+
+    Ranking is two-level so a type with a huge vocabulary is not one task:
+    the top ``k`` is taken within each (type, hash bucket of the term), and
+    the overall top ``k`` from those candidates, which always contain it.
+    """
     words = (events.where(F.col("event_narrative").isNotNull() & F.col("event_type").isNotNull())
              .select(F.upper("event_type").alias("event_type"),
                      F.explode(F.regexp_extract_all("event_narrative", F.lit(r"\p{L}{3,}"), 0)).alias("w"))
              .select("event_type", F.lower("w").alias("term")))
-    counts = words.groupBy("event_type", "term").agg(F.count(F.lit(1)).alias("occurrences"))
-    w = Window.partitionBy("event_type").orderBy(F.col("occurrences").desc(), F.col("term").asc())
-    return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    counts = (words.groupBy("event_type", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+              .withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS))))
+    order = [F.col("occurrences").desc(), F.col("term").asc()]
+    local = (counts.withColumn("r", F.row_number().over(Window.partitionBy("event_type", "bucket").orderBy(*order)))
+             .where(F.col("r") <= k))
+    w = Window.partitionBy("event_type").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("event_type", "rank", "term", "occurrences"))
 
 
