@@ -17,14 +17,14 @@ def storm_outbreaks(events: DataFrame) -> DataFrame:
     The chain test needs the running maximum of end times in begin order,
     a sequential scan per state. It is computed as a two-level prefix scan
     so a state with a large share of the events is not one task: events are
-    windowed per (state, year), each year's maximum end and count of chain
-    starts are carried forward over the (few) years of the state, and the
-    two levels are combined.
+    windowed per (state, day), each day's maximum end and count of chain
+    starts are carried forward over the state's days (one small summary row
+    each), and the two levels are combined.
     """
     e = (events.where(F.col("begin_date_time").isNotNull() & F.col("state").isNotNull())
          .select(F.upper("state").alias("state"), "event_id", F.col("begin_date_time").alias("begin"),
                  F.greatest("begin_date_time", F.coalesce("end_date_time", "begin_date_time")).alias("end"))
-         .withColumn("bucket", F.year("begin")))
+         .withColumn("bucket", F.to_date("begin")))
     in_bucket = Window.partitionBy("state", "bucket").orderBy("begin", "event_id")
     before_in_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
     e = e.withColumn("prev_in_bucket", F.max("end").over(before_in_bucket))
