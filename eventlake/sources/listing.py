@@ -35,8 +35,14 @@ def parse_listing_size(text: Column) -> Column:
 
 
 def parse_listing_time(text: Column) -> Column:
-    """Listing modified time ``yyyy-M-d H:m``; raises on text that does not parse."""
-    return F.to_timestamp_ntz(text, F.lit(LISTING_TIME_FORMAT))
+    """Listing modified time ``yyyy-M-d H:m``; raises on text that does not parse.
+
+    The failure is explicit, so it does not depend on the session's ANSI mode
+    (which otherwise decides between an error and a NULL).
+    """
+    parsed = F.to_timestamp_ntz(text, F.lit(LISTING_TIME_FORMAT))
+    message = F.concat(F.lit("unreadable listing date: "), F.coalesce(text, F.lit("NULL")))
+    return F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
 def directory_sources(sources: DataFrame) -> DataFrame:

@@ -127,3 +127,15 @@ def test_mark_fetched_and_pending(spark):
     assert out[("a", "s1")].downloaded is True and out[("a", "s1")].date_downloaded == NOW
     assert out[("a", "s2")].downloaded is False and out[("b", "s1")].downloaded is None
     assert trk.reset(t).count() == 0 and trk.reset(t).columns == trk.TRACKER_COLUMNS
+
+
+def test_bad_date_raises_without_ansi_mode(spark, sources):
+    page = '<table><tr><td><a href="Ev_details_9.csv.gz">x</a></td><td>2025-13-45 99:99</td><td>1</td><td></td></tr></table>'
+    pages = spark.createDataFrame([(1, URL, 1, datetime(2025, 2, 1), page)],
+                                  "crawl_id long, url string, page_no int, crawled_at timestamp_ntz, html string")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            listing_manifest(pages, sources).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
