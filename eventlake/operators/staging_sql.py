@@ -68,6 +68,11 @@ def damage_sql(c: str) -> str:
     return f"CASE WHEN regexp_full_match({c}, '{_DAMAGE}') THEN TRY_CAST({number} * {scale} AS DECIMAL(18,4)) END"
 
 
+def typed_sql(rule: str, c: str) -> str:
+    """The staging rule ``rule`` applied to cleaned text ``c``."""
+    return _typed(rule, c)
+
+
 def _typed(rule: str, c: str) -> str:
     return {
         "int": lambda: int_sql(c, "INTEGER"),

@@ -21,6 +21,7 @@ from eventlake.operators.staging_sql import (
     int_sql,
     parse_failures_sql,
     stage_sql,
+    typed_sql,
 )
 from eventlake.sources.datasets import DETAILS_RAW, FATALITIES_RAW, LOCATIONS_RAW
 
@@ -499,6 +500,50 @@ LATEST_PUBLISHED_VERSION_SQL = (
 LATEST_PUBLISHED_VERSION_SQL = (f"SELECT CAST(version AS INTEGER) AS version, table_name, CAST(rows AS BIGINT) "
                                 f"AS rows FROM ({LATEST_PUBLISHED_VERSION_SQL})")
 
+def rule_report_sql(rules: tuple[str, ...], expr, value_type: str) -> str:
+    """Reference for a typing report: one row per raw value a rule typed."""
+    parts = []
+    for dataset, table, columns in (("details", "storm_details_raw", DETAILS_COLUMNS),
+                                    ("fatalities", "storm_fatalities_raw", FATALITIES_COLUMNS)):
+        for _, raw, rule in columns:
+            if rule in rules:
+                parts.append(f"SELECT '{dataset}' AS dataset, '{raw}' AS column_name, {raw} AS raw, "
+                             f"CAST({expr(raw)} AS {value_type}) AS value FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _typed_clean(rule: str):
+    def render(raw: str) -> str:
+        return typed_sql(rule, clean_sql(raw))
+    return render
+
+
+TRY_INT_SQL = rule_report_sql(("int",), _typed_clean("int"), "INTEGER")
+TRY_BIGINT_SQL = rule_report_sql(("bigint",), _typed_clean("bigint"), "BIGINT")
+TRY_DOUBLE_SQL = rule_report_sql(("double",), _typed_clean("double"), "DOUBLE")
+CLEAN_TEXT_SQL = rule_report_sql(("text",), clean_sql, "VARCHAR")
+PAD_HHMM_SQL = rule_report_sql(("hhmm",), _typed_clean("hhmm"), "VARCHAR")
+PARSE_DMY_TIMESTAMP_SQL = rule_report_sql(("dmy",), _typed_clean("dmy"), "TIMESTAMP")
+PARSE_MDY_TIMESTAMP_SQL = rule_report_sql(("mdy",), _typed_clean("mdy"), "TIMESTAMP")
+
+_ROWS_SQL = (
+    "WITH trs AS (SELECT crawl_id, url, unnest(regexp_extract_all(html, '(?is)<tr[^>]*>(.*?)</tr>', 1)) AS tr "
+    "FROM listing_pages), cl AS (SELECT crawl_id, url, regexp_extract_all(tr, '(?is)<td[^>]*>(.*?)</td>', 1) "
+    "AS cells FROM trs) SELECT crawl_id, url, replace(regexp_extract(cells[1], '" + _HREF.replace("'", "''")
+    + "', 1), '&amp;', '&') AS file_name, " + _cell("cells[2]") + " AS modified_text, " + _cell("cells[3]")
+    + " AS size_text FROM cl WHERE len(cells) >= 4 AND regexp_matches(cells[1], '" + _HREF.replace("'", "''") + "')")
+
+LISTING_EXTRACT_SQL = _ROWS_SQL
+PARSE_LISTING_SIZE_SQL = (
+    f"SELECT crawl_id, file_name, size_text, CASE WHEN regexp_full_match(size_text, '[0-9]+') THEN "
+    f"coalesce(TRY_CAST(size_text AS BIGINT), 0) ELSE 0 END AS size_bytes FROM ({_ROWS_SQL})")
+PARSE_LISTING_TIMESTAMP_SQL = (
+    f"SELECT r.crawl_id, r.file_name, s.name AS source, r.modified_text, strptime(r.modified_text, "
+    f"'%Y-%m-%d %H:%M') AS modified FROM ({_ROWS_SQL}) r JOIN feed_sources s ON s.url = r.url AND "
+    "s.type = 'directory' WHERE length(r.file_name) > 0 AND starts_with(r.file_name, s.prefix) AND "
+    "len(list_filter(s.suffixes, lambda x: ends_with(r.file_name, x))) > 0")
+LOAD_STAMP_SQL = f"SELECT *, CAST({_NOW} AS TIMESTAMP) AS etl_inserted_at FROM storm_details_raw"
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stage_details": STAGE_DETAILS_SQL,
@@ -559,6 +604,18 @@ REFERENCE_SQL = {
     "file_lineage_counts": FILE_LINEAGE_COUNTS_SQL,
     "event_location_paths": EVENT_LOCATION_PATHS_SQL,
     "frequent_places": FREQUENT_PLACES_SQL,
+    "try_int": TRY_INT_SQL,
+    "try_bigint": TRY_BIGINT_SQL,
+    "try_double": TRY_DOUBLE_SQL,
+    "clean_text": CLEAN_TEXT_SQL,
+    "pad_hhmm": PAD_HHMM_SQL,
+    "parse_dmy_timestamp": PARSE_DMY_TIMESTAMP_SQL,
+    "parse_mdy_timestamp": PARSE_MDY_TIMESTAMP_SQL,
+    "listing_extract": LISTING_EXTRACT_SQL,
+    "parse_listing_size": PARSE_LISTING_SIZE_SQL,
+    "parse_listing_timestamp": PARSE_LISTING_TIMESTAMP_SQL,
+    "load_stamp": LOAD_STAMP_SQL,
+    "staging_view": STAGE_DETAILS_SQL,
 }
 
 # Queries whose inputs are first built from the tables (files, streams,
