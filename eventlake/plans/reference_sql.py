@@ -544,6 +544,16 @@ PARSE_LISTING_TIMESTAMP_SQL = (
     "len(list_filter(s.suffixes, lambda x: ends_with(r.file_name, x))) > 0")
 LOAD_STAMP_SQL = f"SELECT *, CAST({_NOW} AS TIMESTAMP) AS etl_inserted_at FROM storm_details_raw"
 
+TORNADO_TRACK_CHAINS_SQL = (
+    f"WITH RECURSIVE {_CURATED}, t AS (SELECT event_id, episode_id, upper(trim(wfo)) AS wfo, cz_fips, "
+    "upper(trim(tor_other_wfo)) AS o_wfo, tor_other_cz_fips AS o_fips FROM curated "
+    "WHERE upper(event_type) = 'TORNADO'), e AS (SELECT a.event_id AS a, b.event_id AS b FROM t a JOIN t b "
+    "ON a.episode_id = b.episode_id AND a.o_wfo = b.wfo AND a.o_fips = b.cz_fips), "
+    "u AS (SELECT a, b FROM e UNION SELECT b, a FROM e UNION SELECT event_id, event_id FROM t), "
+    "reach(src, dst) AS (SELECT a, b FROM u UNION SELECT r.src, u.b FROM reach r JOIN u ON r.dst = u.a), "
+    "lab AS (SELECT src AS event_id, min(dst) AS track_id FROM reach GROUP BY src) "
+    "SELECT event_id, track_id, count(*) OVER (PARTITION BY track_id) AS segments FROM lab")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stage_details": STAGE_DETAILS_SQL,
@@ -616,6 +626,7 @@ REFERENCE_SQL = {
     "parse_listing_timestamp": PARSE_LISTING_TIMESTAMP_SQL,
     "load_stamp": LOAD_STAMP_SQL,
     "staging_view": STAGE_DETAILS_SQL,
+    "tornado_track_chains": TORNADO_TRACK_CHAINS_SQL,
 }
 
 # Queries whose inputs are first built from the tables (files, streams,
