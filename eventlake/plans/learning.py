@@ -70,7 +70,7 @@ def damage_regressor(events: DataFrame) -> DataFrame:
     data = data.withColumn("label", F.log10(F.lit(1.0) + F.col("damage").cast("double")))
     train, test = data.where(~is_test(F.col("event_id"))), data.where(is_test(F.col("event_id")))
     model = Pipeline(stages=_feature_stages() + [
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)]).fit(train)
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5, seed=SEED)]).fit(train)
     return model.transform(test).select("event_id", F.col("label").alias("actual"),
                                         F.col("prediction").alias("predicted"))
 
