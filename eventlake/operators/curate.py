@@ -20,9 +20,11 @@ from eventlake.operators.common import broadcast_checked
 from eventlake.operators.staging import DETAILS_COLUMNS
 
 STAGED_COLUMNS = [out for out, _, _ in DETAILS_COLUMNS]
-# Columns whose text form is the same in any SQL engine (all but the doubles);
-# their digest breaks ties between differing records of one file.
-DIGEST_COLUMNS = [out for out, _, rule in DETAILS_COLUMNS if rule != "double"]
+# Columns whose text form is the same in any SQL engine (all but the doubles),
+# leaving out the two long narratives to keep the digest cheap; their digest
+# breaks ties between differing records of one file.
+DIGEST_COLUMNS = [out for out, _, rule in DETAILS_COLUMNS
+                  if rule != "double" and out not in ("episode_narrative", "event_narrative")]
 DIGEST_SEPARATOR = "|"
 
 

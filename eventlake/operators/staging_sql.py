@@ -10,6 +10,7 @@ views named after them.
 from __future__ import annotations
 
 from eventlake.functions.cleaning import MONTHS, SPACE_SEPARATORS
+from eventlake.operators.curate import DIGEST_COLUMNS
 from eventlake.operators.staging import DETAILS_COLUMNS, FATALITIES_COLUMNS
 
 RUN_TIME_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
@@ -111,10 +112,10 @@ STAGE_DETAILS_CENTURY_FROM_SQL = (
     "FROM storm_details_raw)")
 
 _DIGEST = "md5(concat_ws('|', " + ", ".join(
-    f"coalesce(CAST(s.{out} AS VARCHAR), '')" for out, _, rule in DETAILS_COLUMNS if rule != "double") + "))"
+    f"coalesce(CAST(s.{out} AS VARCHAR), '')" for out in DIGEST_COLUMNS) + "))"
 
 # One row per event id: the record from the newest file (ties: greater file
-# name, then the greater digest of the record's non-double columns).
+# name, then the greater digest of the record's digest columns).
 CURATED_EVENTS_SQL = (
     f"SELECT * EXCLUDE (rn, etl_inserted_at, created_at) FROM (SELECT s.*, h.created_at, row_number() OVER ("
     f"PARTITION BY s.event_id ORDER BY h.created_at DESC, s.src_file DESC, {_DIGEST} DESC) AS rn "
