@@ -554,6 +554,15 @@ TORNADO_TRACK_CHAINS_SQL = (
     "lab AS (SELECT src AS event_id, min(dst) AS track_id FROM reach GROUP BY src) "
     "SELECT event_id, track_id, count(*) OVER (PARTITION BY track_id) AS segments FROM lab")
 
+FATALITY_RATE_BY_REGION_DECADE_SQL = (
+    f"WITH {_REGION_EVENTS}, {_FATAL}, k AS (SELECT event_id, region, {_decade('begin_yearmonth')} AS decade "
+    "FROM ce), c AS (SELECT region, decade, count(*) AS events FROM k GROUP BY ALL), "
+    "f AS (SELECT k.region, k.decade, count(DISTINCT fat.fatality_id) AS fatalities FROM fat JOIN k "
+    "USING (event_id) WHERE fat.fatality_id IS NOT NULL GROUP BY ALL) "
+    "SELECT c.region, c.decade, c.events, CAST(coalesce(f.fatalities, 0) AS BIGINT) AS fatalities, "
+    "coalesce(f.fatalities, 0) * 1000.0 / c.events AS per_1000_events FROM c LEFT JOIN f "
+    "ON c.region IS NOT DISTINCT FROM f.region AND c.decade IS NOT DISTINCT FROM f.decade")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stage_details": STAGE_DETAILS_SQL,
@@ -627,6 +636,7 @@ REFERENCE_SQL = {
     "load_stamp": LOAD_STAMP_SQL,
     "staging_view": STAGE_DETAILS_SQL,
     "tornado_track_chains": TORNADO_TRACK_CHAINS_SQL,
+    "fatality_rate_by_region_decade": FATALITY_RATE_BY_REGION_DECADE_SQL,
 }
 
 # Queries whose inputs are first built from the tables (files, streams,
