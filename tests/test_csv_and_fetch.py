@@ -83,3 +83,46 @@ def test_fetch_marks_only_fetched_files_and_reruns_fetch_nothing(spark):
     assert tracker["missing.csv.gz"].downloaded is False
     again = fetch_pending(spark, store, dest, now, {url: "file://" + remote + "/"}).collect()
     assert sorted(r.file_name for r in again) == ["../evil", "missing.csv.gz"]
+
+
+class _Response:
+    """A made-up HTTP response body for the stubbed transport."""
+
+    def __init__(self, body: bytes, fail_after: int | None = None):
+        self.body, self.pos, self.fail_after = body, 0, fail_after
+
+    def read(self, n: int = -1) -> bytes:
+        if self.fail_after is not None and self.pos >= self.fail_after:
+            raise ConnectionError("connection reset")
+        chunk = self.body[self.pos:] if n < 0 else self.body[self.pos:self.pos + n]
+        self.pos += len(chunk)
+        return chunk
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_download_through_stubbed_transport(monkeypatch):
+    from eventlake.sources import fetch
+
+    dest = tempfile.mkdtemp(prefix="http-")
+    calls = []
+
+    def fake_urlopen(url, timeout):
+        calls.append((url, timeout))
+        return _Response(b"x" * 200_000)
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
+    assert fetch.fetch_one("https://archive.example/f.csv.gz", dest, "f.csv.gz") == 200_000
+    assert calls == [("https://archive.example/f.csv.gz", fetch.TIMEOUT_SECONDS)]
+    assert os.listdir(dest) == ["f.csv.gz"]
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: _Response(b"y" * 200_000, 70_000))
+    with pytest.raises(ConnectionError):
+        fetch.fetch_one("https://archive.example/f.csv.gz", dest, "f.csv.gz")
+    assert os.listdir(dest) == ["f.csv.gz"]
+    with open(os.path.join(dest, "f.csv.gz"), "rb") as f:
+        assert f.read(1) == b"x"
