@@ -563,6 +563,16 @@ FATALITY_RATE_BY_REGION_DECADE_SQL = (
     "coalesce(f.fatalities, 0) * 1000.0 / c.events AS per_1000_events FROM c LEFT JOIN f "
     "ON c.region IS NOT DISTINCT FROM f.region AND c.decade IS NOT DISTINCT FROM f.decade")
 
+EPISODE_TRACK_LENGTHS_SQL = (
+    f"WITH {_CURATED}, tor AS (SELECT event_id, episode_id, tor_length, tor_width FROM curated "
+    "WHERE upper(event_type) = 'TORNADO' AND episode_id IS NOT NULL), "
+    f"tr AS ({TORNADO_TRACK_CHAINS_SQL}), pa AS ({EVENT_LOCATION_PATHS_SQL}) "
+    "SELECT tor.episode_id, count(*) AS segments, count(DISTINCT tr.track_id) AS tracks, "
+    "sum(tor.tor_length) FILTER (WHERE NOT isnan(tor.tor_length)) AS total_length, "
+    "max(tor.tor_width) FILTER (WHERE NOT isnan(tor.tor_width)) AS max_width, "
+    "count(pa.path_km) AS located_segments, coalesce(sum(pa.path_km), 0.0) AS path_km "
+    "FROM tor LEFT JOIN tr USING (event_id) LEFT JOIN pa USING (event_id) GROUP BY tor.episode_id")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "stage_details": STAGE_DETAILS_SQL,
@@ -637,6 +647,7 @@ REFERENCE_SQL = {
     "staging_view": STAGE_DETAILS_SQL,
     "tornado_track_chains": TORNADO_TRACK_CHAINS_SQL,
     "fatality_rate_by_region_decade": FATALITY_RATE_BY_REGION_DECADE_SQL,
+    "episode_track_lengths": EPISODE_TRACK_LENGTHS_SQL,
 }
 
 # Queries whose inputs are first built from the tables (files, streams,

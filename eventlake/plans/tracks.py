@@ -81,6 +81,40 @@ def tornado_track_chains(events: DataFrame) -> DataFrame:
     return tracks.join(sizes, "track_id").select("event_id", "track_id", "segments")
 
 
+def episode_track_lengths(events: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per episode with tornadoes: segments, whole tracks, reported length and width, mapped path.
+
+    ``paths`` is the per-event location path table. ``total_length`` sums the
+    reported segment lengths (miles), ``max_width`` is the widest segment
+    (yards), and ``path_km`` sums the mapped paths of the segments that have
+    location points.
+    """
+    tornadoes = events.where((F.upper("event_type") == "TORNADO") & F.col("episode_id").isNotNull())
+    tracks = tornado_track_chains(events).select("event_id", "track_id")
+    rows = (tornadoes.select("event_id", "episode_id", "tor_length", "tor_width")
+            .join(tracks, "event_id", "left")
+            .join(paths.select("event_id", "path_km"), "event_id", "left"))
+
+    def not_nan(c: str) -> F.Column:
+        return F.when(~F.isnan(c), F.col(c))
+
+    return rows.groupBy("episode_id").agg(
+        F.count(F.lit(1)).alias("segments"),
+        F.countDistinct("track_id").alias("tracks"),
+        F.sum(not_nan("tor_length")).alias("total_length"),
+        F.max(not_nan("tor_width")).alias("max_width"),
+        F.count("path_km").alias("located_segments"),
+        F.coalesce(F.sum("path_km"), F.lit(0.0)).alias("path_km"))
+
+
+def episode_track_lengths_job(spark: SparkSession, root: str) -> DataFrame:
+    from eventlake.plans.geo import event_location_paths
+    from eventlake.sources.tables import read_table
+
+    return episode_track_lengths(curated_events(spark, root),
+                                 event_location_paths(read_table(spark, root, "storm_locations_raw")))
+
+
 def storm_outbreaks_job(spark: SparkSession, root: str) -> DataFrame:
     return storm_outbreaks(curated_events(spark, root))
 
