@@ -24,13 +24,17 @@ def component_labels(edges: DataFrame, item: str = "item", key: str = "key",
                      max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``edges`` holds (item, key) links; returns (item, label = smallest item id in its component).
 
-    Items must be non-NULL integers. Each round is reliably checkpointed to
-    the session's checkpoint folder, so a lost executor only recomputes the
-    current round.
+    Items must be non-NULL integers. The edges and each round's labels are
+    reliably checkpointed to the session's checkpoint folder, so a lost
+    executor only recomputes the current round and the edges are computed
+    once.
     """
     work_root(edges.sparkSession)
-    e = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).dropDuplicates()
-    labels = e.select("item").distinct().withColumn("label", F.col("item")).checkpoint()
+    e = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).dropDuplicates().checkpoint()
+    labels = e.select("item").distinct().withColumn("label", F.col("item"))
+    if e.limit(1).count() == 0:
+        return labels.withColumnRenamed("item", item)
+    labels = labels.checkpoint()
     for _ in range(max_rounds):
         key_min = e.join(labels, "item").groupBy("key").agg(F.min("label").alias("kl"))
         item_min = e.join(key_min, "key").groupBy("item").agg(F.min("kl").alias("nl"))
