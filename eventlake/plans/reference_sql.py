@@ -23,7 +23,7 @@ from eventlake.operators.staging_sql import (
     stage_sql,
     typed_sql,
 )
-from eventlake.sources.datasets import DETAILS_RAW, FATALITIES_RAW, LOCATIONS_RAW
+from eventlake.sources.datasets import DETAILS_RAW
 
 _STAGED = f"staged AS ({STAGE_DETAILS_SQL})"
 _CURATED = f"curated AS ({CURATED_EVENTS_SQL})"
@@ -349,14 +349,6 @@ TRACKER_UPSERT_ANY_SQL = upsert_sql("any")
 INIT_TRACKER_SQL = "SELECT * FROM file_tracker_state"
 RESET_TRACKER_SQL = "SELECT * FROM file_tracker_state WHERE false"
 
-MARK_FETCHED_SQL = (
-    "WITH ok AS (SELECT DISTINCT file_name, source_name FROM file_tracker_state WHERE downloaded = false "
-    "AND file_name IN (SELECT src_file FROM raw_file_headers)) SELECT t.file_name, t.url, t.last_modified, "
-    "t.source_name, t.size_bytes, t.date_discovered, CASE WHEN ok.file_name IS NOT NULL THEN true "
-    f"ELSE t.downloaded END AS downloaded, CASE WHEN ok.file_name IS NOT NULL THEN {_NOW} "
-    "ELSE t.date_downloaded END AS date_downloaded FROM file_tracker_state t LEFT JOIN ok "
-    "ON ok.file_name = t.file_name AND ok.source_name = t.source_name")
-
 TRACKER_DUPLICATE_KEYS_SQL = (
     "SELECT file_name, source_name, count(*) AS rows, count(DISTINCT (file_name, url, last_modified, "
     "source_name, size_bytes, date_discovered, downloaded, date_downloaded)) AS distinct_rows, "
@@ -450,56 +442,6 @@ FREQUENT_PLACES_SQL = (
     "c AS (SELECT place, count(*) AS approx_count FROM p GROUP BY place) "
     "SELECT place, approx_count FROM c WHERE approx_count > 0.001 * (SELECT count(*) FROM p)")
 
-DAILY_STATE_COUNTS_SQL = (
-    f"WITH {_STAGED} SELECT upper(state) AS state, CAST(begin_date_time AS DATE) AS day, count(*) AS events "
-    "FROM staged WHERE state IS NOT NULL AND begin_date_time IS NOT NULL GROUP BY ALL")
-
-
-def _raw_load_sql(table: str, columns: list[str], stamp: str = _NOW) -> str:
-    cols = ", ".join(f"nullif({c}, '') AS {c}" for c in columns)
-    return f"SELECT {cols}, CAST({stamp} AS TIMESTAMP) AS etl_inserted_at FROM {table}"
-
-
-LOAD_BASE_DETAILS_SQL = _raw_load_sql("storm_details_raw", DETAILS_RAW)
-LOAD_BASE_FATALITIES_SQL = _raw_load_sql("storm_fatalities_raw", FATALITIES_RAW)
-LOAD_BASE_LOCATIONS_SQL = _raw_load_sql("storm_locations_raw", LOCATIONS_RAW)
-
-LOAD_NEW_FILES_INCREMENTAL_SQL = (
-    "WITH t AS (SELECT src_file, ntile(3) OVER (ORDER BY created_at, src_file) AS run FROM raw_file_headers "
-    "WHERE dataset = 'details') SELECT " + ", ".join(f"nullif(r.{c}, '') AS {c}" for c in DETAILS_RAW)
-    + f", r.src_file, CAST({_NOW} + to_days(t.run) AS TIMESTAMP) AS etl_inserted_at "
-    "FROM storm_details_raw r JOIN t USING (src_file)")
-
-_NOT_NULL_PASS = "(event_id IS NOT NULL AND begin_date_time IS NOT NULL AND event_type IS NOT NULL)"
-
-BUILD_AND_PUBLISH_SQL = (
-    f"WITH {_STAGED}, req AS (SELECT * FROM (VALUES ('details', 'EVENT_ID'), ('fatalities', 'EVENT_ID'), "
-    "('fatalities', 'FATALITY_ID'), ('locations', 'EVENT_ID')) v(dataset, column_name)), "
-    f"h AS (SELECT dataset, {_NAMES} AS names FROM raw_file_headers), "
-    "cnt AS (SELECT 'details' AS dataset, count(*) AS n FROM storm_details_raw UNION ALL "
-    "SELECT 'fatalities', count(*) FROM storm_fatalities_raw UNION ALL SELECT 'locations', count(*) "
-    "FROM storm_locations_raw) "
-    "SELECT 'not_null' AS check_name, 'details' AS dataset, 'event_id' AS column_name, "
-    "count(*) FILTER (WHERE event_id IS NULL) AS failures FROM staged UNION ALL "
-    "SELECT 'not_null', 'details', 'begin_date_time', count(*) FILTER (WHERE begin_date_time IS NULL) FROM staged "
-    "UNION ALL SELECT 'not_null', 'details', 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM staged "
-    "UNION ALL SELECT 'required_columns', req.dataset, req.column_name, "
-    "count(h.dataset) FILTER (WHERE NOT list_contains(h.names, req.column_name)) FROM req LEFT JOIN h "
-    "ON h.dataset = req.dataset GROUP BY req.dataset, req.column_name "
-    "UNION ALL SELECT 'min_rows', dataset, NULL, greatest(0, 1 - n) FROM cnt")
-BUILD_AND_PUBLISH_SQL = (f"SELECT check_name, dataset, column_name, CAST(failures AS BIGINT) AS failures, "
-                         f"failures = 0 AS passed FROM ({BUILD_AND_PUBLISH_SQL})")
-
-LATEST_PUBLISHED_VERSION_SQL = (
-    f"WITH {_STAGED}, good AS (SELECT count(*) AS n FROM staged WHERE {_NOT_NULL_PASS}) "
-    "SELECT 1 AS version, 'base_storm_event__details' AS table_name, (SELECT n FROM good) AS rows UNION ALL "
-    "SELECT 1, 'base_storm_event__fatalities', (SELECT count(*) FROM storm_fatalities_raw) UNION ALL "
-    "SELECT 1, 'base_storm_event__locations', (SELECT count(*) FROM storm_locations_raw) UNION ALL "
-    "SELECT 1, 'stg_storm_event_details', (SELECT n FROM good) UNION ALL "
-    "SELECT 1, 'stg_storm_event_fatalities', (SELECT count(*) FROM storm_fatalities_raw)")
-LATEST_PUBLISHED_VERSION_SQL = (f"SELECT CAST(version AS INTEGER) AS version, table_name, CAST(rows AS BIGINT) "
-                                f"AS rows FROM ({LATEST_PUBLISHED_VERSION_SQL})")
-
 def rule_report_sql(rules: tuple[str, ...], expr, value_type: str) -> str:
     """Reference for a typing report: one row per raw value a rule typed."""
     parts = []
@@ -649,18 +591,3 @@ REFERENCE_SQL = {
     "fatality_rate_by_region_decade": FATALITY_RATE_BY_REGION_DECADE_SQL,
     "episode_track_lengths": EPISODE_TRACK_LENGTHS_SQL,
 }
-
-# Queries whose inputs are first built from the tables (files, streams,
-# receipts); their SQL states the result from the tables directly.
-BUILT_INPUT_SQL = {
-    "load_base_details": LOAD_BASE_DETAILS_SQL,
-    "load_base_fatalities": LOAD_BASE_FATALITIES_SQL,
-    "load_base_locations": LOAD_BASE_LOCATIONS_SQL,
-    "load_new_files_incremental": LOAD_NEW_FILES_INCREMENTAL_SQL,
-    "build_and_publish": BUILD_AND_PUBLISH_SQL,
-    "latest_published_version": LATEST_PUBLISHED_VERSION_SQL,
-    "mark_fetched": MARK_FETCHED_SQL,
-    "details_stream_region_counts": EVENTS_BY_REGION_SQL,
-    "daily_state_counts_stream": DAILY_STATE_COUNTS_SQL,
-    "fatalities_stream_enrich": FATALITY_FACTS_SQL,
-}
