@@ -126,3 +126,32 @@ def test_http_download_through_stubbed_transport(monkeypatch):
     assert os.listdir(dest) == ["f.csv.gz"]
     with open(os.path.join(dest, "f.csv.gz"), "rb") as f:
         assert f.read(1) == b"x"
+
+
+def test_invalid_utf8_byte_keeps_the_row(spark):
+    d = tempfile.mkdtemp(prefix="utf8-")
+    # Made-up record with a deliberately invalid UTF-8 byte in its second field.
+    with gzip.open(os.path.join(d, "x.csv.gz"), "wb") as f:
+        f.write(b"A,B\n1,caf\xe9\n2,ok\n")
+    rows = sorted((r.A, r.B) for r in load_csv(spark, f"{d}/*.csv.gz").rows.collect())
+    assert rows == [("1", "caf�"), ("2", "ok")]
+
+
+def test_listing_pages_fetched_once_per_directory_url(spark):
+    from eventlake.sources.fetch import fetch_listing_pages
+
+    d = tempfile.mkdtemp(prefix="pages-")
+    with open(os.path.join(d, "index.html"), "w", encoding="utf-8") as f:
+        f.write("<table></table>")
+    url = "https://archive.example/data/"
+    sources = spark.createDataFrame(
+        [("a", url, "A", ["csv.gz"], None, "directory"), ("b", url, "B", ["csv.gz"], None, "directory"),
+         ("doc", "https://archive.example/doc.pdf", "doc", ["pdf"], None, "file"),
+         ("gone", "https://other.example/", "G", ["csv.gz"], None, "directory")],
+        "name string, url string, prefix string, suffixes array<string>, description string, type string")
+    url_map = {url: "file://" + os.path.join(d, "index.html"),
+               "https://other.example/": "file://" + os.path.join(d, "missing.html")}
+    got = {r.url: r for r in fetch_listing_pages(sources, url_map).collect()}
+    assert set(got) == {url, "https://other.example/"}
+    assert got[url].html == "<table></table>" and got[url].error is None
+    assert got["https://other.example/"].html is None and got["https://other.example/"].error
