@@ -87,8 +87,10 @@ def event_location_clusters(events: DataFrame, k: int = 12, seed: int = 7) -> Da
 
 
 def event_location_paths_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per event: valid points, bounding box and length along the path in km."""
     return event_location_paths(read_table(spark, root, "storm_locations_raw"))
 
 
 def event_location_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster valid event starting points with k-means; one row per event with its cluster."""
     return event_location_clusters(curated_events(spark, root))

@@ -56,18 +56,22 @@ def _run_discovery(spark: SparkSession, root: str, change: str, now: datetime) -
 
 
 def discover_files_job(spark: SparkSession, root: str, now: datetime = RUN_TIME) -> DataFrame:
+    """One discovery run over the latest listing pages, upserted into the stored tracker as its next version."""
     return _run_discovery(spark, root, "both", now)
 
 
 def tracker_upsert_any_job(spark: SparkSession, root: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Discovery with the 'any change' rule: a new date or a new size marks a file for refetch."""
     return _run_discovery(spark, root, "any", now)
 
 
 def listing_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed file rows of every crawled listing page that match a directory source."""
     return listing_manifest(read_table(spark, root, "listing_pages"), read_table(spark, root, "feed_sources"))
 
 
 def tracker_pending_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracker files still to download."""
     return trk.pending(read_table(spark, root, "file_tracker_state"))
 
 
@@ -97,19 +101,23 @@ def ingest_counts(sources: DataFrame, pages: DataFrame, tracker: DataFrame) -> D
 
 
 def ingest_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Files the latest listings show and tracker files pending, per directory source."""
     return ingest_counts(read_table(spark, root, "feed_sources"), read_table(spark, root, "listing_pages"),
                          read_table(spark, root, "file_tracker_state"))
 
 
 def tracker_status_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracker rows, files, downloaded, pending, unknown and last download, per source."""
     return trk.status_summary(read_table(spark, root, "file_tracker_state"))
 
 
 def tracker_duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracker keys stored more than once, and whether the copies disagree."""
     return trk.duplicate_keys(read_table(spark, root, "file_tracker_state"))
 
 
 def vanished_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked files the latest listing of their source no longer shows."""
     listed = latest_manifest(read_table(spark, root, "listing_pages"), read_table(spark, root, "feed_sources"))
     return trk.vanished(read_table(spark, root, "file_tracker_state"), listed)
 
@@ -130,6 +138,7 @@ def listing_version_history(pages: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def listing_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed file across all crawls: first and last seen, crawls and versions."""
     return listing_version_history(read_table(spark, root, "listing_pages"), read_table(spark, root, "feed_sources"))
 
 

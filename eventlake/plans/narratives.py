@@ -95,12 +95,15 @@ def similar_narrative_groups(events: DataFrame) -> DataFrame:
 
 
 def narrative_term_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` most frequent words (letter runs of 3 or more, lower-cased) per event type."""
     return narrative_term_counts(curated_events(spark, root))
 
 
 def narrative_phrase_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose event or episode narrative contains ``phrase``, ignoring case and spacing."""
     return narrative_phrase_search(curated_events(spark, root))
 
 
 def similar_narrative_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of events whose narratives are copies or near-copies of one another."""
     return similar_narrative_groups(curated_events(spark, root))

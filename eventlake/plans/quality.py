@@ -34,18 +34,22 @@ def stage_fatalities_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_details_century_from_job(spark: SparkSession, root: str) -> DataFrame:
+    """Details timestamps with the century taken from the record's year-month."""
     return stage_details_century_from(read_table(spark, root, "storm_details_raw"))
 
 
 def curate_events_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """The curated event table: one row per event id from its newest file."""
     return curated_events(spark, root)
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null check of staged event id, begin time and event type."""
     return checks.check_not_null(staged_details(spark, root))
 
 
 def check_required_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files whose header lacks a column their dataset requires."""
     return checks.check_required_columns(read_table(spark, root, "raw_file_headers"))
 
 
@@ -60,14 +64,17 @@ def raw_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_min_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each dataset's raw table has at least one row."""
     return checks.check_min_rows(raw_row_counts(spark, root))
 
 
 def header_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each raw file's header departs from its dataset's columns."""
     return checks.header_drift_report(read_table(spark, root, "raw_file_headers"))
 
 
 def column_parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
+    """Present raw values that failed to parse, per typed column of details and fatalities."""
     details = checks.column_parse_failures(read_table(spark, root, "storm_details_raw"),
                                            DETAILS_COLUMNS, "details")
     fatalities = checks.column_parse_failures(read_table(spark, root, "storm_fatalities_raw"),
@@ -76,19 +83,23 @@ def column_parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_details_job(spark: SparkSession, root: str) -> DataFrame:
+    """Details records failing the not-null checks, with their raw texts and reasons."""
     _, quarantine = checks.split_not_null(read_table(spark, root, "storm_details_raw"))
     return quarantine
 
 
 def coordinate_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    """Placeholder or impossible coordinates in the staged details."""
     return checks.coordinate_quarantine(staged_details(spark, root))
 
 
 def state_fips_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    """State FIPS codes in the records that contradict the state lookup."""
     return checks.state_fips_conflicts(staged_details(spark, root), state_regions(spark, root))
 
 
 def republished_event_ids_job(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids found in two or more raw files."""
     raw = read_table(spark, root, "storm_details_raw")
     raw_cols = [c for c in raw.columns if c != "src_file"]
     staged = stage_details(raw.select("*", *[F.col(c).alias(f"raw_{c}") for c in raw_cols]),
@@ -97,14 +108,17 @@ def republished_event_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def republished_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that changed between differing records of one event."""
     cols = [out for out, _, _ in DETAILS_COLUMNS if out != "event_id"]
     return checks.republished_changes(staged_details(spark, root), cols)
 
 
 def event_type_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw event-type spelling with its canonical key and record count."""
     return checks.event_type_variants(read_table(spark, root, "storm_details_raw"))
 
 
 def file_lineage_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct event ids contributed by each raw file."""
     raws = {name: read_table(spark, root, table) for name, table in RAW_TABLES.items()}
     return checks.file_lineage_counts(read_table(spark, root, "raw_file_headers"), raws)

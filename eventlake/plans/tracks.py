@@ -108,6 +108,7 @@ def episode_track_lengths(events: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def episode_track_lengths_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per episode with tornadoes: segments, whole tracks, reported length and width, mapped path."""
     from eventlake.plans.geo import event_location_paths
     from eventlake.sources.tables import read_table
 
@@ -116,8 +117,10 @@ def episode_track_lengths_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def storm_outbreaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, chains of events each starting within six hours of the chain's latest end."""
     return storm_outbreaks(curated_events(spark, root))
 
 
 def tornado_track_chains_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tornado segments linked into whole tracks across neighbouring zones."""
     return tornado_track_chains(curated_events(spark, root))

@@ -46,30 +46,37 @@ def rule_report(spark: SparkSession, root: str, rules: tuple[str, ...], fn, valu
 
 
 def try_int_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw integer field of details and fatalities with its typed value."""
     return rule_report(spark, root, ("int",), C.try_int, "int")
 
 
 def try_bigint_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw id field with its typed 64-bit value."""
     return rule_report(spark, root, ("bigint",), C.try_bigint, "bigint")
 
 
 def try_double_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw decimal field with its typed double."""
     return rule_report(spark, root, ("double",), C.try_double, "double")
 
 
 def clean_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw text field with its trimmed value, blank as NULL."""
     return rule_report(spark, root, ("text",), C.clean_text, "string")
 
 
 def pad_hhmm_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw time-of-day field with its four-character value."""
     return rule_report(spark, root, ("hhmm",), C.pad_hhmm, "string")
 
 
 def parse_dmy_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw details begin and end text with its parsed wall-clock time."""
     return rule_report(spark, root, ("dmy",), C.parse_dmy_timestamp, "timestamp_ntz")
 
 
 def parse_mdy_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw fatality date text with its parsed wall-clock time."""
     return rule_report(spark, root, ("mdy",), C.parse_mdy_timestamp, "timestamp_ntz")
 
 
@@ -106,6 +113,7 @@ def with_load_stamp(df: DataFrame, now: datetime | None = None) -> DataFrame:
 
 
 def load_stamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw details record with the load time appended."""
     return with_load_stamp(read_table(spark, root, "storm_details_raw"), RUN_TIME)
 
 
