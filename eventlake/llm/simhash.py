@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
+from eventlake.llm.grouped import group_starts, whole_groups
 from eventlake.operators.components import connected_components
 from eventlake.operators.versions import work_root
 from eventlake.sources.tables import read_table
@@ -45,8 +46,6 @@ SEED = 42
 
 # Shuffling a row costs about as much as comparing this many pairs.
 ROW_COST = 300
-# Rows that a task gathers before it compares them.
-ROWS_AT_ONCE = 500_000
 
 
 def simhash(text: bytes | None, words_each: int = SHINGLE_WORDS) -> int:
@@ -199,33 +198,12 @@ def _spanning_links(new_bucket: np.ndarray, visitor: np.ndarray, prints: np.ndar
 
 
 def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Links from rows sorted by bucket, compared as soon as enough whole buckets are there."""
-    held: list[pa.RecordBatch] = []
-
-    def compared(table: pa.Table) -> tuple[pa.RecordBatch, int]:
-        part, bucket, visitor, prints, first = (c.to_numpy() for c in table.columns)
-        new = np.append(True, (part[1:] != part[:-1]) | (bucket[1:] != bucket[:-1]))
-        last = int(np.flatnonzero(new)[-1])
-        size = len(new) if done else last
-        links = _spanning_links(new[:size], visitor[:size].astype(bool), prints[:size].view(np.uint64),
-                                distance) if size else []
+    """Links within the buckets of a sorted partition."""
+    for table in whole_groups(batches, keys=2):
+        visitor, prints, first = (c.to_numpy() for c in table.columns[2:])
+        links = _spanning_links(group_starts(table, 2), visitor.astype(bool), prints.view(np.uint64), distance)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([pa.array(first[a]), pa.array(first[b])], names=["a", "b"]), size
-
-    done, rows, enough = False, 0, ROWS_AT_ONCE
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= enough:
-            table = pa.Table.from_batches(held)
-            links, size = compared(table)
-            yield links
-            held = table.slice(size).to_batches()
-            rows -= size
-            enough = max(ROWS_AT_ONCE, 2 * rows)
-    done = True
-    if rows:
-        yield compared(pa.Table.from_batches(held))[0]
+        yield pa.RecordBatch.from_arrays([pa.array(first[a]), pa.array(first[b])], names=["a", "b"])
 
 
 def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
