@@ -73,6 +73,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 def source_limits(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``whole`` (times each document is taken) and ``limit`` (tickets below it: once more).
 
+    Each step's few rows are checkpointed: the next step reads them twice.
+
     ``sizes`` holds (source, size, ticket). The words taken differ from the
     target by at most half of the one document at the limit.
     """
@@ -96,7 +98,8 @@ def source_limits(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                       .select("source", "source_size", "target", "whole",
                               (F.col("rest") - F.coalesce(F.col("b.upto") - F.col("b.words"), F.lit(0))).alias("rest"),
                               F.coalesce("b.part", F.lit(0)).alias("range"),
-                              F.coalesce("b.words", F.lit(0)).alias("held")))
+                              F.coalesce("b.words", F.lit(0)).alias("held"))
+                      .checkpoint())
     nearer_with = (F.col("held") > 0) & (2 * F.col("rest") >= F.col("held"))
     return open_range.select("source", "source_size", "target", "whole",
                              (F.col("range") + nearer_with.cast("long")).alias("limit"))
@@ -128,7 +131,7 @@ def mix_documents(documents: DataFrame, key: str = "doc_id", source: str = "sour
     The texts stay where they are; only the limits of the sources travel.
     """
     sizes = document_sizes(documents, key, source, text)
-    limits = source_limits(sizes, source_targets(sizes, weights, max_repeats)).checkpoint()
+    limits = source_limits(sizes, source_targets(sizes, weights, max_repeats))
     rows = documents.select(F.struct("*").alias("row"), F.col(source).alias("from_source"),
                             ticket(key).alias("ticket"))
     taken = _with_limits(rows, "from_source", limits).withColumn("times", repeats(F.col("ticket")))
@@ -139,7 +142,7 @@ def mix_documents(documents: DataFrame, key: str = "doc_id", source: str = "sour
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """The words each document adds to a corpus mixed to the standard source weights."""
     sizes = document_sizes(read_table(spark, root, "documents"))
-    limits = source_limits(sizes, source_targets(sizes)).checkpoint()
+    limits = source_limits(sizes, source_targets(sizes))
     return _with_limits(sizes.withColumnRenamed("source", "from_source"), "from_source", limits).select(
         F.col("key").alias("doc_id"), "size", "source_size", "target",
         (F.col("size") * repeats(F.col("ticket"))).alias("taken"))
