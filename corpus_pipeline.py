@@ -36,7 +36,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text; repeated documents stay repeated."""
-    return bpe.encode_documents(docs, bpe.vocabulary_path()).drop("decoded")
+    return bpe.encode_documents(docs, bpe.vocabulary_path())
 
 
 STAGES = [

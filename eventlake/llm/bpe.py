@@ -31,9 +31,10 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -45,8 +46,8 @@ SYMBOLS, WORD_END, TOKEN = 512, 256, -1
 
 # How many distinct white-space-separated pieces, and transitions, a Python
 # worker remembers before it starts afresh. Only speed depends on them.
-REMEMBERED_PIECES = 400_000
-REMEMBERED_TRANSITIONS = 1_000_000
+REMEMBERED_PIECES = 300_000
+REMEMBERED_TRANSITIONS = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -238,24 +239,30 @@ def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 
 def encode_documents(documents: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_tokens, ids, decoded) per row: its token ids, and the text that decoding them gives.
+    """(key, n_tokens, ids) per row; a NULL or empty text has no ids.
 
-    A NULL or empty text has no ids and decodes to an empty text. Rows are
-    encoded whole and each for itself, where they are stored.
+    Rows are encoded whole and each for itself, where they are stored.
     """
-    @arrow_udf("ids array<int>, decoded string")
+    @arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(path)
-        ids, decoded = [], []
-        for t in texts:
-            pieces = list(tokenizer.encode_text(t.as_py()))
-            ids.append([int(i) for p in pieces for i in p[1].split()])
-            decoded.append(b" ".join(p[2] for p in pieces).decode())
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
-                                          names=["ids", "decoded"])
+        ids = [np.fromstring(b" ".join(p[1] for p in tokenizer.encode_text(t.as_py())), np.int32, sep=" ")
+               for t in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+    rows = documents.select(F.col(key), encoded(F.col(text).cast("binary")).alias("ids"))
+    return rows.select(key, F.size("ids").cast("long").alias("n_tokens"), "ids")
+
+
+def decoded(ids: str, path: str) -> Column:
+    """The text that the ids in column ``ids`` decode to."""
+    @arrow_udf("string")
+    def texts(rows: pa.Array) -> pa.Array:
+        tokenizer = load_tokenizer(path)
+        return pa.array([tokenizer.decode(r.as_py() or ()) for r in rows], pa.string())
 
-    rows = documents.select(F.col(key), encoded(F.col(text).cast("binary")).alias("e"))
-    return rows.select(key, F.size("e.ids").cast("long").alias("n_tokens"), "e.ids", "e.decoded")
+    return texts(F.col(ids))
 
 
 def encoding_digests(documents: DataFrame, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
