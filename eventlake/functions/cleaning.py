@@ -33,9 +33,9 @@ NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Plain integers that fit the target type without the slower decimal route.
 PLAIN_INT = r"^[+-]?[0-9]{1,9}\z"
 PLAIN_BIGINT = r"^[+-]?[0-9]{1,18}\z"
-# Exponents of four or more digits overflow any target type; they are nulled
+# Exponents of four or more digits, leading zeros aside, overflow any target type; they are nulled
 # before the decimal cast, which would otherwise raise on them.
-HUGE_EXPONENT = r"[eE][+-]?[0-9]{4,}"
+HUGE_EXPONENT = r"[eE][+-]?0*[1-9][0-9]{3,}"
 # Special floating-point words accepted by the double rule (any case).
 FLOAT_WORDS = r"^(?i)[+-]?(nan|inf|infinity)\z"
 

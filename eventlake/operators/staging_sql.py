@@ -29,7 +29,7 @@ def clean_sql(col: str) -> str:
 def int_sql(c: str, target: str = "INTEGER") -> str:
     plain = r"[+-]?[0-9]{1,9}" if target == "INTEGER" else r"[+-]?[0-9]{1,18}"
     return (f"CASE WHEN regexp_full_match({c}, '{plain}') THEN TRY_CAST({c} AS {target}) "
-            f"WHEN regexp_full_match({c}, '{_NUM}') AND NOT regexp_matches({c}, '[eE][+-]?[0-9]{{4,}}') "
+            f"WHEN regexp_full_match({c}, '{_NUM}') AND NOT regexp_matches({c}, '[eE][+-]?0*[1-9][0-9]{{3,}}') "
             f"THEN TRY_CAST(round(TRY_CAST({c} AS DECIMAL(38,18)), 0) AS {target}) END")
 
 

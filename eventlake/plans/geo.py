@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.cleaning import try_double, try_int
+from eventlake.functions.cleaning import try_bigint, try_double, try_int
 from eventlake.plans.inputs import curated_events
 from eventlake.plans.marts import valid_point
 from eventlake.sources.tables import read_table
@@ -27,7 +27,7 @@ def great_circle_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Colu
 
 def typed_locations(raw: DataFrame) -> DataFrame:
     """Location points typed by the staging rules."""
-    return raw.select(try_int("EVENT_ID").cast("bigint").alias("event_id"),
+    return raw.select(try_bigint("EVENT_ID").alias("event_id"),
                       try_int("LOCATION_INDEX").alias("location_index"),
                       try_double("LATITUDE").alias("lat"), try_double("LONGITUDE").alias("lon"))
 

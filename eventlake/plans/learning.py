@@ -30,6 +30,8 @@ from eventlake.plans.inputs import curated_events
 HOLDOUT_MODULUS = 5
 CATEGORICAL = ["event_type_u", "state_u", "scale_u"]
 SEED = 11
+# Width of the bands in which magnitudes are compared.
+MAGNITUDE_BAND = 10
 # Category name standing for a NULL value.
 MISSING = "(none)"
 
@@ -50,6 +52,8 @@ def event_features(events: DataFrame) -> DataFrame:
         F.coalesce(month_of("begin_yearmonth"), F.lit(0)).cast("double").alias("month_f"),
         F.when(mag.isNull() | F.isnan(mag), F.lit(0.0)).otherwise(mag).alias("magnitude_f"),
         (mag.isNull() | F.isnan(mag)).cast("double").alias("magnitude_missing"),
+        F.when(mag.isNull() | F.isnan(mag), F.lit(-1.0)).otherwise(F.floor(mag / MAGNITUDE_BAND).cast("double"))
+        .alias("magnitude_band"),
     )
 
 
@@ -70,7 +74,7 @@ def damage_regressor(events: DataFrame) -> DataFrame:
     data = data.withColumn("label", F.log10(F.lit(1.0) + F.col("damage").cast("double")))
     train, test = data.where(~is_test(F.col("event_id"))), data.where(is_test(F.col("event_id")))
     model = Pipeline(stages=_feature_stages() + [
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=10, maxDepth=5, seed=SEED)]).fit(train)
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)]).fit(train)
     return model.transform(test).select("event_id", F.col("label").alias("actual"),
                                         F.col("prediction").alias("predicted"))
 
@@ -79,7 +83,8 @@ def fatality_risk_classifier(events: DataFrame, prior_weight: float = 20.0) -> D
     """Score held-out events by how likely they are to have caused deaths.
 
     Deadly events are rare, so instead of a high-variance tree model each
-    categorical feature (type, state, tornado scale, month) learns its
+    categorical feature (type, state, tornado scale, month, band of
+    magnitude) learns its
     death rate on the training events, shrunk toward the overall rate by
     ``prior_weight`` pseudo-events. The score is the mean of the feature
     rates of an event; unseen categories score the overall rate. Training
@@ -89,7 +94,7 @@ def fatality_risk_classifier(events: DataFrame, prior_weight: float = 20.0) -> D
     data = event_features(events).withColumn("label", (deaths > 0).cast("double"))
     train, test = data.where(~is_test(F.col("event_id"))), data.where(is_test(F.col("event_id")))
     overall = train.agg(F.avg("label")).first()[0] or 0.0
-    features = CATEGORICAL + ["month_f"]
+    features = [*CATEGORICAL, "month_f", "magnitude_band"]
     scored = test.select("event_id", "label", *features)
     for c in features:
         rates = (train.groupBy(c).agg(F.sum("label").alias("pos"), F.count(F.lit(1)).alias("n"))

@@ -423,7 +423,7 @@ FILE_LINEAGE_COUNTS_SQL = (
     "FROM raw_file_headers h LEFT JOIN p USING (src_file, dataset)")
 
 EVENT_LOCATION_PATHS_SQL = (
-    f"WITH t AS (SELECT CAST({int_sql(clean_sql('EVENT_ID'))} AS BIGINT) AS event_id, "
+    f"WITH t AS (SELECT {int_sql(clean_sql('EVENT_ID'), 'BIGINT')} AS event_id, "
     f"{int_sql(clean_sql('LOCATION_INDEX'))} AS li, {double_sql(clean_sql('LATITUDE'))} AS lat, "
     f"{double_sql(clean_sql('LONGITUDE'))} AS lon FROM storm_locations_raw), "
     "v AS (SELECT * FROM t WHERE event_id IS NOT NULL AND li IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL "

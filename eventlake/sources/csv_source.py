@@ -86,9 +86,12 @@ def _headers_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per matching file: its path, upper-cased header names and line ending.
 
-    Raises when the paths match no file.
+    Raises when the paths match no file, or one without any bytes: Spark
+    leaves those out of every scan, so they would be missed in silence.
     """
     listing = spark.read.format("binaryFile").load(paths).select("path")
+    if (empty := len(listing.inputFiles()) - listing.count()) > 0:
+        raise ValueError(f"{empty} of the CSV files at {paths} have no bytes, not even a gzip header")
     return listing.mapInArrow(_headers_of_batches, HEADER_SCHEMA)
 
 
@@ -190,6 +193,9 @@ def write_load(load: CsvLoad, path: str) -> None:
     status = F.when(F.col(CORRUPT).isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED))
     (load.records.withColumn("status", status).withColumnRenamed(CORRUPT, "record")
      .write.mode("overwrite").partitionBy("status").parquet(path))
+    # Files without records leave no partition; an empty part file keeps the columns readable.
+    (load.records.withColumnRenamed(CORRUPT, "record").limit(0)
+     .write.mode("append").parquet(f"{path}/status={LOADED}"))
 
 
 def read_loaded(spark: SparkSession, path: str, keep_src_file: bool = False) -> DataFrame:

@@ -17,25 +17,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Lazily read table ``name`` stored under ``root``."""
     return spark.read.parquet(table_path(root, name))
-
-
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    A Parquet row group or a gzip file is read by one task, so a small table
-    stored as one row group would be typed by a single core while the others
-    idle. When the scan has fewer partitions than the default parallelism,
-    its rows are first spread round-robin (a cheap shuffle of a small input;
-    it names no column, so column pruning still reaches the scan); a large
-    table already scans in many partitions and is returned unchanged, so
-    this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_records(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw record table for CPU-heavy typing, spread over the cores if it is narrow."""
-    return spread_narrow(read_table(spark, root, name))

@@ -74,3 +74,8 @@ def test_damage_amount(spark):
     got = values(spark, ["25K", "2.5M", ".5K", "0", "K", "0?", "1,000", "2.5m", "1B", None], C.damage_amount)
     assert got == [Decimal("25000.0000"), Decimal("2500000.0000"), Decimal("500.0000"), Decimal("0.0000"),
                    None, None, None, None, Decimal("1000000000.0000"), None]
+
+
+def test_leading_zeros_of_an_exponent_do_not_count(spark):
+    rows = spark.createDataFrame([("1e0003",), ("1e1000",)], "v string").select(C.try_int("v").alias("v")).collect()
+    assert [r.v for r in rows] == [1000, None]

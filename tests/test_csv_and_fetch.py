@@ -155,3 +155,17 @@ def test_listing_pages_fetched_once_per_directory_url(spark):
     assert set(got) == {url, "https://other.example/"}
     assert got[url].html == "<table></table>" and got[url].error is None
     assert got["https://other.example/"].html is None and got["https://other.example/"].error
+
+
+def test_file_without_bytes_raises_instead_of_being_skipped(spark, csv_dir):
+    open(os.path.join(csv_dir, "empty.csv.gz"), "wb").close()
+    with pytest.raises(ValueError, match="1 of the CSV files"):
+        load_csv(spark, f"{csv_dir}/*.csv.gz")
+
+
+def test_files_with_headers_only_load_as_no_rows(spark):
+    folder = tempfile.mkdtemp(prefix="headers-")
+    _gz(os.path.join(folder, "a.csv.gz"), "A,B\n")
+    write_load(load_csv(spark, f"{folder}/*.csv.gz"), f"{folder}/base")
+    base = read_loaded(spark, f"{folder}/base")
+    assert base.count() == 0 and {"A", "B"} <= set(base.columns)

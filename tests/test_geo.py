@@ -45,3 +45,9 @@ def test_paths_match_brute_force(spark, bucket):
         expected = sum(_km(a, b) for a, b in zip(seq, seq[1:]))
         assert got[e].points == len(seq)
         assert got[e].path_km == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
+
+def test_event_ids_beyond_32_bits_keep_their_path(spark):
+    points = [("3000000000", str(i), str(40 + i), "-90") for i in range(2)]
+    raw = spark.createDataFrame(points, "EVENT_ID string, LOCATION_INDEX string, LATITUDE string, LONGITUDE string")
+    assert [r.event_id for r in event_location_paths(raw).collect()] == [3_000_000_000]
