@@ -46,8 +46,8 @@ SYMBOLS, WORD_END, TOKEN = 512, 256, -1
 
 # How many distinct white-space-separated pieces, and transitions, a Python
 # worker remembers before it starts afresh. Only speed depends on them.
-REMEMBERED_PIECES = 300_000
-REMEMBERED_TRANSITIONS = 500_000
+REMEMBERED_PIECES = 150_000
+REMEMBERED_TRANSITIONS = 250_000
 
 
 def byte_symbols() -> list[str]:
