@@ -103,11 +103,11 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
     assert all(r.n_removed == 0 for r in found if r.doc_id == r.first_doc_id)
 
 
-def test_edited_paragraphs_are_linked_and_half_similar_ones_are_not(spark):
+def test_passages_with_an_edited_end_are_linked(spark):
     rng = random.Random(13)
     pairs = []
     for i in range(40):
-        line = invented_text(rng, 6).split() * 1 + invented_text(rng, 40).split()
+        line = invented_text(rng, 46).split()
         pairs += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[:45], "changed"]))]
     found = passages.repeated_passages(spark.createDataFrame(pairs, "doc_id long, text string")).collect()
     assert len({r.doc_id for r in found}) >= 76
