@@ -146,9 +146,7 @@ def coordinate_quarantine(staged: DataFrame) -> DataFrame:
 
 def state_fips_conflicts(staged: DataFrame, regions: DataFrame) -> DataFrame:
     """(state, FIPS) pairs in the records that contradict the state lookup, with counts."""
-    from eventlake.operators.common import broadcast_checked
-    lookup = broadcast_checked(regions.select(F.col("state").alias("lookup_state"),
-                                              F.col("state_fips").alias("expected_fips")))
+    lookup = regions.select(F.col("state").alias("lookup_state"), F.col("state_fips").alias("expected_fips"))
     rows = staged.where(F.col("state_fips").isNotNull()).join(
         lookup, F.upper(F.col("state")) == F.col("lookup_state"))
     return (rows.where(F.col("state_fips") != F.col("expected_fips"))
@@ -157,25 +155,34 @@ def state_fips_conflicts(staged: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def republished_event_ids(staged_with_raw: DataFrame, raw_columns: list[str]) -> DataFrame:
-    """Event ids found in two or more raw files, with record and distinct-record counts."""
-    return (staged_with_raw.where(F.col("event_id").isNotNull())
-            .groupBy("event_id")
-            .agg(F.countDistinct("src_file").alias("file_count"),
-                 F.count(F.lit(1)).alias("record_count"),
-                 F.countDistinct(F.struct(*[F.col(f"`{c}`") for c in raw_columns])).alias("distinct_records"))
-            .where(F.col("file_count") >= 2))
+    """Event ids found in two or more raw files, with record and distinct-record counts.
+
+    The ids are found from (event id, file) pairs alone. Records are then
+    compared by the SHA-256 digest of their raw fields, so whole records are
+    never shuffled.
+    """
+    known = staged_with_raw.where(F.col("event_id").isNotNull())
+    ids = (known.select("event_id", "src_file").distinct()
+           .groupBy("event_id").agg(F.count(F.lit(1)).alias("file_count"))
+           .where(F.col("file_count") >= 2))
+    # JSON leaves out NULL fields and keeps empty ones, so the two stay apart.
+    record = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw_columns])), 256)
+    return (known.select("event_id", record.alias("record")).join(ids, "event_id")
+            .groupBy("event_id", "file_count")
+            .agg(F.count(F.lit(1)).alias("record_count"), F.countDistinct("record").alias("distinct_records")))
 
 
 def republished_changes(staged: DataFrame, columns: list[str]) -> DataFrame:
     """For events with differing records: each column taking several values, and how many.
 
-    Rows are first reduced to distinct records, and only events left with two
-    or more records are unpivoted, so the per-column work is proportional to
-    the republished events rather than to the whole table.
+    Events with a single record are set aside by counting ids alone; only
+    the records of the others are reduced to distinct ones and unpivoted, so
+    the work is proportional to the republished events.
     """
-    distinct_rows = staged.where(F.col("event_id").isNotNull()).select("event_id", *columns).dropDuplicates()
-    multi = distinct_rows.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
-    candidates = distinct_rows.join(multi, "event_id", "left_semi")
+    known = staged.where(F.col("event_id").isNotNull())
+    several = (known.groupBy("event_id").agg(F.count(F.lit(1)).alias("n"))
+               .where(F.col("n") > 1).select("event_id"))
+    candidates = known.select("event_id", *columns).join(several, "event_id", "left_semi").dropDuplicates()
     pairs = ", ".join(f"'{c}', cast(`{c}` as string)" for c in columns)
     long = candidates.selectExpr("event_id", f"stack({len(columns)}, {pairs}) as (column_name, value)")
     return (long.groupBy("event_id", "column_name")

@@ -5,32 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task instead of
-# being shuffled; anything bigger joins by a shuffle.
-BROADCAST_MAX_ROWS = 100_000
-
-
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    lookups it is meant for and stops early on a large table, which is then
-    left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def with_region(df: DataFrame, regions: DataFrame, state_col: str = "state",
                 out: str = "region") -> DataFrame:
     """Add the region of each row's state (compared upper-cased); NULL when unknown."""
-    lookup = broadcast_checked(
-        regions.select(F.col("state").alias("_lookup_state"), F.col("region").alias(out)))
+    lookup = regions.select(F.col("state").alias("_lookup_state"), F.col("region").alias(out))
     joined = df.join(lookup, F.upper(_c(state_col)) == F.col("_lookup_state"), "left")
     return joined.drop("_lookup_state")
 

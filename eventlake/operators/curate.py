@@ -16,56 +16,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.common import broadcast_checked
 from eventlake.operators.staging import DETAILS_COLUMNS
+from eventlake.operators.versions import VersionedStore
 
 STAGED_COLUMNS = [out for out, _, _ in DETAILS_COLUMNS]
-# Columns whose text form is the same in any SQL engine (all but the doubles),
-# leaving out the two long narratives to keep the digest cheap; their digest
-# breaks ties between differing records of one file.
-DIGEST_COLUMNS = [out for out, _, rule in DETAILS_COLUMNS
-                  if rule != "double" and out not in ("episode_narrative", "event_narrative")]
-DIGEST_SEPARATOR = "|"
-
-
-def record_digest() -> F.Column:
-    """MD5 of a staged record's portable columns, NULL written as an empty field."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in DIGEST_COLUMNS]
-    return F.md5(F.concat_ws(DIGEST_SEPARATOR, *parts))
 CURATED_COLUMNS = STAGED_COLUMNS + ["src_file"]
+EVENTS = "events"
+MERGED_FILES = "merged_files"
 
 
 def with_file_times(staged: DataFrame, headers: DataFrame) -> DataFrame:
     """Attach each row's file ``created_at`` from the raw file registry."""
-    files = broadcast_checked(headers.select("src_file", "created_at"))
-    return staged.join(files, "src_file", "left")
+    return staged.join(headers.select("src_file", "created_at"), "src_file", "left")
 
 
-def latest_per_event(rows: DataFrame) -> DataFrame:
+def latest_per_event(rows: DataFrame, columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Reduce rows carrying ``created_at`` and ``src_file`` to one per event id.
 
-    The winner is the greatest ``(created_at, src_file, record digest)``; the
-    digest only breaks ties between differing records of one file, the same
-    way on every run.
+    Only ``columns`` (default: all staged ones) are read, shuffled and
+    returned, next to ``event_id``, ``src_file`` and ``created_at``. When the
+    newest file holds differing records of an event, the one with the
+    greatest values, compared column by column, wins.
     """
-    payload = ["created_at", "src_file"] + [c for c in STAGED_COLUMNS if c != "event_id"]
-    order_key = F.struct("created_at", "src_file", record_digest().alias("digest"))
+    payload = ["created_at", "src_file"] + [c for c in columns or STAGED_COLUMNS if c != "event_id"]
     best = (rows.where(F.col("event_id").isNotNull())
-            .groupBy("event_id")
-            .agg(F.max_by(F.struct(*payload), order_key).alias("r")))
+            .groupBy("event_id").agg(F.max(F.struct(*payload)).alias("r")))
     return best.select("event_id", *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
-def curate_latest(staged: DataFrame, headers: DataFrame, current: DataFrame | None = None,
-                  keep_created_at: bool = False) -> DataFrame:
-    """Merge staged details (with ``src_file``) into the curated event table.
+def merge_new_files(store: VersionedStore, staged: DataFrame, headers: DataFrame) -> DataFrame:
+    """Merge the files that ``store`` has not seen into its curated table; returns that table.
 
-    ``current`` is the previous curated version including ``created_at``;
-    omit it to build from scratch. Rows with a NULL event id are left out.
+    ``staged`` holds staged details with ``src_file``. A file counts as new
+    when its name and ``created_at`` have not been merged before. Without new
+    files nothing is written; otherwise the table and the list of merged
+    files become one new version together, so a stop leaves the old one.
     """
-    incoming = with_file_times(staged, headers).select("created_at", "src_file", *STAGED_COLUMNS)
-    if current is not None:
-        incoming = incoming.unionByName(current.select("created_at", "src_file", *STAGED_COLUMNS))
-    merged = latest_per_event(incoming)
-    cols = CURATED_COLUMNS + (["created_at"] if keep_created_at else [])
-    return merged.select(*cols)
+    files = with_file_times(staged.select("src_file").distinct(), headers)
+    done = store.read(MERGED_FILES)
+    if done is not None:
+        done = done.select(F.col("src_file").alias("done_file"), F.col("created_at").alias("done_at"))
+        files = files.join(done, (F.col("src_file") == F.col("done_file"))
+                           & F.col("created_at").eqNullSafe(F.col("done_at")), "left_anti")
+    if done is None or not files.isEmpty():
+        payload = ["created_at", *CURATED_COLUMNS]
+        rows = staged.join(files, "src_file").select(*payload)
+        merged = files
+        if done is not None:
+            rows = rows.unionByName(store.read(EVENTS).select(*payload))
+            merged = merged.unionByName(store.read(MERGED_FILES))
+        store.write_version({EVENTS: latest_per_event(rows), MERGED_FILES: merged})
+    return store.read(EVENTS).select(*CURATED_COLUMNS)

@@ -10,7 +10,6 @@ views named after them.
 from __future__ import annotations
 
 from eventlake.functions.cleaning import MONTHS, SPACE_SEPARATORS
-from eventlake.operators.curate import DIGEST_COLUMNS
 from eventlake.operators.staging import DETAILS_COLUMNS, FATALITIES_COLUMNS
 
 RUN_TIME_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
@@ -111,16 +110,17 @@ STAGE_DETAILS_CENTURY_FROM_SQL = (
     f"{int_sql(clean_sql('END_YEARMONTH'))} AS end_yearmonth, {clean_sql('END_DATE_TIME')} AS ce "
     "FROM storm_details_raw)")
 
-_DIGEST = "md5(concat_ws('|', " + ", ".join(
-    f"coalesce(CAST(s.{out} AS VARCHAR), '')" for out in DIGEST_COLUMNS) + "))"
 
-# One row per event id: the record from the newest file (ties: greater file
-# name, then the greater digest of the record's digest columns).
-CURATED_EVENTS_SQL = (
-    f"SELECT * EXCLUDE (rn, etl_inserted_at, created_at) FROM (SELECT s.*, h.created_at, row_number() OVER ("
-    f"PARTITION BY s.event_id ORDER BY h.created_at DESC, s.src_file DESC, {_DIGEST} DESC) AS rn "
-    f"FROM ({STAGED_DETAILS_WITH_FILE_SQL}) s LEFT JOIN raw_file_headers h USING (src_file) "
-    "WHERE s.event_id IS NOT NULL) WHERE rn = 1")
+def curated_events_sql(columns: tuple[str, ...] | list[str]) -> str:
+    """One row per event id: the record from the newest file (ties: greater file name, then greater ``columns``)."""
+    ties = ", ".join(f"s.{c} DESC NULLS LAST" for c in columns)
+    return (f"SELECT * EXCLUDE (rn, etl_inserted_at, created_at) FROM (SELECT s.*, h.created_at, row_number() OVER ("
+            f"PARTITION BY s.event_id ORDER BY h.created_at DESC NULLS LAST, s.src_file DESC, {ties}) AS rn "
+            f"FROM ({STAGED_DETAILS_WITH_FILE_SQL}) s LEFT JOIN raw_file_headers h USING (src_file) "
+            "WHERE s.event_id IS NOT NULL) WHERE rn = 1")
+
+
+CURATED_EVENTS_SQL = curated_events_sql([out for out, _, _ in DETAILS_COLUMNS if out != "event_id"])
 
 
 def parse_failures_sql(columns: list[tuple[str, str, str]], table: str, dataset: str) -> str:

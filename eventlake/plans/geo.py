@@ -93,4 +93,5 @@ def event_location_paths_job(spark: SparkSession, root: str) -> DataFrame:
 
 def event_location_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     """Cluster valid event starting points with k-means; one row per event with its cluster."""
-    return event_location_clusters(curated_events(spark, root))
+    events = curated_events(spark, root, "begin_lat", "begin_lon")
+    return event_location_clusters(events)

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators.curate import curate_latest
+from eventlake.operators.curate import latest_per_event, with_file_times
 from eventlake.operators.staging import stage_details, stage_fatalities
 from eventlake.sources.tables import read_table
 
@@ -29,10 +29,14 @@ def staged_fatalities(spark: SparkSession, root: str, now: datetime = RUN_TIME,
     return stage_fatalities(read_table(spark, root, "storm_fatalities_raw"), now, keep)
 
 
-def curated_events(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event id: the newest file's staged record, with ``src_file``."""
-    staged = staged_details(spark, root, keep=("src_file",))
-    return curate_latest(staged, read_table(spark, root, "raw_file_headers"))
+def curated_events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per event id: the newest file's staged record, with ``src_file``.
+
+    Name the ``columns`` a job needs, so that only those are read and
+    shuffled; without any, whole records come back.
+    """
+    rows = with_file_times(staged_details(spark, root, keep=("src_file",)), read_table(spark, root, "raw_file_headers"))
+    return latest_per_event(rows, columns).drop("created_at")
 
 
 def state_regions(spark: SparkSession, root: str) -> DataFrame:

@@ -134,14 +134,19 @@ def event_type_classifier(events: DataFrame, min_confidence: float = 0.5) -> Dat
 
 def damage_regressor_job(spark: SparkSession, root: str) -> DataFrame:
     """Predict log10(1 + property damage) of held-out events with gradient-boosted trees."""
-    return damage_regressor(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "state", "tor_f_scale", "begin_yearmonth",
+                            "magnitude", "damage_property_raw")
+    return damage_regressor(events)
 
 
 def fatality_risk_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     """Score held-out events by how likely they are to have caused deaths."""
-    return fatality_risk_classifier(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "state", "tor_f_scale", "begin_yearmonth",
+                            "magnitude", "deaths_direct", "deaths_indirect")
+    return fatality_risk_classifier(events)
 
 
 def event_type_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     """Classify held-out events' type from their narrative text alone."""
-    return event_type_classifier(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "event_narrative")
+    return event_type_classifier(events)

@@ -310,94 +310,118 @@ def damage_rollup_region_state(events: DataFrame, regions: DataFrame) -> DataFra
 
 def damage_by_state_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Events and summed damage per upper-cased state and year."""
-    return damage_by_state_year(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "event_type", "begin_yearmonth",
+                            "damage_property_raw", "damage_crops_raw")
+    return damage_by_state_year(events)
 
 
 def casualties_by_event_type_job(spark: SparkSession, root: str) -> DataFrame:
     """Injuries and deaths, direct and indirect, per upper-cased event type."""
-    return casualties_by_event_type(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "event_type", "injuries_direct", "injuries_indirect",
+                            "deaths_direct", "deaths_indirect")
+    return casualties_by_event_type(events)
 
 
 def monthly_seasonality_by_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Events per region and calendar month, with the month's share of the region."""
-    return monthly_seasonality_by_region(curated_events(spark, root), state_regions(spark, root))
+    events = curated_events(spark, root, "state", "begin_yearmonth")
+    return monthly_seasonality_by_region(events, state_regions(spark, root))
 
 
 def top_costliest_events_job(spark: SparkSession, root: str) -> DataFrame:
     """The ``k`` events with the highest property plus crop damage."""
-    return top_costliest_events(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "event_type", "begin_date_time",
+                            "damage_property_raw", "damage_crops_raw")
+    return top_costliest_events(events)
 
 
 def deadliest_episodes_job(spark: SparkSession, root: str) -> DataFrame:
     """The ``k`` episodes with the most deaths, with their event count and states."""
-    return deadliest_episodes(curated_events(spark, root))
+    events = curated_events(spark, root, "episode_id", "state", "deaths_direct", "deaths_indirect")
+    return deadliest_episodes(events)
 
 
 def episode_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Per episode: events, time span, distinct states, property damage and deaths."""
-    return episode_summary(curated_events(spark, root))
+    events = curated_events(spark, root, "episode_id", "state", "begin_date_time", "end_date_time",
+                            "damage_property_raw", "deaths_direct", "deaths_indirect")
+    return episode_summary(events)
 
 
 def episode_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     """One row per episode: its most common narrative, time span, events and states."""
-    return episode_dimension(curated_events(spark, root))
+    events = curated_events(spark, root, "episode_id", "state", "begin_date_time",
+                            "end_date_time", "episode_narrative")
+    return episode_dimension(events)
 
 
 def tornado_scale_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
     """Tornado counts per intensity scale and decade, mean path length, widest path."""
-    return tornado_scale_by_decade(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "tor_f_scale", "begin_yearmonth", "tor_length", "tor_width")
+    return tornado_scale_by_decade(events)
 
 
 def event_duration_by_type_job(spark: SparkSession, root: str) -> DataFrame:
     """How long events of each upper-cased type last, in whole minutes."""
-    return event_duration_by_type(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "begin_date_time", "end_date_time")
+    return event_duration_by_type(events)
 
 
 def geo_grid_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Events per one-degree cell of their starting point."""
-    return geo_grid_counts(curated_events(spark, root))
+    events = curated_events(spark, root, "begin_lat", "begin_lon")
+    return geo_grid_counts(events)
 
 
 def zone_hotspots_job(spark: SparkSession, root: str) -> DataFrame:
     """The ``k`` most event-prone counties or zones within each state."""
-    return zone_hotspots(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "cz_type", "cz_fips", "cz_name")
+    return zone_hotspots(events)
 
 
 def office_workload_job(spark: SparkSession, root: str) -> DataFrame:
     """Events per forecast office and year."""
-    return office_workload(curated_events(spark, root))
+    events = curated_events(spark, root, "wfo", "begin_yearmonth")
+    return office_workload(events)
 
 
 def events_utc_times_job(spark: SparkSession, root: str) -> DataFrame:
     """Begin and end times moved to UTC by the offset ending each time-zone label."""
-    return events_utc_times(curated_events(spark, root))
+    events = curated_events(spark, root, "cz_timezone", "begin_date_time", "end_date_time")
+    return events_utc_times(events)
 
 
 def region_year_over_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Each region's yearly event count against the year before."""
-    return region_year_over_year(curated_events(spark, root), state_regions(spark, root))
+    events = curated_events(spark, root, "state", "begin_yearmonth")
+    return region_year_over_year(events, state_regions(spark, root))
 
 
 def region_rolling_decade_job(spark: SparkSession, root: str) -> DataFrame:
     """Ten-year moving average of each region's yearly event count."""
-    return region_rolling_decade(curated_events(spark, root), state_regions(spark, root))
+    events = curated_events(spark, root, "state", "begin_yearmonth")
+    return region_rolling_decade(events, state_regions(spark, root))
 
 
 def yearly_anomalies_by_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Z-score of each region's yearly event count against its own years."""
-    return yearly_anomalies_by_region(curated_events(spark, root), state_regions(spark, root))
+    events = curated_events(spark, root, "state", "begin_yearmonth")
+    return yearly_anomalies_by_region(events, state_regions(spark, root))
 
 
 def event_type_rank_in_region_job(spark: SparkSession, root: str) -> DataFrame:
     """Event types ranked by frequency within each region; ties share a rank."""
-    return event_type_rank_in_region(curated_events(spark, root), state_regions(spark, root))
+    events = curated_events(spark, root, "state", "event_type")
+    return event_type_rank_in_region(events, state_regions(spark, root))
 
 
 def cumulative_damage_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Each state's property damage per year and accumulated over the years."""
-    return cumulative_damage_by_state(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "begin_yearmonth", "damage_property_raw")
+    return cumulative_damage_by_state(events)
 
 
 def damage_rollup_region_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Events and property damage by state within region, by region, and overall."""
-    return damage_rollup_region_state(curated_events(spark, root), state_regions(spark, root))
+    events = curated_events(spark, root, "state", "damage_property_raw")
+    return damage_rollup_region_state(events, state_regions(spark, root))

@@ -7,7 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.components import component_labels
+from eventlake.operators.components import connected_components
+from eventlake.operators.versions import work_root
 from eventlake.plans.inputs import curated_events
 
 # Any run of white space, Unicode-aware (line breaks and no-break spaces included).
@@ -15,14 +16,14 @@ _SPACES_JVM = r"(?U)\s+"
 _SPACES_PY = re.compile(r"\s+")
 DEFAULT_PHRASE = "quarter sized hail"
 
-# Near-copy detection: word 3-gram shingles, a MinHash signature of
-# SIGNATURE_SIZE values, cut into bands of BAND_ROWS values; two narratives
-# sharing any whole band are candidates of one group.
-SHINGLE_WORDS = 3
-SIGNATURE_SIZE = 16
+# Near-copy detection: texts are near copies when their sets of SHINGLE_WORDS
+# successive words overlap by MIN_SIMILARITY (Jaccard) or more. Candidates
+# share one of BANDS groups of BAND_ROWS MinHash values.
+SHINGLE_WORDS = 5
+MIN_SIMILARITY = 0.8
+BANDS = 8
 BAND_ROWS = 4
 
-
 # Hash buckets per event type when ranking its terms.
 TERM_BUCKETS = 64
 
@@ -63,47 +64,74 @@ def narrative_phrase_search(events: DataFrame, phrase: str = DEFAULT_PHRASE) ->
     return hits.where(F.col("in_event") | F.col("in_episode"))
 
 
+def _shingles(text: F.Column) -> F.Column:
+    """Hashes of all runs of SHINGLE_WORDS words, each once; a shorter text is one run."""
+    words = F.split(F.trim(text), " ")
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - SHINGLE_WORDS + 1))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(
+        F.slice(words, i, SHINGLE_WORDS), " "))))
+
+
+def _bands(shingles: str) -> F.Column:
+    """One key for each band of the MinHash signature of a set of shingles."""
+    def smallest(seed: int) -> F.Column:
+        return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(seed))))
+
+    return F.array(*[F.xxhash64(F.lit(b), *[smallest(b * BAND_ROWS + j) for j in range(BAND_ROWS)])
+                     for b in range(BANDS)])
+
+
 def similar_narrative_groups(events: DataFrame) -> DataFrame:
     """Groups of events whose narratives are copies or near-copies of one another.
 
-    Each narrative gets a MinHash signature over its word shingles; events
-    that share a whole band of the signature are linked through that band,
-    and groups are the connected components of event-band links, so no
-    pairs of events are ever formed. Returns one row per event in a group of
-    two or more: ``event_id``, ``group_id`` (smallest event id of the
-    group) and ``group_size``.
+    Copies that differ only in case and spacing are joined first, so a
+    boilerplate text counts once from there on. Each text that shares a MinHash
+    band with others is compared with the band's first text and linked to it
+    only if they are similar enough; no pairs within a band are formed.
+    Returns one row per event in a group of two or more: ``event_id``,
+    ``group_id`` (smallest event id of the group) and ``group_size``.
     """
-    words = (events.where(F.col("event_narrative").isNotNull())
-             .select("event_id", F.split(F.trim(normalize_space(F.col("event_narrative"))), " ").alias("w")))
-    n = SHINGLE_WORDS
-    shingles = words.select("event_id", F.explode(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("w") - n + 1)),
-        lambda i: F.array_join(F.slice("w", i, n), " "))).alias("s"))
-    mins = shingles.groupBy("event_id").agg(
-        *[F.min(F.xxhash64("s", F.lit(i))).alias(f"m{i}") for i in range(SIGNATURE_SIZE)])
-    bands = [F.struct(F.lit(b).alias("band"),
-                      F.xxhash64(*[F.col(f"m{b * BAND_ROWS + j}") for j in range(BAND_ROWS)]).alias("h"))
-             for b in range(SIGNATURE_SIZE // BAND_ROWS)]
-    edges = mins.select(F.col("event_id").alias("item"), F.explode(F.array(*bands)).alias("b")) \
-        .select("item", F.to_json("b").alias("key"))
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    linked = edges.join(shared, "key", "left_semi")
-    labels = component_labels(linked)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label").where(F.col("group_size") > 1)
-            .select(F.col("item").alias("event_id"), F.col("label").alias("group_id"), "group_size"))
+    texts = (events.where(F.col("event_narrative").isNotNull())
+             .select("event_id", F.trim(normalize_space(F.col("event_narrative"))).alias("text"))
+             .withColumn("digest", F.sha2("text", 256)))
+    distinct = (texts.groupBy("digest").agg(F.min(F.struct("event_id", "text")).alias("t"))
+                .select("digest", F.col("t.event_id").alias("text_id"), _shingles(F.col("t.text")).alias("shingles")))
+    work_root(events.sparkSession)
+    distinct = distinct.checkpoint()
+
+    banded = distinct.select("text_id", F.explode(_bands("shingles")).alias("band"))
+    first = banded.groupBy("band").agg(F.min("text_id").alias("first_id"))
+    candidates = (banded.join(first, "band").where(F.col("text_id") != F.col("first_id"))
+                  .select("text_id", "first_id").distinct())
+    sets = distinct.select("text_id", "shingles")
+    firsts = sets.select(F.col("text_id").alias("first_id"), F.col("shingles").alias("first_shingles"))
+    shared = F.size(F.array_intersect("shingles", "first_shingles"))
+    similar = shared >= MIN_SIMILARITY * (F.size("shingles") + F.size("first_shingles") - shared)
+    links = candidates.join(sets, "text_id").join(firsts, "first_id").where(similar)
+
+    components = connected_components(links, "text_id", "first_id").withColumnRenamed("id", "text_id")
+    groups = distinct.select("digest", "text_id").join(components, "text_id", "left").select(
+        "digest", F.coalesce("component", "text_id").alias("group_id"))
+    members = texts.select("event_id", "digest").join(groups, "digest").select("event_id", "group_id")
+    sizes = (members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+             .where(F.col("group_size") > 1))
+    return members.join(sizes, "group_id").select("event_id", "group_id", "group_size")
 
 
 def narrative_term_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """The ``k`` most frequent words (letter runs of 3 or more, lower-cased) per event type."""
-    return narrative_term_counts(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "event_narrative")
+    return narrative_term_counts(events)
 
 
 def narrative_phrase_search_job(spark: SparkSession, root: str) -> DataFrame:
     """Events whose event or episode narrative contains ``phrase``, ignoring case and spacing."""
-    return narrative_phrase_search(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "event_type", "begin_date_time",
+                            "event_narrative", "episode_narrative")
+    return narrative_phrase_search(events)
 
 
 def similar_narrative_groups_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of events whose narratives are copies or near-copies of one another."""
-    return similar_narrative_groups(curated_events(spark, root))
+    events = curated_events(spark, root, "event_narrative")
+    return similar_narrative_groups(events)

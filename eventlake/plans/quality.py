@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators import checks
+from eventlake.operators.curate import merge_new_files
 from eventlake.operators.staging import (
     DETAILS_COLUMNS,
     FATALITIES_COLUMNS,
     stage_details,
     stage_details_century_from,
 )
-from eventlake.plans.inputs import RUN_TIME, curated_events, staged_details, staged_fatalities, state_regions
+from eventlake.operators.versions import VersionedStore, new_work_dir
+from eventlake.plans.inputs import RUN_TIME, staged_details, staged_fatalities, state_regions
 from eventlake.sources.tables import read_table
 
 RAW_TABLES = {"details": "storm_details_raw", "fatalities": "storm_fatalities_raw",
@@ -39,8 +41,10 @@ def stage_details_century_from_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curate_events_latest_job(spark: SparkSession, root: str) -> DataFrame:
-    """The curated event table: one row per event id from its newest file."""
-    return curated_events(spark, root)
+    """The curated event table, written as a version: one row per event id from its newest file."""
+    store = VersionedStore(spark, new_work_dir(spark, "curated"))
+    return merge_new_files(store, staged_details(spark, root, keep=("src_file",)),
+                           read_table(spark, root, "raw_file_headers"))
 
 
 def check_not_null_job(spark: SparkSession, root: str) -> DataFrame:
@@ -82,10 +86,17 @@ def column_parse_failures_job(spark: SparkSession, root: str) -> DataFrame:
     return details.unionByName(fatalities)
 
 
+def write_split_details(store: VersionedStore, raw: DataFrame) -> int:
+    """Write the details fit for publishing (``details``) and the rest (``quarantine``) as one version."""
+    good, quarantine = checks.split_not_null(raw)
+    return store.write_version({"details": good, "quarantine": quarantine})
+
+
 def quarantine_bad_details_job(spark: SparkSession, root: str) -> DataFrame:
-    """Details records failing the not-null checks, with their raw texts and reasons."""
-    _, quarantine = checks.split_not_null(read_table(spark, root, "storm_details_raw"))
-    return quarantine
+    """Details records failing the not-null checks, with their raw texts and reasons; both halves are written."""
+    store = VersionedStore(spark, new_work_dir(spark, "staged-details"))
+    write_split_details(store, read_table(spark, root, "storm_details_raw"))
+    return store.read("quarantine")
 
 
 def coordinate_quarantine_job(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from eventlake.functions.cleaning import SPACE_SEPARATORS
 from eventlake.operators.staging import DETAILS_COLUMNS, FATALITIES_COLUMNS
 from eventlake.operators.staging_sql import (
     CURATED_EVENTS_SQL,
+    curated_events_sql,
     RUN_TIME_SQL,
     STAGE_DETAILS_CENTURY_FROM_SQL,
     STAGE_DETAILS_SQL,
@@ -27,6 +28,13 @@ from eventlake.sources.datasets import DETAILS_RAW
 
 _STAGED = f"staged AS ({STAGE_DETAILS_SQL})"
 _CURATED = f"curated AS ({CURATED_EVENTS_SQL})"
+
+
+def _curated(*columns: str) -> str:
+    """Curated events whose tied records are ordered by the columns that a query reads."""
+    return f"curated AS ({curated_events_sql(columns)})"
+
+
 _FATAL = f"fat AS ({STAGE_FATALITIES_SQL})"
 
 
@@ -57,44 +65,49 @@ CHECK_NOT_NULL_SQL = (
     "UNION ALL SELECT 'event_type', count(*) FILTER (WHERE event_type IS NULL) FROM staged)")
 
 DAMAGE_BY_STATE_YEAR_SQL = (
-    f"WITH {_CURATED} SELECT upper(state) AS state, {_year('begin_yearmonth')} AS year, count(*) AS events, "
+    f"WITH {_curated('state', 'event_type', 'begin_yearmonth', 'damage_property_raw', 'damage_crops_raw')}"
+    f" SELECT upper(state) AS state, {_year('begin_yearmonth')} AS year, count(*) AS events, "
     f"CAST(sum({damage_sql('damage_property_raw')}) AS DECIMAL(28,4)) AS damage_property, "
     f"CAST(sum({damage_sql('damage_crops_raw')}) AS DECIMAL(28,4)) AS damage_crops FROM curated GROUP BY ALL")
 
 CASUALTIES_BY_EVENT_TYPE_SQL = (
-    f"WITH {_CURATED} SELECT upper(event_type) AS event_type, count(*) AS events, "
+    f"WITH {_curated('state', 'event_type', 'injuries_direct', 'injuries_indirect', 'deaths_direct', 'deaths_indirect')}"
+    f" SELECT upper(event_type) AS event_type, count(*) AS events, "
     "CAST(sum(coalesce(injuries_direct, 0)) AS BIGINT) AS injuries_direct, "
     "CAST(sum(coalesce(injuries_indirect, 0)) AS BIGINT) AS injuries_indirect, "
     "CAST(sum(coalesce(deaths_direct, 0)) AS BIGINT) AS deaths_direct, "
     "CAST(sum(coalesce(deaths_indirect, 0)) AS BIGINT) AS deaths_indirect FROM curated GROUP BY ALL")
 
 OFFICE_WORKLOAD_SQL = (
-    f"WITH {_CURATED} SELECT upper(wfo) AS wfo, {_year('begin_yearmonth')} AS year, count(*) AS events "
+    f"WITH {_curated('wfo', 'begin_yearmonth')} SELECT upper(wfo) AS wfo, {_year('begin_yearmonth')} AS year, count(*) AS events "
     "FROM curated GROUP BY ALL")
 
 GEO_GRID_COUNTS_SQL = (
-    f"WITH {_CURATED} SELECT CAST(floor(begin_lat) AS INTEGER) AS cell_lat, "
+    f"WITH {_curated('begin_lat', 'begin_lon')} SELECT CAST(floor(begin_lat) AS INTEGER) AS cell_lat, "
     "CAST(floor(begin_lon) AS INTEGER) AS cell_lon, count(*) AS events FROM curated "
     "WHERE begin_lat IS NOT NULL AND begin_lon IS NOT NULL AND NOT isnan(begin_lat) AND NOT isnan(begin_lon) "
     "AND NOT (begin_lat = 0 AND begin_lon = 0) AND begin_lat BETWEEN -90 AND 90 "
     "AND begin_lon BETWEEN -180 AND 180 GROUP BY ALL")
 
 TOP_COSTLIEST_EVENTS_SQL = (
-    f"WITH {_CURATED}, d AS (SELECT event_id, upper(state) AS state, upper(event_type) AS event_type, "
+    f"WITH {_curated('state', 'event_type', 'begin_date_time', 'damage_property_raw', 'damage_crops_raw')}"
+    f", d AS (SELECT event_id, upper(state) AS state, upper(event_type) AS event_type, "
     f"begin_date_time, CAST(coalesce({damage_sql('damage_property_raw')}, 0) + "
     f"coalesce({damage_sql('damage_crops_raw')}, 0) AS DECIMAL(28,4)) AS total_damage FROM curated) "
     "SELECT CAST(row_number() OVER (ORDER BY total_damage DESC, event_id) AS INTEGER) AS rank, event_id, state, "
     "event_type, begin_date_time, total_damage FROM d ORDER BY total_damage DESC, event_id LIMIT 100")
 
 EPISODE_SUMMARY_SQL = (
-    f"WITH {_CURATED} SELECT episode_id, count(*) AS events, min(begin_date_time) AS first_begin, "
+    f"WITH {_curated('episode_id', 'state', 'begin_date_time', 'end_date_time', 'damage_property_raw', 'deaths_direct', 'deaths_indirect')}"
+    f" SELECT episode_id, count(*) AS events, min(begin_date_time) AS first_begin, "
     "max(end_date_time) AS last_end, count(DISTINCT upper(state)) AS state_count, "
     f"CAST(sum(coalesce({damage_sql('damage_property_raw')}, 0)) AS DECIMAL(28,4)) AS damage_property, "
     "CAST(sum(coalesce(deaths_direct, 0) + coalesce(deaths_indirect, 0)) AS BIGINT) AS deaths "
     "FROM curated WHERE episode_id IS NOT NULL GROUP BY ALL")
 
 TORNADO_SCALE_BY_DECADE_SQL = (
-    f"WITH {_CURATED} SELECT upper(tor_f_scale) AS scale, {_decade('begin_yearmonth')} AS decade, "
+    f"WITH {_curated('event_type', 'tor_f_scale', 'begin_yearmonth', 'tor_length', 'tor_width')}"
+    f" SELECT upper(tor_f_scale) AS scale, {_decade('begin_yearmonth')} AS decade, "
     "count(*) AS tornadoes, avg(tor_length) FILTER (WHERE NOT isnan(tor_length)) AS mean_length, "
     "max(tor_width) FILTER (WHERE NOT isnan(tor_width)) AS max_width "
     "FROM curated WHERE upper(event_type) = 'TORNADO' GROUP BY ALL")
@@ -141,8 +154,14 @@ EVENT_TYPE_VARIANTS_SQL = (
     f"SELECT EVENT_TYPE AS spelling, any_value(upper({clean_sql('EVENT_TYPE')})) AS type_key, "
     f"count(*) AS records FROM storm_details_raw WHERE {clean_sql('EVENT_TYPE')} IS NOT NULL GROUP BY EVENT_TYPE")
 
-_REGION_EVENTS = f"{_CURATED}, ce AS (SELECT c.*, r.region FROM curated c LEFT JOIN state_regions r ON upper(c.state) = r.state)"
-_REGION_YEARS = (f"{_REGION_EVENTS}, ry AS (SELECT region, {_year('begin_yearmonth')} AS year, count(*) AS events "
+
+
+def _region_events(*columns: str) -> str:
+    return (f"{_curated(*columns)}, ce AS (SELECT c.*, r.region FROM curated c "
+            "LEFT JOIN state_regions r ON upper(c.state) = r.state)")
+
+
+_REGION_YEARS = (f"{_region_events('state', 'begin_yearmonth')}, ry AS (SELECT region, {_year('begin_yearmonth')} AS year, count(*) AS events "
                  f"FROM ce WHERE region IS NOT NULL AND {_year('begin_yearmonth')} IS NOT NULL GROUP BY ALL)")
 
 FATALITIES_BY_AGE_SEX_SQL = (
@@ -156,7 +175,7 @@ FATALITIES_BY_AGE_SEX_SQL = (
     "FROM one GROUP BY ALL")
 
 DEATHS_RECONCILIATION_SQL = (
-    f"WITH {_CURATED}, {_FATAL}, rec AS (SELECT event_id, "
+    f"WITH {_curated('deaths_direct', 'deaths_indirect')}, {_FATAL}, rec AS (SELECT event_id, "
     "count(DISTINCT fatality_id) FILTER (WHERE fatality_type = 'D') AS d, "
     "count(DISTINCT fatality_id) FILTER (WHERE fatality_type = 'I') AS i FROM fat "
     "WHERE event_id IS NOT NULL GROUP BY event_id), j AS (SELECT c.event_id, "
@@ -166,7 +185,7 @@ DEATHS_RECONCILIATION_SQL = (
     "SELECT * FROM j WHERE reported_direct <> recorded_direct OR reported_indirect <> recorded_indirect")
 
 ZONE_HOTSPOTS_SQL = (
-    f"WITH {_CURATED}, z AS (SELECT upper(state) AS state, cz_type, cz_fips, upper(cz_name) AS cz_name, "
+    f"WITH {_curated('state', 'cz_type', 'cz_fips', 'cz_name')}, z AS (SELECT upper(state) AS state, cz_type, cz_fips, upper(cz_name) AS cz_name, "
     "count(*) AS events FROM curated WHERE state IS NOT NULL AND cz_fips IS NOT NULL GROUP BY ALL), "
     "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY events DESC, cz_fips ASC NULLS FIRST, "
     "cz_type ASC NULLS FIRST, cz_name ASC NULLS FIRST) AS INTEGER) AS rank FROM z) "
@@ -187,37 +206,37 @@ YEARLY_ANOMALIES_BY_REGION_SQL = (
     "CASE WHEN n >= 2 AND sd <> 0 THEN (events - m) / sd END AS z FROM s")
 
 EVENT_TYPE_RANK_IN_REGION_SQL = (
-    f"WITH {_REGION_EVENTS}, t AS (SELECT region, upper(event_type) AS event_type, count(*) AS events FROM ce "
+    f"WITH {_region_events('state', 'event_type')}, t AS (SELECT region, upper(event_type) AS event_type, count(*) AS events FROM ce "
     "WHERE event_type IS NOT NULL GROUP BY ALL) SELECT region, event_type, events, "
     "CAST(rank() OVER (PARTITION BY region ORDER BY events DESC) AS INTEGER) AS rank FROM t")
 
 CUMULATIVE_DAMAGE_BY_STATE_SQL = (
-    f"WITH {_CURATED}, y AS (SELECT upper(state) AS state, {_year('begin_yearmonth')} AS year, "
+    f"WITH {_curated('state', 'begin_yearmonth', 'damage_property_raw')}, y AS (SELECT upper(state) AS state, {_year('begin_yearmonth')} AS year, "
     f"CAST(sum(coalesce({damage_sql('damage_property_raw')}, 0)) AS DECIMAL(28,4)) AS damage FROM curated "
     f"WHERE state IS NOT NULL AND {_year('begin_yearmonth')} IS NOT NULL GROUP BY ALL) "
     "SELECT state, year, damage, CAST(sum(damage) OVER (PARTITION BY state ORDER BY year) AS DECIMAL(28,4)) "
     "AS cumulative FROM y")
 
 DAMAGE_ROLLUP_REGION_STATE_SQL = (
-    f"WITH {_REGION_EVENTS}, d AS (SELECT region, upper(state) AS state, "
+    f"WITH {_region_events('state', 'damage_property_raw')}, d AS (SELECT region, upper(state) AS state, "
     f"coalesce({damage_sql('damage_property_raw')}, 0) AS dmg FROM ce) "
     "SELECT CASE grouping(region, state) WHEN 0 THEN 'state' WHEN 1 THEN 'region' ELSE 'all' END AS level, "
     "region, state, count(*) AS events, CAST(sum(dmg) AS DECIMAL(28,4)) AS damage FROM d "
     "GROUP BY ROLLUP (region, state)")
 
 EVENTS_UTC_TIMES_SQL = (
-    f"WITH {_CURATED}, o AS (SELECT event_id, cz_timezone, begin_date_time, end_date_time, "
+    f"WITH {_curated('cz_timezone', 'begin_date_time', 'end_date_time')}, o AS (SELECT event_id, cz_timezone, begin_date_time, end_date_time, "
     "TRY_CAST(nullif(regexp_extract(trim(cz_timezone), '([+-]?[0-9]+)$', 1), '') AS INTEGER) AS off "
     "FROM curated) SELECT event_id, cz_timezone, begin_date_time, "
     "begin_date_time - to_hours(off) AS begin_utc, end_date_time - to_hours(off) AS end_utc FROM o")
 
 MONTHLY_SEASONALITY_BY_REGION_SQL = (
-    f"WITH {_REGION_EVENTS}, m AS (SELECT region, CASE WHEN begin_yearmonth % 100 BETWEEN 1 AND 12 "
+    f"WITH {_region_events('state', 'begin_yearmonth')}, m AS (SELECT region, CASE WHEN begin_yearmonth % 100 BETWEEN 1 AND 12 "
     "THEN CAST(begin_yearmonth % 100 AS INTEGER) END AS month, count(*) AS events FROM ce GROUP BY ALL) "
     "SELECT region, month, events, events / sum(events) OVER (PARTITION BY region) AS share FROM m")
 
 DEADLIEST_EPISODES_SQL = (
-    f"WITH {_CURATED}, e AS (SELECT episode_id, CAST(sum(coalesce(deaths_direct, 0) + coalesce(deaths_indirect, 0)) "
+    f"WITH {_curated('episode_id', 'state', 'deaths_direct', 'deaths_indirect')}, e AS (SELECT episode_id, CAST(sum(coalesce(deaths_direct, 0) + coalesce(deaths_indirect, 0)) "
     "AS BIGINT) AS deaths, count(*) AS events, coalesce(list_sort(list_distinct(list(upper(state)) "
     "FILTER (WHERE state IS NOT NULL))), []) AS states FROM curated WHERE episode_id IS NOT NULL "
     "GROUP BY episode_id) "
@@ -225,7 +244,8 @@ DEADLIEST_EPISODES_SQL = (
     "events, states FROM e WHERE deaths > 0 ORDER BY deaths DESC, episode_id LIMIT 50")
 
 EPISODE_DIMENSION_SQL = (
-    f"WITH {_CURATED}, n AS (SELECT episode_id, episode_narrative, count(*) AS c FROM curated "
+    f"WITH {_curated('episode_id', 'state', 'begin_date_time', 'end_date_time', 'episode_narrative')}"
+    f", n AS (SELECT episode_id, episode_narrative, count(*) AS c FROM curated "
     "WHERE episode_id IS NOT NULL AND episode_narrative IS NOT NULL GROUP BY ALL), "
     "best AS (SELECT episode_id, arg_min(episode_narrative, (-c, episode_narrative)) AS episode_narrative "
     "FROM n GROUP BY episode_id), s AS (SELECT episode_id, min(begin_date_time) AS first_begin, "
@@ -236,14 +256,14 @@ EPISODE_DIMENSION_SQL = (
     "FROM s LEFT JOIN best USING (episode_id)")
 
 EVENT_DURATION_BY_TYPE_SQL = (
-    f"WITH {_CURATED}, d AS (SELECT upper(event_type) AS event_type, begin_date_time AS b, end_date_time AS e, "
+    f"WITH {_curated('event_type', 'begin_date_time', 'end_date_time')}, d AS (SELECT upper(event_type) AS event_type, begin_date_time AS b, end_date_time AS e, "
     "CAST(trunc((epoch(end_date_time) - epoch(begin_date_time)) / 60) AS BIGINT) AS minutes FROM curated "
     "WHERE begin_date_time IS NOT NULL AND end_date_time IS NOT NULL) SELECT event_type, count(*) AS events, "
     "avg(minutes) AS mean_minutes, max(minutes) AS max_minutes, count(*) FILTER (WHERE e < b) AS negative "
     "FROM d GROUP BY ALL")
 
 STORM_OUTBREAKS_SQL = (
-    f"WITH {_CURATED}, e AS (SELECT upper(state) AS state, event_id, begin_date_time AS b, "
+    f"WITH {_curated('state', 'begin_date_time', 'end_date_time')}, e AS (SELECT upper(state) AS state, event_id, begin_date_time AS b, "
     "greatest(begin_date_time, coalesce(end_date_time, begin_date_time)) AS e FROM curated "
     "WHERE begin_date_time IS NOT NULL AND state IS NOT NULL), p AS (SELECT *, max(e) OVER (PARTITION BY state "
     "ORDER BY b, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM e), "
@@ -254,14 +274,15 @@ STORM_OUTBREAKS_SQL = (
 _WHITESPACE_RUN = r"[\s\x0B\p{Z}\x{85}]+"
 
 NARRATIVE_PHRASE_SEARCH_SQL = (
-    f"WITH {_CURATED}, n AS (SELECT event_id, state, event_type, begin_date_time, "
+    f"WITH {_curated('state', 'event_type', 'begin_date_time', 'event_narrative', 'episode_narrative')}"
+    f", n AS (SELECT event_id, state, event_type, begin_date_time, "
     f"coalesce(contains(regexp_replace(lower(event_narrative), '{_WHITESPACE_RUN}', ' ', 'g'), "
     "'quarter sized hail'), false) AS in_event, "
     f"coalesce(contains(regexp_replace(lower(episode_narrative), '{_WHITESPACE_RUN}', ' ', 'g'), "
     "'quarter sized hail'), false) AS in_episode FROM curated) SELECT * FROM n WHERE in_event OR in_episode")
 
 NARRATIVE_TERM_COUNTS_SQL = (
-    f"WITH {_CURATED}, w AS (SELECT upper(event_type) AS event_type, "
+    f"WITH {_curated('event_type', 'event_narrative')}, w AS (SELECT upper(event_type) AS event_type, "
     "lower(unnest(regexp_extract_all(event_narrative, '\\p{L}{3,}'))) AS term FROM curated "
     "WHERE event_narrative IS NOT NULL AND event_type IS NOT NULL), c AS (SELECT event_type, term, "
     "count(*) AS occurrences FROM w GROUP BY ALL), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY "
@@ -487,7 +508,8 @@ PARSE_LISTING_TIMESTAMP_SQL = (
 LOAD_STAMP_SQL = f"SELECT *, CAST({_NOW} AS TIMESTAMP) AS etl_inserted_at FROM storm_details_raw"
 
 TORNADO_TRACK_CHAINS_SQL = (
-    f"WITH RECURSIVE {_CURATED}, t AS (SELECT event_id, episode_id, upper(trim(wfo)) AS wfo, cz_fips, "
+    f"WITH RECURSIVE {_curated('event_type', 'episode_id', 'wfo', 'cz_fips', 'tor_other_wfo', 'tor_other_cz_fips')}"
+    f", t AS (SELECT event_id, episode_id, upper(trim(wfo)) AS wfo, cz_fips, "
     "upper(trim(tor_other_wfo)) AS o_wfo, tor_other_cz_fips AS o_fips FROM curated "
     "WHERE upper(event_type) = 'TORNADO'), e AS (SELECT a.event_id AS a, b.event_id AS b FROM t a JOIN t b "
     "ON a.episode_id = b.episode_id AND a.o_wfo = b.wfo AND a.o_fips = b.cz_fips), "
@@ -497,7 +519,7 @@ TORNADO_TRACK_CHAINS_SQL = (
     "SELECT event_id, track_id, count(*) OVER (PARTITION BY track_id) AS segments FROM lab")
 
 FATALITY_RATE_BY_REGION_DECADE_SQL = (
-    f"WITH {_REGION_EVENTS}, {_FATAL}, k AS (SELECT event_id, region, {_decade('begin_yearmonth')} AS decade "
+    f"WITH {_region_events('state', 'begin_yearmonth')}, {_FATAL}, k AS (SELECT event_id, region, {_decade('begin_yearmonth')} AS decade "
     "FROM ce), c AS (SELECT region, decade, count(*) AS events FROM k GROUP BY ALL), "
     "f AS (SELECT k.region, k.decade, count(DISTINCT fat.fatality_id) AS fatalities FROM fat JOIN k "
     "USING (event_id) WHERE fat.fatality_id IS NOT NULL GROUP BY ALL) "
@@ -506,7 +528,8 @@ FATALITY_RATE_BY_REGION_DECADE_SQL = (
     "ON c.region IS NOT DISTINCT FROM f.region AND c.decade IS NOT DISTINCT FROM f.decade")
 
 EPISODE_TRACK_LENGTHS_SQL = (
-    f"WITH {_CURATED}, tor AS (SELECT event_id, episode_id, tor_length, tor_width FROM curated "
+    f"WITH {_curated('event_type', 'episode_id', 'wfo', 'cz_fips', 'tor_other_wfo', 'tor_other_cz_fips', 'tor_length', 'tor_width')}"
+    f", tor AS (SELECT event_id, episode_id, tor_length, tor_width FROM curated "
     "WHERE upper(event_type) = 'TORNADO' AND episode_id IS NOT NULL), "
     f"tr AS ({TORNADO_TRACK_CHAINS_SQL}), pa AS ({EVENT_LOCATION_PATHS_SQL}) "
     "SELECT tor.episode_id, count(*) AS segments, count(DISTINCT tr.track_id) AS tracks, "

@@ -112,15 +112,20 @@ def episode_track_lengths_job(spark: SparkSession, root: str) -> DataFrame:
     from eventlake.plans.geo import event_location_paths
     from eventlake.sources.tables import read_table
 
-    return episode_track_lengths(curated_events(spark, root),
+    events = curated_events(spark, root, "event_type", "episode_id", "wfo", "cz_fips", "tor_other_wfo",
+                            "tor_other_cz_fips", "tor_length", "tor_width")
+    return episode_track_lengths(events,
                                  event_location_paths(read_table(spark, root, "storm_locations_raw")))
 
 
 def storm_outbreaks_job(spark: SparkSession, root: str) -> DataFrame:
     """Per state, chains of events each starting within six hours of the chain's latest end."""
-    return storm_outbreaks(curated_events(spark, root))
+    events = curated_events(spark, root, "state", "begin_date_time", "end_date_time")
+    return storm_outbreaks(events)
 
 
 def tornado_track_chains_job(spark: SparkSession, root: str) -> DataFrame:
     """Tornado segments linked into whole tracks across neighbouring zones."""
-    return tornado_track_chains(curated_events(spark, root))
+    events = curated_events(spark, root, "event_type", "episode_id", "wfo", "cz_fips",
+                            "tor_other_wfo", "tor_other_cz_fips")
+    return tornado_track_chains(events)

@@ -23,7 +23,6 @@ from eventlake.sources.listing import (
     parse_listing_size,
     parse_listing_time,
 )
-from eventlake.operators.common import broadcast_checked
 from eventlake.sources.tables import read_table
 
 TABLES = {"details": ("storm_details_raw", DETAILS_COLUMNS), "fatalities": ("storm_fatalities_raw", FATALITIES_COLUMNS)}
@@ -87,7 +86,7 @@ def listing_extract_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _matching_rows(spark: SparkSession, root: str) -> DataFrame:
-    dirs = broadcast_checked(directory_sources(read_table(spark, root, "feed_sources")))
+    dirs = directory_sources(read_table(spark, root, "feed_sources"))
     rows = listing_rows(read_table(spark, root, "listing_pages")).join(dirs, F.col("url") == F.col("source_url"))
     name = F.col("file_name")
     return rows.where((F.length(name) > 0) & name.startswith(F.col("prefix"))

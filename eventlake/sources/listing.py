@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.operators.common import broadcast_checked
 
 _ROW = r"(?is)<tr[^>]*>(.*?)</tr>"
 _CELL = r"(?is)<td[^>]*>(.*?)</td>"
@@ -80,7 +79,7 @@ def listing_manifest(pages: DataFrame, sources: DataFrame, keep_crawled_at: bool
     nothing). Names are filtered before dates are parsed, so rows that
     match no source never raise; a matching row with a bad date does.
     """
-    dirs = broadcast_checked(directory_sources(sources))
+    dirs = directory_sources(sources)
     rows = listing_rows(pages).join(dirs, F.col("url") == F.col("source_url"))
     name = F.col("file_name")
     matches = ((F.length(name) > 0) & name.startswith(F.col("prefix"))

@@ -36,3 +36,12 @@ def test_near_copies_group_without_pairs(spark):
            for r in similar_narrative_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got[1] == (1, got[1][1]) and got[3] == (1, got[1][1]) and got[1][1] >= 2
     assert 4 not in got
+
+
+def test_texts_that_are_half_alike_stay_apart(spark):
+    start = "strong winds brought down trees and power lines across the northern part of the county "
+    rows = [(1, "TX", "Wind", None, start + "before dawn while a second storm stayed well to the south of town", None),
+            (2, "TX", "Wind", None, start + "and a barn lost its roof near the lake late in the evening hours", None),
+            (3, "TX", "Wind", None, "", None), (4, "TX", "Wind", None, " ", None)]
+    got = {r.event_id: r.group_id for r in similar_narrative_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {3: 3, 4: 3}
