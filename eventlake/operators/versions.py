@@ -12,7 +12,6 @@ store is assumed.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -46,24 +45,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _local_path(path: str) -> str | None:
-    if path.startswith("file:"):
-        return re.sub(r"^file:(//)?", "", path) or "/"
-    if "://" not in path:
-        return path
-    return None
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: one without a scheme belongs to Spark's default file system."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.makeQualified(jpath).toString()
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    local = _local_path(path)
-    if local is not None:
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -71,19 +65,11 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    local = _local_path(path)
-    if local is not None:
-        return os.path.exists(local)
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def _touch(spark: SparkSession, path: str) -> None:
-    local = _local_path(path)
-    if local is not None:
-        with open(local, "w", encoding="utf-8") as f:
-            f.write("")
-        return
     fs, jpath = _hadoop_fs(spark, path)
     fs.create(jpath, True).close()
 

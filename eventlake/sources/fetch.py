@@ -6,8 +6,14 @@ caps how many run at once). Each file is streamed to a temporary name that
 is unique to the task attempt and lives outside the data glob, then moved
 into place, so readers never see a partial file and a failed refetch leaves
 the older copy intact. A failure becomes a receipt row instead of ending
-the run. Receipts are written once and read back, so a retried or repeated
-Spark action never downloads again.
+the run. Receipts are written once and read back, so a repeated Spark action
+never downloads again. For each finished file a small note in the hidden
+folder NOTES names the version that was fetched: a retried task, or a run
+resumed after a stop, skips the files whose note matches the version it was
+asked for.
+
+Destinations are plain paths or URIs of any store that pyarrow opens
+(``file``, ``hdfs``, ``s3``, ``gs``); any other one fails each file's receipt.
 
 URLs are ``http(s)://`` or ``file://``; ``url_map`` rewrites URL prefixes
 (for a mirror or a local copy of a remote tree) before fetching.
@@ -15,17 +21,18 @@ URLs are ``http(s)://`` or ``file://``; ``url_map`` rewrites URL prefixes
 
 from __future__ import annotations
 
-import os
-import shutil
 import urllib.request
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from eventlake.operators.versions import qualified
+
 RECEIPT_SCHEMA = StructType([
     StructField("file_name", StringType()),
     StructField("source_name", StringType()),
@@ -33,6 +40,7 @@ RECEIPT_SCHEMA = StructType([
     StructField("ok", BooleanType()),
     StructField("bytes", LongType()),
     StructField("error", StringType()),
+    StructField("version", StringType()),
 ])
 PAGE_SCHEMA = StructType([
     StructField("url", StringType()),
@@ -40,6 +48,7 @@ PAGE_SCHEMA = StructType([
     StructField("error", StringType()),
 ])
 CHUNK = 1 << 16
+NOTES = ".fetched"
 TIMEOUT_SECONDS = 60
 
 
@@ -61,29 +70,59 @@ def _open_url(url: str):
     raise ValueError(f"unsupported URL scheme: {url}")
 
 
-def _local_dir(path: str) -> str:
-    if path.startswith("file:"):
-        return "/" + path[len("file:"):].lstrip("/")
-    return path
+def _open_store(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a destination folder and the folder's path in it."""
+    if folder.startswith("file:/") and not folder.startswith("file://"):
+        folder = "file://" + folder[len("file:"):]
+    if folder.startswith("s3a://"):
+        folder = "s3://" + folder[len("s3a://"):]
+    return pafs.FileSystem.from_uri(folder)
 
 
 def fetch_one(url: str, dest_dir: str, file_name: str) -> int:
     """Stream ``url`` into ``dest_dir/file_name`` through a temporary name; returns bytes."""
-    os.makedirs(dest_dir, exist_ok=True)
-    tmp = os.path.join(dest_dir, f".{file_name}.{uuid.uuid4().hex}.part")
+    store, folder = _open_store(dest_dir)
+    store.create_dir(folder, recursive=True)
+    tmp, target = f"{folder}/.{file_name}.{uuid.uuid4().hex}.part", f"{folder}/{file_name}"
     try:
-        with _open_url(url) as src, open(tmp, "wb") as dst:
-            shutil.copyfileobj(src, dst, CHUNK)
-        os.replace(tmp, os.path.join(dest_dir, file_name))
+        with _open_url(url) as src, store.open_output_stream(tmp, compression=None) as dst:
+            while chunk := src.read(CHUNK):
+                dst.write(chunk)
+        store.move(tmp, target)
     finally:
-        if os.path.exists(tmp):
-            os.remove(tmp)
-    return os.path.getsize(os.path.join(dest_dir, file_name))
+        if store.get_file_info(tmp).type != pafs.FileType.NotFound:
+            store.delete_file(tmp)
+    return store.get_file_info(target).size
 
 
-def _fetch_batches(dest_root: str, url_map: dict[str, str] | None):
-    root = _local_dir(dest_root)
+def _fetched_size(dest_root: str, file: str, version: str) -> int | None:
+    """Size of the stored file when its note says that ``version`` was fetched, else None."""
+    store, root = _open_store(dest_root)
+    note, stored = store.get_file_info([f"{root}/{NOTES}/{file}", f"{root}/{file}"])
+    if note.type != pafs.FileType.File or stored.type != pafs.FileType.File:
+        return None
+    with store.open_input_stream(note.path, compression=None) as f:
+        return stored.size if f.read().decode() == version else None
+
+
+def _note_fetched(dest_root: str, source: str, file_name: str, version: str) -> None:
+    store, root = _open_store(dest_root)
+    store.create_dir(f"{root}/{NOTES}/{source}", recursive=True)
+    with store.open_output_stream(f"{root}/{NOTES}/{source}/{file_name}", compression=None) as f:
+        f.write(version.encode())
 
+
+def fetch_version(url: str, dest_root: str, source: str, file_name: str, version: str | None) -> int:
+    """Fetch a file into its source's folder unless this version is already there; returns its bytes."""
+    size = _fetched_size(dest_root, f"{source}/{file_name}", version) if version is not None else None
+    if size is None:
+        size = fetch_one(url, f"{dest_root}/{source}", file_name)
+        if version is not None:
+            _note_fetched(dest_root, source, file_name, version)
+    return size
+
+
+def _fetch_batches(dest_root: str, url_map: dict[str, str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
@@ -95,11 +134,11 @@ def _fetch_batches(dest_root: str, url_map: dict[str, str] | None):
                     error = "refused: source name contains a path separator"
                 else:
                     try:
-                        size = fetch_one(resolve(r.url, url_map), os.path.join(root, r.source_name), r.file_name)
+                        size = fetch_version(resolve(r.url, url_map), dest_root, r.source_name, r.file_name, r.version)
                         ok = True
                     except Exception as err:
                         error = f"{type(err).__name__}: {err}"
-                out.append((r.file_name, r.source_name, r.url, ok, size, error))
+                out.append((r.file_name, r.source_name, r.url, ok, size, error, r.version))
             yield pd.DataFrame(out, columns=[f.name for f in RECEIPT_SCHEMA.fields]).astype(
                 {"bytes": "Int64"})
 
@@ -108,14 +147,17 @@ def _fetch_batches(dest_root: str, url_map: dict[str, str] | None):
 
 def fetch_files(spark: SparkSession, pending: DataFrame, dest_root: str, receipts_path: str,
                 url_map: dict[str, str] | None = None, parallelism: int | None = None) -> DataFrame:
-    """Download every distinct pending (file_name, source_name, url) into ``dest_root/<source>/<file>``.
+    """Download every pending file into ``dest_root/<source>/<file>``.
 
-    ``dest_root`` must be visible to every executor. Receipts are written to
-    ``receipts_path`` in one action and returned as read back from there.
+    ``pending`` has one row per (file_name, source_name, url), with a
+    ``version`` text that changes whenever the file must be fetched anew; a
+    NULL version is always fetched. ``dest_root`` must be visible to every
+    executor. Receipts are written to ``receipts_path`` in one action and
+    returned as read back from there.
     """
     n = parallelism or spark.sparkContext.defaultParallelism
-    work = pending.select("file_name", "source_name", "url").distinct().repartition(n)
-    receipts = work.mapInPandas(_fetch_batches(dest_root, url_map), RECEIPT_SCHEMA)
+    work = pending.select("file_name", "source_name", "url", "version").repartition(n)
+    receipts = work.mapInPandas(_fetch_batches(qualified(spark, dest_root).rstrip("/"), url_map), RECEIPT_SCHEMA)
     receipts.write.mode("errorifexists").parquet(receipts_path)
     return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path)
 

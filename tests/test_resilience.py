@@ -7,11 +7,14 @@ import os
 import tempfile
 from datetime import date, datetime
 
+import pytest
+
 from eventlake.operators import tracker as trk
 from eventlake.operators.staging import stage_details
 from eventlake.operators.versions import VersionedStore
 from eventlake.plans.build import incremental_table, load_incremental
-from eventlake.plans.fetching import fetch_pending
+from eventlake.plans.fetching import fetch_pending, pending_versions
+from eventlake.sources.fetch import fetch_files, fetch_one
 
 
 def _plan(df) -> str:
@@ -71,3 +74,54 @@ def test_incremental_load_redoes_a_stopped_run(spark):
     load_incremental(spark, f"{landing}/*.csv.gz", store, datetime(2026, 1, 3))
     rows = sorted((r.A, r.B, r.src_file, r.etl_inserted_at.day) for r in incremental_table(spark, store).collect())
     assert rows == [("1", "x", "a.csv.gz", 1), ("2", "y", "a.csv.gz", 1), ("3", "z", "b.csv.gz", 2)]
+
+
+URL = "https://archive.example/data/"
+
+
+def _pending_store(spark, work, modified=date(2025, 1, 1), size=8):
+    store = VersionedStore(spark, os.path.join(work, "tracker"))
+    store.write_version({trk.TABLE: spark.createDataFrame(
+        [("f.csv.gz", URL + "f.csv.gz", modified, "s", size, datetime(2025, 1, 1), False, None)],
+        trk.TRACKER_SCHEMA)})
+    return store
+
+
+def _remote(body: bytes) -> dict[str, str]:
+    remote = tempfile.mkdtemp(prefix="remote-")
+    with open(os.path.join(remote, "f.csv.gz"), "wb") as f:
+        f.write(body)
+    return {URL: f"file://{remote}/"}
+
+
+def _stored(dest) -> bytes:
+    with open(os.path.join(dest, "s", "f.csv.gz"), "rb") as f:
+        return f.read()
+
+
+def test_files_finished_before_a_stop_are_not_fetched_again(spark):
+    work = tempfile.mkdtemp(prefix="stop-")
+    store, dest = _pending_store(spark, work), os.path.join(work, "raw")
+    # The first run stops after its downloads: its receipts never reach the tracker's folder.
+    wanted = pending_versions(store.read(trk.TABLE))
+    fetch_files(spark, wanted, dest, os.path.join(work, "lost-receipts"), _remote(b"first"))
+    receipts = fetch_pending(spark, store, dest, datetime(2026, 1, 1), _remote(b"never read")).collect()
+    assert [(r.ok, r.bytes) for r in receipts] == [(True, 5)]
+    assert _stored(dest) == b"first" and store.read(trk.TABLE).first().downloaded
+
+
+def test_file_republished_between_stop_and_resume_is_fetched_anew(spark):
+    work = tempfile.mkdtemp(prefix="republished-")
+    store, dest = _pending_store(spark, work), os.path.join(work, "raw")
+    # The first run stops between its receipts and the tracker's next version.
+    wanted = pending_versions(store.read(trk.TABLE))
+    fetch_files(spark, wanted, dest, os.path.join(store.path, "receipts", "run-1"), _remote(b"old"))
+    _pending_store(spark, work, date(2025, 6, 1), 9)
+    fetch_pending(spark, store, dest, datetime(2026, 1, 1), _remote(b"new one"))
+    assert _stored(dest) == b"new one" and store.read(trk.TABLE).first().downloaded
+
+
+def test_destination_of_an_unknown_kind_is_never_taken_for_a_local_folder(spark):
+    with pytest.raises(ValueError):
+        fetch_one("file:///dev/null", "nostore://bucket/raw", "f.csv.gz")
+    assert not os.path.exists("nostore:")
