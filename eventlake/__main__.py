@@ -1,9 +1,12 @@
 """Run one job over a table root and write its result as Parquet.
 
     spark-submit -m eventlake events_by_region --root s3://bucket/tables --out s3://bucket/marts/ebr
+    spark-submit -m eventlake refresh_archive --root s3://bucket/tables --out s3://bucket/archive
     python -m eventlake --list
 
 Every job reads the tables it needs from ``<root>/<table>.parquet``.
+``refresh_archive`` instead keeps a whole archive under ``--out`` up to date,
+from the web pages that the ``feed_sources`` table names.
 """
 
 from __future__ import annotations
@@ -11,10 +14,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import datetime
 
 from eventlake.plans import approx, fatalities, geo, ingest, learning, marts, narratives, quality, tracks, typing_report
+from eventlake.plans.refresh import refresh_archive
+from eventlake.sources.tables import read_table
 
 MODULES = (ingest, quality, marts, fatalities, tracks, geo, approx, narratives, learning, typing_report)
+REFRESH = "refresh_archive"
 
 
 def available_jobs() -> dict:
@@ -40,11 +47,15 @@ def main(argv: list[str] | None = None) -> int:
             summary = (jobs[name].__doc__ or "").strip().split("\n")[0]
             print(f"{name:32s} {summary}")
         return 0
-    if args.job not in jobs or not args.root or not args.out:
+    if args.job not in {*jobs, REFRESH} or not args.root or not args.out:
         parser.error("give a known job name, --root and --out")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"eventlake-{args.job}").getOrCreate()
+    if args.job == REFRESH:
+        _, version = refresh_archive(spark, read_table(spark, args.root, "feed_sources"), args.out, datetime.now())
+        print("nothing published" if version is None else f"published version {version}")
+        return 0
     jobs[args.job](spark, args.root).write.mode("overwrite").parquet(args.out)
     return 0
 

@@ -69,37 +69,53 @@ def run_checks(spark: SparkSession, bases: dict[str, DataFrame], staged_details_
     return not_null.unionByName(req).unionByName(mins).select(*CHECK_COLUMNS)
 
 
+def store_build(spark: SparkSession, raw_paths: dict[str, str | list[str]], build_dir: str, now: datetime) -> None:
+    """Load each dataset's CSV files into ``build_dir/<dataset>``, their headers into ``build_dir/headers``.
+
+    ``raw_paths`` maps ``details``, ``fatalities`` and ``locations`` to their CSV files.
+    """
+    for dataset, paths in raw_paths.items():
+        path = f"{build_dir}/headers/dataset={dataset}"
+        file_headers(spark, paths).withColumn("src_file", F.element_at(F.split("path", "/"), -1)).write.parquet(path)
+        groups = header_groups(spark.read.parquet(path))
+        write_load(scan_groups(spark, groups, now, RAW_COLUMNS.get(dataset)), f"{build_dir}/{dataset}")
+
+
+def check_build(spark: SparkSession, build_dir: str, datasets: tuple[str, ...] = checks.DATASETS) -> DataFrame:
+    """Run every check on a stored build; nothing is loaded, built or published."""
+    bases = {d: read_loaded(spark, f"{build_dir}/{d}") for d in datasets}
+    return run_checks(spark, bases, stage_details(bases["details"]), spark.read.parquet(f"{build_dir}/headers"))
+
+
+def publish_build(spark: SparkSession, build_dir: str, publish: VersionedStore) -> int:
+    """Publish a stored build's base and staged tables together as the readers' next version."""
+    bases = {d: read_loaded(spark, f"{build_dir}/{d}") for d in BASE_TABLES}
+    return publish.write_version({**{BASE_TABLES[d]: df for d, df in bases.items()},
+                                  DETAILS_VIEW: stage_details(bases["details"]),
+                                  FATALITIES_VIEW: stage_fatalities(bases["fatalities"])})
+
+
 def build_and_publish(spark: SparkSession, raw_paths: dict[str, str | list[str]], publish: VersionedStore,
                       now: datetime) -> tuple[DataFrame, int | None]:
     """Build all datasets, check them, and publish a new version only if every check passes.
 
-    ``raw_paths`` maps ``details``, ``fatalities`` and ``locations`` to their
-    CSV files. Returns the check results (collected, as a small DataFrame)
-    and the published version number, or None when nothing was published.
+    Returns the check results (a small DataFrame) and the published version
+    number, or None when nothing was published.
     """
     build_dir = new_work_dir(spark, "build")
-    header_rows = []
-    bases = {}
-    for dataset, paths in raw_paths.items():
-        groups = header_groups(file_headers(spark, paths))
-        for header, _, files in groups:
-            header_rows.extend((f.rsplit("/", 1)[-1], dataset, header) for f in files)
-        load = scan_groups(spark, groups, now, RAW_COLUMNS.get(dataset))
-        write_load(load, f"{build_dir}/{dataset}")
-        bases[dataset] = read_loaded(spark, f"{build_dir}/{dataset}")
-    headers = spark.createDataFrame(header_rows, "src_file string, dataset string, header array<string>")
-    staged_d = stage_details(bases["details"])
-    staged_f = stage_fatalities(bases["fatalities"])
-    results = run_checks(spark, bases, staged_d, headers)
+    store_build(spark, raw_paths, build_dir, now)
+    results = check_build(spark, build_dir)
     collected = results.collect()
-    result_df = spark.createDataFrame(collected, results.schema)
-    if not all(r["passed"] for r in collected):
-        return result_df, None
-    tables = {BASE_TABLES[d]: df for d, df in bases.items()}
-    tables[DETAILS_VIEW] = staged_d
-    tables[FATALITIES_VIEW] = staged_f
-    version = publish.write_version(tables)
-    return result_df, version
+    passed = all(r["passed"] for r in collected)
+    return spark.createDataFrame(collected, results.schema), publish_build(spark, build_dir, publish) if passed else None
+
+
+def build_without_checks(spark: SparkSession, raw_paths: dict[str, str | list[str]], publish: VersionedStore,
+                         now: datetime) -> int:
+    """Build all datasets and publish them whatever the checks would say; returns the version."""
+    build_dir = new_work_dir(spark, "build")
+    store_build(spark, raw_paths, build_dir, now)
+    return publish_build(spark, build_dir, publish)
 
 
 PUBLISHED_TABLES = [BASE_TABLES["details"], BASE_TABLES["fatalities"], BASE_TABLES["locations"],

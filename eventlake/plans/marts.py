@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.cleaning import damage_amount
 from eventlake.operators.common import decade_of, month_of, with_region, year_of
-from eventlake.plans.inputs import curated_events, staged_details, state_regions
+from eventlake.operators.curate import latest_per_event, with_file_times
+from eventlake.operators.versions import VersionedStore, new_work_dir
+from eventlake.plans.fatalities import fatality_facts
+from eventlake.plans.inputs import curated_events, staged_details, staged_fatalities, state_regions
+from eventlake.sources.tables import read_table
 
 DAMAGE_SUM = "decimal(28,4)"
 
@@ -306,6 +310,34 @@ def damage_rollup_region_state(events: DataFrame, regions: DataFrame) -> DataFra
     return rolled.select(level.alias("level"), "region", "state", "events", "damage")
 
 
+def magnitude_return_periods(events: DataFrame) -> DataFrame:
+    """Yearly greatest magnitudes per state and event type, with how often each is reached.
+
+    ``return_years`` is (years on record + 1) / (years whose maximum is at least as great).
+    """
+    known = (F.col("state").isNotNull() & F.col("event_type").isNotNull() & F.col("begin_yearmonth").isNotNull()
+             & (F.col("magnitude") > 0) & (F.col("magnitude") < float("inf")))
+    yearly = (_upper_type_state(events.where(known))
+              .groupBy("state", "event_type", year_of("begin_yearmonth").alias("year"))
+              .agg(F.max("magnitude").alias("max_magnitude")))
+    series = Window.partitionBy("state", "event_type")
+    # Ordered by falling magnitude, the default range counts equal maxima together.
+    reached = F.count(F.lit(1)).over(series.orderBy(F.col("max_magnitude").desc()))
+    return yearly.withColumn("return_years", (F.count(F.lit(1)).over(series) + 1) / reached)
+
+
+def build_marts(staged: DataFrame, fatalities: DataFrame, headers: DataFrame, regions: DataFrame,
+                publish: VersionedStore) -> int:
+    """Publish curated events, fatality facts and the region table together as one version.
+
+    ``staged`` holds staged details with ``src_file``; all three tables come from the same records.
+    """
+    return publish.write_version({
+        "curated_events": latest_per_event(with_file_times(staged, headers)).drop("created_at"),
+        "fct_fatalities": fatality_facts(fatalities, staged),
+        "events_by_region": events_by_region(staged, regions)})
+
+
 # --- jobs -----------------------------------------------------------------------------
 
 def damage_by_state_year_job(spark: SparkSession, root: str) -> DataFrame:
@@ -425,3 +457,19 @@ def damage_rollup_region_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Events and property damage by state within region, by region, and overall."""
     events = curated_events(spark, root, "state", "damage_property_raw")
     return damage_rollup_region_state(events, state_regions(spark, root))
+
+
+def magnitude_return_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often each state sees wind or hail of a given strength, from yearly maxima."""
+    return magnitude_return_periods(
+        curated_events(spark, root, "state", "event_type", "begin_yearmonth", "magnitude"))
+
+
+def build_marts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per published dashboard table, after building all of them in one version."""
+    store = VersionedStore(spark, new_work_dir(spark, "marts"))
+    build_marts(staged_details(spark, root, keep=("src_file",)), staged_fatalities(spark, root),
+                read_table(spark, root, "raw_file_headers"), state_regions(spark, root), store)
+    counts = [store.read(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+              for name in ("curated_events", "fct_fatalities", "events_by_region")]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])

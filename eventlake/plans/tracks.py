@@ -48,6 +48,34 @@ def storm_outbreaks(events: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("events")))
 
 
+def peak_concurrent_events(events: DataFrame) -> DataFrame:
+    """Per state, the most events under way at one moment, and the first such moment.
+
+    An event counts from its begin to its end, both included; without a
+    later end it counts at its begin only. Begins and ends are first counted
+    per moment, then summed within each year and carried from year to year,
+    so that a busy state isn't one long sequence in one task.
+    """
+    e = events.where(F.col("state").isNotNull() & F.col("begin_date_time").isNotNull()).select(
+        F.upper("state").alias("state"), F.col("begin_date_time").alias("begin"),
+        F.greatest("begin_date_time", "end_date_time").alias("end"))
+    moments = (e.select("state", F.explode(F.array(
+        F.struct(F.col("begin").alias("at"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("begun"), F.lit(1).alias("ended")))).alias("m"))
+        .groupBy("state", F.year("m.at").alias("year"), F.col("m.at").alias("at"))
+        .agg(F.sum("m.begun").alias("begun"), F.sum("m.ended").alias("ended")))
+    before = Window.partitionBy("state").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (moments.groupBy("state", "year").agg(F.sum(F.col("begun") - F.col("ended")).alias("left_over"))
+               .select("state", "year", F.coalesce(F.sum("left_over").over(before), F.lit(0)).alias("carried")))
+    so_far = Window.partitionBy("state", "year").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # Events that end at a moment are still under way at it.
+    active = F.col("carried") + F.sum(F.col("begun") - F.col("ended")).over(so_far) + F.col("ended")
+    peak = F.min(F.struct((-F.col("active")).alias("minus"), "at")).alias("p")
+    return (moments.join(carried, ["state", "year"]).select("state", "at", active.alias("active"))
+            .groupBy("state").agg(peak)
+            .select("state", (-F.col("p.minus")).alias("peak_events"), F.col("p.at").alias("peak_at")))
+
+
 def _norm(c: str) -> F.Column:
     return F.upper(F.trim(F.col(c)))
 
@@ -129,3 +157,8 @@ def tornado_track_chains_job(spark: SparkSession, root: str) -> DataFrame:
     events = curated_events(spark, root, "event_type", "episode_id", "wfo", "cz_fips",
                             "tor_other_wfo", "tor_other_cz_fips")
     return tornado_track_chains(events)
+
+
+def peak_concurrent_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, the most events that were ever under way at once, and when."""
+    return peak_concurrent_events(curated_events(spark, root, "state", "begin_date_time", "end_date_time"))
