@@ -12,7 +12,7 @@ import pytest
 
 from eventlake.plans import approx, geo, learning
 from eventlake.plans.inputs import curated_events, state_regions
-from eventlake.plans.reference_sql import _CURATED, _STAGED
+from eventlake.plans.reference_sql import _CURATED, _curated, _STAGED
 from eventlake.operators.staging_sql import damage_sql
 from tests.conftest import data_dir, duckdb_views
 
@@ -43,7 +43,7 @@ def _rank_ok(values: list[float], estimate: float, q: float) -> bool:
 def test_damage_quantiles_by_rank(spark, root):
     got = {r.event_type: r for r in approx.damage_quantiles_by_type_job(spark, root).collect()}
     rows = duckdb_views(root).execute(
-        f"WITH {_CURATED} SELECT upper(event_type), CAST({damage_sql('damage_property_raw')} AS DOUBLE) AS d "
+        f"WITH {_curated('event_type', 'damage_property_raw')} SELECT upper(event_type), CAST({damage_sql('damage_property_raw')} AS DOUBLE) AS d "
         "FROM curated WHERE event_type IS NOT NULL AND d IS NOT NULL").fetchall()
     by_type: dict[str, list[float]] = {}
     for t, d in rows:
@@ -59,7 +59,7 @@ def test_damage_quantiles_by_rank(spark, root):
 def test_hail_quantiles_by_rank(spark, root):
     got = {r.decade: r for r in approx.hail_size_quantiles_job(spark, root).collect()}
     rows = duckdb_views(root).execute(
-        f"WITH {_CURATED} SELECT CAST(floor(CAST(trunc(begin_yearmonth / 100) AS INTEGER) / 10) * 10 AS INTEGER), "
+        f"WITH {_curated('event_type', 'magnitude', 'begin_yearmonth')} SELECT CAST(floor(CAST(trunc(begin_yearmonth / 100) AS INTEGER) / 10) * 10 AS INTEGER), "
         "magnitude FROM curated WHERE upper(event_type) = 'HAIL' AND magnitude IS NOT NULL AND NOT isnan(magnitude) "
         "AND begin_yearmonth IS NOT NULL").fetchall()
     by_decade: dict[int, list[float]] = {}
