@@ -1,54 +1,46 @@
-"""Repeated passages, found by MinHash over paragraphs and verified exactly.
-
-A passage copied into another text seldom fills a paragraph of its own, so
-lines are cut further at places that depend on the words around them only.
-Copies of a passage are then cut alike, whatever surrounds them. The pieces
-are the paragraphs compared here: a dozen words on average.
-
-Paragraphs meet in buckets by the least hashes of their five-word shingles.
-The number of buckets for each is tuned so that paragraphs of the wanted
-similarity meet almost surely. In a bucket, equal paragraphs are one; different
-ones are compared by their exact sets of shingles, unless links already
-connect them, and components of links make the groups. Repeated paragraphs
-side by side form a passage; those too short to matter are left alone.
-
-NULL, empty and blank texts have no paragraphs, and an empty table gives no
-passages. A text of fewer words than a shingle is too short to matter. A
+"""Repeated passages: stretches of words that occur again, here or in another text.
+
+Texts are compared as sequences of lower-cased words, so line breaks and
+spacing make no difference. Every twelve words in a row are a window; two
+windows are equal if their words are. Windows meet by their anchor, the
+five-word shingle with the least hash in them. Neighbouring windows mostly
+share it and travel as one row; rows alone with their anchor are dropped
+unread. Equal windows next to each other add up to exactly the words that two
+texts have in common. Lines too short for a window are compared whole.
+
+Edited copies are found as well. Paragraphs whose shingles overlap by 0.8 or
+more after words were changed, added, dropped or moved still have twelve words
+in a row in common, and the parts around a small edit form one passage.
+Those too short to matter are left alone.
+
+NULL, empty and blank texts have no passages, nor has an empty table. A
 passage that a text repeats within itself counts as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.operators.components import connected_components
-from eventlake.operators.versions import work_root
 from eventlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SIMILARITY = 0.8
-RECALL = 0.95
-# A line is cut before a word whose hash is the least among so many on both sides.
-REACH = 6
+WINDOW_WORDS = 12
 # Passages of fewer words are left alone.
 PASSAGE_WORDS = 20
 
-PARAGRAPHS = "bucket long, paragraph long, doc_id long, start int, words int, shingles binary"
+STRETCHES = "anchor long, doc_id long, start int, words int, windows binary"
+WINDOWS = "window long, doc_id long, start int, words int"
+PARTS = "doc_id long, start int, words int, first_doc_id long, first_start int"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bands(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
-    """How many least hashes, each a bucket, make similar paragraphs meet with probability ``recall``."""
-    return max(1, ceil(log(1 - recall) / log(1 - similarity)))
-
-
 def _mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     x = (x ^ np.uint64(seed * 0x632BE59BD9B4E019 % (1 << 64))) * MIX
     x ^= x >> np.uint64(32)
@@ -56,162 +48,172 @@ def _mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    """The hash of the five words that begin at each place (fewer at the very end)."""
-    padded = np.append(words, np.zeros(SHINGLE_WORDS - 1, np.uint64))
-    total = padded[:len(words)]
-    for i in range(1, SHINGLE_WORDS):
-        total = _mixed(total) + padded[i:i + len(words)]
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` words that begin at each place."""
+    n = len(words) - length + 1
+    total = words[:n]
+    for i in range(1, length):
+        total = _mixed(total) + words[i:i + n]
     return _mixed(total)
 
 
-def cut(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word hashes, starts, ends) of a text's paragraphs of at least one shingle."""
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchors, starts, words, counts, windows): neighbouring windows with one anchor, and short lines.
+
+    ``words`` is the length of each window, ``counts`` how many of ``windows`` a stretch has.
+    """
     digest = xxhash.xxh3_64_intdigest
     lines = [line.split() for line in text.lower().split(b"\n")]
     words = np.array([digest(w) for line in lines for w in line], np.uint64)
-    n = len(words)
-    if n < SHINGLE_WORDS:
-        return words, np.empty(0, np.int64), np.empty(0, np.int64)
-    order = _mixed(words, 1)
-    edge = np.full(REACH, np.iinfo(np.uint64).max)
-    around = np.concatenate([edge, order, edge])
-    least = np.minimum.reduce([around[i:i + n] for i in range(2 * REACH + 1)])
-    line_starts = np.cumsum([0, *map(len, lines)])
-    starts = np.union1d(np.flatnonzero(order == least), line_starts[line_starts < n])
-    ends = np.append(starts[1:], n)
-    whole = ends - starts >= SHINGLE_WORDS
-    return words, starts[whole], ends[whole]
-
-
-def _paragraphs(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row per paragraph and bucket."""
+    lengths = np.array([len(line) for line in lines])
+    short = (lengths >= SHINGLE_WORDS) & (lengths < WINDOW_WORDS)
+    starts, sizes = (np.cumsum(lengths) - lengths)[short], lengths[short]
+    anchors = np.array([_runs(words[a:a + n], n)[0] for a, n in zip(starts, sizes, strict=True)], np.uint64)
+    counts, windows = np.ones(len(starts), np.int64), np.zeros(len(starts), np.uint32)
+    if len(words) >= WINDOW_WORDS:
+        shingles = _runs(words, SHINGLE_WORDS)
+        inside = WINDOW_WORDS - SHINGLE_WORDS + 1
+        n = len(shingles) - inside + 1
+        least = np.lib.stride_tricks.sliding_window_view(shingles, inside).argmin(axis=1) + np.arange(n)
+        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        # Three shingles cover all words of a window.
+        whole = _mixed(_mixed(_mixed(shingles[:n]) + shingles[SHINGLE_WORDS:SHINGLE_WORDS + n]) + shingles[inside - 1:])
+        anchors = np.append(anchors, shingles[least[first]])
+        starts, sizes = np.append(starts, first), np.append(sizes, np.full(len(first), WINDOW_WORDS))
+        counts = np.append(counts, np.diff(np.append(first, n)))
+        windows = np.append(windows, (whole >> np.uint64(32)).astype(np.uint32))
+    return anchors, starts, sizes, counts, windows
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            words, starts, ends = cut(text or b"")
-            if not len(starts):
-                continue
-            hashes = _shingles(words)
-            counts = ends - starts - SHINGLE_WORDS + 1
-            offsets = np.cumsum(counts) - counts
-            inside = hashes[np.repeat(starts - offsets, counts) + np.arange(counts.sum())]
-            identity = np.add.reduceat(_mixed(inside, 2) * (2 * (np.arange(len(inside)) - np.repeat(offsets, counts)) + 1
-                                                            ).astype(np.uint64), offsets)
-            sets = (inside >> np.uint64(32)).astype("<u4").tobytes()
-            shingles = pa.Array.from_buffers(pa.binary(), len(starts), [
-                None, pa.py_buffer(np.append(offsets, counts.sum()).astype(np.int32) * np.int32(4)), pa.py_buffer(sets)])
-            for band in range(buckets):
-                least = np.minimum.reduceat(_mixed(inside, 3 + band), offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(least.view(np.int64)), pa.array(identity.view(np.int64)),
-                     pa.array(np.full(len(starts), key)), pa.array(starts.astype(np.int32)),
-                     pa.array((ends - starts).astype(np.int32)), shingles],
-                    names=["bucket", "paragraph", "doc_id", "start", "words", "shingles"])
-
-
-class _Bucket:
-    """The different paragraphs met in a bucket so far, and how they hang together."""
-
-    def __init__(self):
-        self.seen: dict[int, list] = {}
-        self.members: list[tuple[int, frozenset]] = []
-        self.root: dict[int, int] = {}
-
-    def find(self, paragraph: int) -> int:
-        while (up := self.root[paragraph]) != paragraph:
-            paragraph = up
-        return paragraph
-
-    def add(self, paragraph: int, shingles: bytes, similarity: float) -> list[int]:
-        """Compare a new paragraph with those before it; returns the ones that it links to."""
-        own = frozenset(memoryview(shingles).cast("I"))
-        self.root[paragraph] = paragraph
-        linked = []
-        for other, theirs in self.members:
-            small, large = sorted((len(own), len(theirs)))
-            if small < similarity * large or self.find(other) == self.find(paragraph):
+            anchors, starts, words, counts, windows = stretches(text or b"")
+            if not len(anchors):
                 continue
-            common = len(own & theirs)
-            if common >= similarity * (small + large - common):
-                linked.append(other)
-                self.root[self.find(other)] = self.find(paragraph)
-        self.members.append((paragraph, own))
-        return linked
-
+            ends = np.append(0, np.cumsum(counts)).astype(np.int32) * np.int32(4)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchors.view(np.int64)), pa.array(np.full(len(anchors), key, np.int64)),
+                 pa.array(starts.astype(np.int32)), pa.array(words.astype(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(anchors), [
+                     None, pa.py_buffer(ends), pa.py_buffer(windows.astype("<u4").tobytes())])],
+                names=["anchor", "doc_id", "start", "words", "windows"])
 
-def _repeats(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by bucket and paragraph: places of repeated paragraphs, and links between different ones.
 
-    Rows pass one by one; only a bucket's different paragraphs are held.
-    """
-    at, bucket, waiting = None, _Bucket(), None
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From stretches sorted by anchor: a row per window, without the stretches alone with their anchor."""
     for batch in batches:
+        if not len(batch):
+            continue
         keys = batch.column(0).to_numpy()
-        # Paragraphs alone in their bucket need no look. The first and last of a batch may have company outside.
-        alone = np.append(True, keys[1:] != keys[:-1]) & np.append(keys[1:] != keys[:-1], True)
+        # The first and last of a batch may have company outside.
+        changes = keys[1:] != keys[:-1]
+        alone = np.append(True, changes) & np.append(changes, True)
         alone[[0, -1]] = False
-        out: list[tuple] = []
         rows = batch.filter(pa.array(~alone))
-        for key, paragraph, doc, start, words, shingles in zip(*(c.to_pylist() for c in rows.columns), strict=True):
-            place = (paragraph, paragraph, doc, start, words)
-            if key != at:
-                at, bucket = key, _Bucket()
-            if (first := bucket.seen.get(paragraph)) is None:
-                linked = bucket.add(paragraph, shingles, similarity)
-                bucket.seen[paragraph] = waiting = [place]
-                for other in linked:
-                    out.append((paragraph, other, None, None, None))
-                    out += bucket.seen[other]
-                    bucket.seen[other].clear()
-                if linked:
-                    out += waiting
-                    waiting.clear()
-            else:
-                out += first
-                first.clear()
-                out.append(place)
-        columns = zip(*out, strict=True) if out else [[]] * 5
+        anchors, docs, starts, words = (rows.column(i).to_numpy() for i in range(4))
+        windows = np.frombuffer(b"".join(rows.column(4).to_pylist()), "<u4").astype(np.uint64)
+        counts = pc.binary_length(rows.column(4)).to_numpy() // 4
+        row = np.repeat(np.arange(len(rows)), counts)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        window = _mixed(_mixed(anchors.view(np.uint64)[row]) + windows, 1) + words[row].astype(np.uint64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(window.view(np.int64)), pa.array(docs[row]), pa.array((starts[row] + place).astype(np.int32)),
+             pa.array(words[row])], names=["window", "doc_id", "start", "words"])
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From windows sorted by window and place: those that occur again, with the first place of each.
+
+    Rows pass by; of a window only its first place is remembered.
+    """
+    names = ["doc_id", "start", "words", "first_doc_id", "first_start"]
+    # The last row waits for the next batch, which shows whether it is alone.
+    waiting = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [c.to_numpy() for c in batch.columns]
+        if waiting is not None:
+            columns = [np.append(w, c) for w, c in zip(waiting[0], columns, strict=True)]
+        window, docs, starts, words = columns
+        changes = window[1:] != window[:-1]
+        begins = np.append(True, changes)
+        first = np.maximum.accumulate(np.where(begins, np.arange(len(window)), 0))
+        first_docs, first_starts, again = docs[first], starts[first], ~begins
+        if waiting is not None:
+            same = first == 0
+            first_docs[same], first_starts[same], again[0] = waiting[1:]
+        again[:-1] |= ~changes
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c[:-1][again[:-1]]) for c in (docs, starts, words, first_docs, first_starts)], names=names)
+        waiting = [c[-1:] for c in columns], first_docs[-1], first_starts[-1], again[-1]
+    if waiting is not None and waiting[3]:
+        (_, docs, starts, words), first_doc, first_start, _ = waiting
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.int32()] * 2, strict=True)],
-            names=["paragraph", "other", "doc_id", "start", "words"])
-
-
-def repeated_paragraphs(documents: DataFrame, similarity: float = SIMILARITY, key: str = "doc_id",
-                        text: str = "text") -> DataFrame:
-    """(group, doc_id, start, words) of every paragraph that another one equals or resembles; places count words."""
-    work_root(documents.sparkSession)
-    buckets = bands(similarity)
-    paragraphs = documents.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(
-        lambda batches: _paragraphs(batches, buckets), PARAGRAPHS)
-    found = (paragraphs.repartition("bucket").sortWithinPartitions("bucket", "paragraph")
-             .mapInArrow(lambda batches: _repeats(batches, similarity),
-                         "paragraph long, other long, doc_id long, start int, words int").checkpoint())
-    components = connected_components(found.where("doc_id IS NULL"), "paragraph", "other")
-    places = found.where("doc_id IS NOT NULL").select("paragraph", "doc_id", "start", "words").distinct()
-    return places.join(components, F.col("paragraph") == F.col("id"), "left").select(
-        F.coalesce("component", "paragraph").alias("group"), "doc_id", "start", "words")
-
-
-def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, least_words: int = PASSAGE_WORDS,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+            [pa.array(c) for c in (docs, starts, words, np.array([first_doc]), np.array([first_start]))], names=names)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From repeated windows sorted by place: neighbours that are neighbours in their first place too, as one part."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        docs, starts, words, first_docs, first_starts = (c.to_numpy() for c in batch.columns)
+        follows = ((np.diff(docs) == 0) & (np.diff(starts) == 1) & (np.diff(first_docs) == 0)
+                   & (np.diff(first_starts) == 1) & (words[1:] == words[:-1]) & (words[1:] == WINDOW_WORDS))
+        begins = np.flatnonzero(np.append(True, ~follows))
+        lasts = np.append(begins[1:], len(docs)) - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (docs[begins], starts[begins], starts[lasts] + words[lasts] - starts[begins],
+                                   first_docs[begins], first_starts[begins])], names=batch.schema.names)
+
+
+def repeated_parts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, start, words, first_doc_id, first_start) of all words that occur again, and where they do so first.
+
+    A part is as long as both places agree; the first place of all has itself as its first.
+    """
+    # Equal windows have equal anchors, so one exchange serves all three orders.
+    parts = (documents.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(_stretches, STRETCHES)
+             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_windows, WINDOWS)
+             .sortWithinPartitions("window", "doc_id", "start").mapInArrow(_repeats, PARTS)
+             .sortWithinPartitions("doc_id", "start").mapInArrow(_joined, PARTS))
+    source = ["doc_id", "first_doc_id", "shift"]
+    by_source = Window.partitionBy(*source).orderBy("start")
+    before = F.max("end").over(by_source.rowsBetween(Window.unboundedPreceding, -1))
+    return (parts.repartition("doc_id")
+            .withColumn("shift", F.col("start") - F.col("first_start")).withColumn("end", F.col("start") + F.col("words"))
+            .withColumn("begins", F.when(F.col("start") <= before, 0).otherwise(1))
+            .withColumn("part", F.sum("begins").over(by_source))
+            .groupBy(*source, "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .select("doc_id", "start", (F.col("end") - F.col("start")).alias("words"), "first_doc_id",
+                    (F.col("start") - F.col("shift")).alias("first_start")))
+
+
+def repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS, key: str = "doc_id",
+                      text: str = "text") -> DataFrame:
     """(doc_id, start, words, n_removed, first_doc_id) of every passage that occurs again.
 
-    ``start`` and ``words`` count words; ``n_removed`` are those in paragraphs
-    whose group has an earlier member, which go if one copy is to stay;
-    ``first_doc_id`` is the smallest id that shares a paragraph of it.
+    ``start`` and ``words`` count words, without those of small edits inside;
+    ``n_removed`` are those that occur earlier, which go if one copy is to
+    stay; ``first_doc_id`` is the smallest id that shares a part of it.
     """
-    paragraphs = repeated_paragraphs(documents, similarity, key, text)
-    firsts = paragraphs.groupBy("group").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    by_place = Window.partitionBy("doc_id").orderBy("start")
-    before = F.lag(F.col("start") + F.col("words")).over(by_place)
-    begins = F.when(before.isNull() | (F.col("start") - before >= SHINGLE_WORDS), 1).otherwise(0)
-    later = F.struct("doc_id", "start") > F.col("first")
-    runs = (paragraphs.join(firsts, "group")
-            .select("doc_id", "start", "words", later.alias("later"), F.col("first.doc_id").alias("first_doc_id"))
-            .withColumn("begins", begins).withColumn("run", F.sum("begins").over(by_place)))
+    by_place = Window.partitionBy("doc_id").orderBy("start", "first_doc_id", "first_start")
+    earlier = by_place.rowsBetween(Window.unboundedPreceding, -1)
+    start, end = F.col("start"), F.col("start") + F.col("words")
+    later = F.struct("doc_id", "start") > F.struct("first_doc_id", "first_start")
+    # Where a text repeats itself at once, its first window stays.
+    goes = F.when(F.col("doc_id") == F.col("first_doc_id"),
+                  F.greatest(start, F.col("first_start") + WINDOW_WORDS)).otherwise(start)
+    before, gone = F.max(end).over(earlier), F.max(F.when(later, end)).over(earlier)
+    runs = (repeated_parts(documents, key, text)
+            .withColumn("new", F.greatest(F.lit(0), end - F.greatest(start, before)))
+            .withColumn("removed", F.when(later, F.greatest(F.lit(0), end - F.greatest(goes, gone))).otherwise(0))
+            .withColumn("begins", F.when(start - before < SHINGLE_WORDS, 0).otherwise(1))
+            .withColumn("run", F.sum("begins").over(by_place)))
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.sum("words").alias("words"),
-                 F.sum(F.when(F.col("later"), F.col("words")).otherwise(0)).alias("n_removed"),
+            .agg(F.min("start").alias("start"), F.sum("new").alias("words"), F.sum("removed").alias("n_removed"),
                  F.min("first_doc_id").alias("first_doc_id"))
             .where(F.col("words") >= least_words).drop("run"))
 

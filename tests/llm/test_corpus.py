@@ -113,6 +113,19 @@ def test_passages_with_an_edited_end_are_linked(spark):
     assert len({r.doc_id for r in found}) >= 76
 
 
+def test_passages_are_found_whatever_their_line_breaks(spark):
+    rng = random.Random(23)
+    rows = []
+    for i in range(40):
+        passage = invented_text(rng, 24).split()
+        for copy, width in ((2 * i, 3), (2 * i + 1, 4)):
+            lines = "\n".join(" ".join(passage[k:k + width]) for k in range(0, 24, width))
+            rows.append((copy, f"{invented_text(rng, 30)} {lines} {invented_text(rng, 30)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.words, r.n_removed) for r in found) == [
+        (i, 30, 24, 24 * (i % 2)) for i in range(80)]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(17)
     rows = [(i, rng.choice(["a", "b", "c", "é", None]), " ".join(["w"] * rng.randint(0, 60))) for i in range(4000)]
