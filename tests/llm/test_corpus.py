@@ -126,6 +126,16 @@ def test_passages_are_found_whatever_their_line_breaks(spark):
         (i, 30, 24, 24 * (i % 2)) for i in range(80)]
 
 
+def test_paragraphs_with_an_edited_middle_are_found(spark):
+    rng = random.Random(29)
+    rows = []
+    for i in range(40):
+        line = invented_text(rng, 50).split()
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[:25], "changed", *line[26:]]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.words) for r in found) == [(i, 0, 49) for i in range(80)]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(17)
     rows = [(i, rng.choice(["a", "b", "c", "é", None]), " ".join(["w"] * rng.randint(0, 60))) for i in range(4000)]
