@@ -193,11 +193,13 @@ def repeated_parts(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
 def repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
-    """(doc_id, start, words, n_removed, first_doc_id) of every passage that occurs again.
+    """(doc_id, start, words, n_removed, first_doc_id, parts) of every passage that occurs again.
 
     ``start`` and ``words`` count words, without those of small edits inside;
     ``n_removed`` are those that occur earlier, which go if one copy is to
     stay; ``first_doc_id`` is the smallest id that shares a part of it.
+    ``parts`` has every part with the place where it occurs first, so texts
+    that share a part name the same place.
     """
     by_place = Window.partitionBy("doc_id").orderBy("start", "first_doc_id", "first_start")
     earlier = by_place.rowsBetween(Window.unboundedPreceding, -1)
@@ -214,7 +216,8 @@ def repeated_passages(documents: DataFrame, least_words: int = PASSAGE_WORDS, ke
             .withColumn("run", F.sum("begins").over(by_place)))
     return (runs.groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.sum("new").alias("words"), F.sum("removed").alias("n_removed"),
-                 F.min("first_doc_id").alias("first_doc_id"))
+                 F.min("first_doc_id").alias("first_doc_id"),
+                 F.sort_array(F.collect_list(F.struct("start", "words", "first_doc_id", "first_start"))).alias("parts"))
             .where(F.col("words") >= least_words).drop("run"))
 
 

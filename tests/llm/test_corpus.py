@@ -136,6 +136,15 @@ def test_paragraphs_with_an_edited_middle_are_found(spark):
     assert sorted((r.doc_id, r.start, r.words) for r in found) == [(i, 0, 49) for i in range(80)]
 
 
+def test_neighbouring_passages_keep_each_source(spark):
+    rng = random.Random(31)
+    one, two = invented_text(rng, 30), invented_text(rng, 40)
+    rows = [(1, one), (2, two), (3, f"{one} {two}"), (4, " ".join(["same"] * 100))]
+    found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [tuple(p) for p in found[3].parts] == [(0, 30, 1, 0), (30, 40, 2, 0)]
+    assert (found[3].words, found[3].n_removed, found[4].words, found[4].n_removed) == (70, 70, 100, 88)
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(17)
     rows = [(i, rng.choice(["a", "b", "c", "é", None]), " ".join(["w"] * rng.randint(0, 60))) for i in range(4000)]
