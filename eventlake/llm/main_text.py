@@ -4,9 +4,12 @@ Every text block passes points up the tree: one for being there, one for
 each comma and up to three for length, less the share of its characters
 that are link text. Its own container gets them whole, those further up a
 fraction that falls with distance. The container with the most points holds
-the article; a neighbour that scores well beside it belongs to it too.
+the article; a neighbour that scores well beside it belongs to it too. Where
+no element is marked as the article, so do paragraphs and headings beside it
+that are not links, and short sections between such parts.
 
-Menus, forms, adverts, notices, comment threads and the like neither score
+A form is left out unless it holds most of the page's text, as on pages that
+are one form. Menus, adverts, notices, comment threads and the like neither score
 nor appear, whether their element or their class, id or role says so. Pages
 are read leniently: unclosed and crossed tags, missing ends and broken
 character references never fail.
@@ -38,13 +41,19 @@ tr ul
 # Elements without content, and those whose content is not the article's.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOT_ARTICLE = frozenset("""
-aside button canvas datalist dialog footer form head header iframe menu nav noscript object select svg
+aside button canvas datalist dialog footer head header iframe menu nav noscript object select svg
 """.split())
 # What an opening tag closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}, "a": {"a"}}
 NESTS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | {"p", "pre", "blockquote", "li"}
+# Beside the article, a text of fewer characters may have no links, a longer one few.
+SHORT = 80
+FEW_LINKS = 0.25
+
 # Words of a class, id or role that mark a part as not the article's.
 SIGNS = frozenset("""
 ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
@@ -76,6 +85,7 @@ class Node:
     left_out: bool = False
     linked: bool = False
     block: Node | None = None
+    form: Node | None = None
     points: float = 0.0
 
 
@@ -163,12 +173,23 @@ def parse(html: str) -> Page:
             parent = open_nodes[-1]
             node = Node(name, parent, parent.left_out or _left_out(name, m["rest"]), parent.linked or name == "a")
             node.block = node if name in BLOCKS else parent.block
+            node.form = node if name == "form" else parent.form
             open_nodes.append(node)
     add(html[at:])
     end_block()
+    page.blocks = _without_forms(page.blocks)
     return page
 
 
+def _without_forms(blocks: list[Block]) -> list[Block]:
+    """The blocks outside forms, and those of a form that holds most of the text."""
+    in_form: dict[int, int] = {}
+    for b in blocks:
+        in_form[id(b.node.form)] = in_form.get(id(b.node.form), 0) + len(b.text)
+    total = sum(in_form.values())
+    return [b for b in blocks if b.node.form is None or 2 * in_form[id(b.node.form)] > total]
+
+
 def _ancestors(node: Node) -> list[Node]:
     out = []
     while node is not None:
@@ -177,6 +198,27 @@ def _ancestors(node: Node) -> list[Node]:
     return out
 
 
+def _beside(page: Page, best: Node, kept: set[int]) -> set[int]:
+    """The neighbours of ``best`` that read like the article's text, by their own length and links."""
+    parts: dict[int, list[Block]] = {}
+    for b in page.blocks:
+        if part := next((n for n in _ancestors(b.node) if n.parent is best.parent), None):
+            parts.setdefault(id(part), []).append(b)
+    found, plain = set(kept), set()
+    for part, blocks in parts.items():
+        length = sum(len(b.text) for b in blocks)
+        links = sum(b.link_share * len(b.text) for b in blocks) / length
+        if links > (FEW_LINKS if length >= SHORT else 0):
+            continue
+        plain.add(part)
+        tags = {b.node.tag for b in blocks}
+        if length >= SHORT or tags <= HEADINGS or id(blocks[0].node) == part and tags <= TEXT_BLOCKS:
+            found.add(part)
+    order = list(parts)
+    places = [i for i, part in enumerate(order) if part in found]
+    return found | (plain & set(order[places[0]:places[-1]]))
+
+
 def article_blocks(page: Page) -> list[str]:
     """The texts of the blocks that make up the article, in page order."""
     scored: dict[int, Node] = {}
@@ -195,6 +237,8 @@ def article_blocks(page: Page) -> list[str]:
     best = next((n for n in _ancestors(best) if n.tag in ("article", "main")), best)
     enough = max(10.0, 0.2 * best.points)
     kept = {id(best)} | {i for i, n in scored.items() if n.parent is best.parent and n.points >= enough}
+    if best.parent is not None and best.tag not in ("article", "main"):
+        kept = _beside(page, best, kept)
     return [b.text for b in page.blocks if any(id(n) in kept for n in _ancestors(b.node))]
 
 
