@@ -5,6 +5,10 @@ one failure bit per rule beside the measurements. A policy is a named set
 of rules; applying one, or asking what each of its rules changes, is then
 bit arithmetic on the ledger and never reads a text again.
 
+Letters of all scripts count. Chinese, Japanese, Thai and other scripts put no
+spaces between words: rules on word length don't apply to texts mostly in
+them, and rules that ask how many words there are take two such characters as one.
+
 A text that is NULL, empty or only white space has no words: its
 measurements are 0 and it fails ``few_words``. Texts of any length are
 measured whole, each row for itself, so repeated rows get equal results
@@ -13,6 +17,7 @@ and an empty table gives an empty ledger.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,22 +35,29 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\r\x0b\f"
 UPPER = bytes(range(ord("A"), ord("Z") + 1))
 LETTERS = UPPER + UPPER.lower()
+ASCII = bytes(range(128))
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+                      "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-            "n_stuttered", "n_bangs", "n_letters", "n_capitals")
+            "n_stuttered", "n_bangs", "n_letters", "n_capitals", "n_unspaced")
+
+COUNTED_WORDS = "greatest(n_words, n_unspaced div 2)"
+SPACED = "2 * n_unspaced <= word_chars"
 
 # Each rule fails a text when its condition holds. Comparisons are between
 # whole numbers, so a text on the limit is judged alike everywhere.
 RULES = {
-    "few_words": "n_words < 10",
+    "few_words": f"{COUNTED_WORDS} < 10",
     "repeated_windows": "100 * n_repeat_words > 20 * n_words",
-    "symbols": "100 * n_symbols > 10 * n_words",
+    "symbols": f"100 * n_symbols > 10 * {COUNTED_WORDS}",
     "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
     "stuttering": "100 * n_stuttered > 25 * n_words",
-    "exclamations": "100 * n_bangs > 30 * n_words",
+    "exclamations": f"100 * n_bangs > 30 * {COUNTED_WORDS}",
     "capitals": "100 * n_capitals > 60 * n_letters",
-    "short_words": "word_chars < 2 * n_words",
-    "long_words": "word_chars > 20 * n_words",
+    "short_words": f"word_chars < 2 * n_words AND {SPACED}",
+    "long_words": f"word_chars > 20 * n_words AND {SPACED}",
 }
 BIT = {rule: 1 << i for i, rule in enumerate(RULES)}
 
@@ -96,6 +108,7 @@ def measure(text: bytes | None) -> tuple[int, ...]:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     joined = b"".join(words)
+    beyond = joined.translate(None, ASCII).decode("utf-8", "replace")
     return (
         len(words),
         len(joined.decode("utf-8", "replace")),
@@ -105,8 +118,9 @@ def measure(text: bytes | None) -> tuple[int, ...]:
         _words_in_repeated_windows(words),
         sum(map(bytes.__eq__, words, words[1:])),
         joined.count(b"!"),
-        len(joined) - len(joined.translate(None, LETTERS)),
-        len(joined) - len(joined.translate(None, UPPER)),
+        len(joined) - len(joined.translate(None, LETTERS)) + sum(map(str.isalpha, beyond)),
+        len(joined) - len(joined.translate(None, UPPER)) + sum(map(str.isupper, beyond)),
+        len(UNSPACED.findall(beyond)),
     )
 
 
