@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,13 +83,44 @@ def _bands(shingles: str) -> F.Column:
                      for b in range(BANDS)])
 
 
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (band, text_id, shingles) sorted by band: links that join all similar texts of each band.
+
+    A text is compared with every one before it, except those that links already join it to.
+    """
+    at, members, root = None, [], {}
+
+    def find(text: int) -> int:
+        while root[text] != text:
+            root[text] = text = root[root[text]]
+        return text
+
+    for batch in batches:
+        links = []
+        for band, text, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if band != at:
+                at, members, root = band, [], {}
+            own = frozenset(shingles)
+            root[text] = text
+            for other, theirs in members:
+                if min(len(own), len(theirs)) < MIN_SIMILARITY * max(len(own), len(theirs)) or find(other) == find(text):
+                    continue
+                shared = len(own & theirs)
+                if shared >= MIN_SIMILARITY * (len(own) + len(theirs) - shared):
+                    links.append((text, other))
+                    root[find(other)] = find(text)
+            members.append((text, own))
+        columns = zip(*links, strict=True) if links else [[], []]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["text_id", "other_id"])
+
+
 def similar_narrative_groups(events: DataFrame) -> DataFrame:
     """Groups of events whose narratives are copies or near-copies of one another.
 
     Copies that differ only in case and spacing are joined first, so a
-    boilerplate text counts once from there on. Each text that shares a MinHash
-    band with others is compared with the band's first text and linked to it
-    only if they are similar enough; no pairs within a band are formed.
+    boilerplate text counts once from there on. Texts that share a MinHash band
+    are compared with one another, unless links already join them, and linked if
+    they are similar enough.
     Returns one row per event in a group of two or more: ``event_id``,
     ``group_id`` (smallest event id of the group) and ``group_size``.
     """
@@ -100,16 +133,13 @@ def similar_narrative_groups(events: DataFrame) -> DataFrame:
     distinct = distinct.checkpoint()
 
     banded = distinct.select("text_id", F.explode(_bands("shingles")).alias("band"))
-    first = banded.groupBy("band").agg(F.min("text_id").alias("first_id"))
-    candidates = (banded.join(first, "band").where(F.col("text_id") != F.col("first_id"))
-                  .select("text_id", "first_id").distinct())
-    sets = distinct.select("text_id", "shingles")
-    firsts = sets.select(F.col("text_id").alias("first_id"), F.col("shingles").alias("first_shingles"))
-    shared = F.size(F.array_intersect("shingles", "first_shingles"))
-    similar = shared >= MIN_SIMILARITY * (F.size("shingles") + F.size("first_shingles") - shared)
-    links = candidates.join(sets, "text_id").join(firsts, "first_id").where(similar)
-
-    components = connected_components(links, "text_id", "first_id").withColumnRenamed("id", "text_id")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    links = (banded.join(shared, "band", "left_semi").join(distinct.select("text_id", "shingles"), "text_id")
+             .select("band", F.col("text_id").cast("long"), "shingles")
+             .repartition("band").sortWithinPartitions("band", "text_id")
+             .mapInArrow(_similar_pairs, "text_id long, other_id long"))
+
+    components = connected_components(links, "text_id", "other_id").withColumnRenamed("id", "text_id")
     groups = distinct.select("digest", "text_id").join(components, "text_id", "left").select(
         "digest", F.coalesce("component", "text_id").alias("group_id"))
     members = texts.select("event_id", "digest").join(groups, "digest").select("event_id", "group_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from eventlake.plans import narratives
 from eventlake.plans.narratives import narrative_phrase_search, narrative_term_counts, similar_narrative_groups
 
 SCHEMA = ("event_id long, state string, event_type string, begin_date_time timestamp_ntz, "
@@ -45,3 +48,13 @@ def test_texts_that_are_half_alike_stay_apart(spark):
             (3, "TX", "Wind", None, "", None), (4, "TX", "Wind", None, " ", None)]
     got = {r.event_id: r.group_id for r in similar_narrative_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {3: 3, 4: 3}
+
+
+def test_near_copies_are_found_behind_an_unlike_text_of_their_band(spark, monkeypatch):
+    monkeypatch.setattr(narratives, "_bands", lambda shingles: F.array(F.lit(1).cast("long")))
+    words = [f"word{i}" for i in range(60)]
+    # 2 and 4 are alike only by way of 3.
+    rows = [(1, "TX", "Wind", None, "heavy rain flooded several roads near the river during the evening", None),
+            *((2 + i, "TX", "Wind", None, " ".join(words[4 * i:4 * i + 48]), None) for i in range(3))]
+    got = {r.event_id: r.group_id for r in similar_narrative_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {2: 2, 3: 2, 4: 2}
