@@ -3,7 +3,7 @@
 Three patterns find credentials that give themselves away by a name beside
 them, a fixed beginning or a long run of hexadecimal digits. Their finds are
 labelled examples of what credentials look like here. From a bounded sample
-of them an automaton is inferred for each kind: the examples form a tree of
+of each kind an automaton is inferred, unless there are too few to tell states apart: the examples form a tree of
 prefixes, and states whose endings and next characters are statistically
 alike are merged, until the automaton says how likely any string is in that
 format. Every other credential-like string of a text is then scored, and
@@ -23,7 +23,7 @@ from hashlib import sha256
 from math import log, log2, sqrt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -39,13 +39,17 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 MIXED = re.compile(r"(?=.*[0-9]).*[A-Za-z]")
 
-# At most this many examples, each no longer than this, are learnt from.
+# At most this many examples of a kind, each no longer than this, are learnt from.
 EXAMPLES = 3000
 EXAMPLE_LENGTH = 200
 # How sure the statistics must be that two states differ, and the share of
 # examples that may score below the threshold for a fit.
 DOUBT = 0.01
 OUTLIERS = 0.02
+# With fewer examples the bound on the difference of two shares is 1 or more, and all states would seem alike.
+LEAST_EXAMPLES = int(2 * log(2 / DOUBT)) + 1
+# Hash buckets per kind when choosing its examples.
+SAMPLE_BUCKETS = 64
 MASK = "[secret]"
 
 
@@ -189,12 +193,18 @@ def learn_formats(documents: DataFrame, text: str = "text", examples: int = EXAM
                          for start, kind, end in pattern_spans(t) if end - start <= EXAMPLE_LENGTH])
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.int32()), ("value", pa.string())])))
 
+    # The first of each bucket always include the first of the kind, so a frequent kind is not one task.
+    order = ["hash", "value"]
     found = (documents.select(F.explode(credentials(F.col(text))).alias("c")).select("c.*").distinct()
-             .orderBy(F.xxhash64("value"), "kind", "value").limit(examples).collect())
+             .withColumn("hash", F.xxhash64("value")).withColumn("bucket", F.pmod("hash", F.lit(SAMPLE_BUCKETS)))
+             .withColumn("rank", F.row_number().over(Window.partitionBy("kind", "bucket").orderBy(*order)))
+             .where(F.col("rank") <= examples)
+             .withColumn("rank", F.row_number().over(Window.partitionBy("kind").orderBy(*order)))
+             .where(F.col("rank") <= examples).orderBy("kind", "rank").select("kind", "value").collect())
     by_kind: dict[int, list[str]] = {}
     for r in found:
         by_kind.setdefault(r.kind, []).append(r.value)
-    return [infer_format(values) for _, values in sorted(by_kind.items())]
+    return [infer_format(values) for _, values in sorted(by_kind.items()) if len(values) >= LEAST_EXAMPLES]
 
 
 def find_secrets(documents: DataFrame, formats: list[Format], key: str = "doc_id", text: str = "text") -> DataFrame:
