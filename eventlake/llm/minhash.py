@@ -35,6 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.bits import bit_table, marked
 from eventlake.llm.grouped import group_starts, whole_groups
 from eventlake.operators.components import connected_components
 from eventlake.operators.versions import new_work_dir
@@ -96,9 +97,14 @@ def chance_agreement(sizes: np.ndarray) -> np.ndarray:
     return (1 - _ZEROS[1:]) ** each - (1 - _ZEROS[:-1]) ** each
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa.RecordBatch]:
-    """(key, n, same, bands, hashes) of (key, text) rows; equal sets have equal ``same``."""
+def _sketches(batches: Iterator[pa.RecordBatch], words_each: int, wanted=None) -> Iterator[pa.RecordBatch]:
+    """(key, n, same, bands, hashes) of (key, text) rows; equal sets have equal ``same``.
+
+    The hashes themselves are given only of ``wanted`` keys, a bit table; the others then have no row.
+    """
     for batch in batches:
+        if wanted is not None:
+            batch = batch.filter(pa.array(marked(wanted.value, batch.column(0).fill_null(0).to_numpy())))
         for low in range(0, batch.num_rows, 1000):
             some = batch.slice(low, 1000)
             sets = [shingle_set(t.as_py(), words_each) for t in some.column(1)]
@@ -106,7 +112,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words_each: int) -> Iterator[pa
                 [some.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                  pa.array([registers(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
+                 pa.array([None if wanted is None else s.tobytes() for s in sets], pa.binary())],
                 names=["key", "n", "same", "bands", "hashes"])
 
 
@@ -153,11 +159,11 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
 
-def alike_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """(a, b) ids that join all sets alike by ``percent``, from distinct sets (first, n, bands, hashes)."""
+def shared_cells(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """(band, mark, cell, first, same): where distinct sets (first, same, n, bands) meet others that may be alike."""
     # A smaller set is at most n / (n + 1) like any other one.
-    able = sets.where(F.col("n") * (100 - percent) >= percent)
-    placed = able.select("first", "n", F.posexplode("bands").alias("band", "mark"))
+    placed = (sets.where(F.col("n") * (100 - percent) >= percent)
+              .select("first", "same", "n", F.posexplode("bands").alias("band", "mark")))
     who = F.xxhash64("first")
     buckets = (placed.groupBy("band", "mark")
                .agg(F.count(F.lit(1)).alias("members"), F.bit_xor(who).alias("who"),
@@ -170,29 +176,36 @@ def alike_links(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     cells = F.when(F.col("blocks") <= 2, F.array(F.lit(0).cast("long"))).otherwise(F.transform(
         F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != block),
         lambda other: F.least(other, block) * F.col("blocks") + F.greatest(other, block)))
-    members = placed.join(once, ["band", "mark"]).select("first", "band", "mark", F.explode(cells).alias("cell"))
-    rows = (members.join(able, "first").select("band", "mark", "cell", "first", "n", "bands", "hashes")
-            .repartition("band", "mark", "cell").sortWithinPartitions("band", "mark", "cell"))
-    return rows.mapInArrow(lambda batches: _links(batches, percent), "a long, b long")
+    return placed.join(once, ["band", "mark"]).select("band", "mark", F.explode(cells).alias("cell"), "first", "same")
 
 
 def overlap_groups(documents: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n, component): each row's number of shingles and the smallest key it is linked to, itself included.
 
-    Sets are written once to the folder shared by all executors and read from there.
+    A first pass over the texts keeps their registers, a second one the full
+    sets of those that share a band with another text.
     """
     spark = documents.sparkSession
-    path = new_work_dir(spark, "shingle-sets")
+    path = new_work_dir(spark, "overlap")
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"))
-    rows.mapInArrow(lambda batches: _sketches(batches, words_each),
-                    "key long, n long, same binary, bands array<long>, hashes binary").write.parquet(path)
-    sketches = spark.read.parquet(path)
+    columns = "key long, n long, same binary, bands array<long>, hashes binary"
+    rows.mapInArrow(lambda batches: _sketches(batches, words_each), columns).drop("hashes").write.parquet(
+        f"{path}/registers")
+    sketches = spark.read.parquet(f"{path}/registers")
     firsts = (sketches.where(F.col("key").isNotNull() & F.col("same").isNotNull())
               .groupBy("same").agg(F.min("key").alias("first")))
     chosen = sketches.join(firsts.withColumnRenamed("same", "first_same"),
                            (F.col("key") == F.col("first")) & (F.col("same") == F.col("first_same")))
-    components = connected_components(alike_links(chosen.select("first", "n", "bands", "hashes"), percent))
+    shared_cells(chosen.select("first", "same", "n", "bands"), percent).write.parquet(f"{path}/cells")
+    cells = spark.read.parquet(f"{path}/cells")
+
+    wanted = spark.sparkContext.broadcast(bit_table(cells.select("first"), "first"))
+    sets = (rows.mapInArrow(lambda batches: _sketches(batches, words_each, wanted), columns)
+            .withColumnsRenamed({"key": "first"}))
+    meetings = (cells.join(sets, ["first", "same"]).select("band", "mark", "cell", "first", "n", "bands", "hashes")
+                .repartition("band", "mark", "cell").sortWithinPartitions("band", "mark", "cell"))
+    components = connected_components(meetings.mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
     groups = firsts.join(components, F.col("first") == F.col("id"), "left").select(
         F.col("same").alias("group_same"), F.coalesce("component", "first").alias("component"))
     return (sketches.select("key", "n", "same").join(groups, F.col("same") == F.col("group_same"), "left")

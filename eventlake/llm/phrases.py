@@ -9,9 +9,10 @@ each part, and of each phrase that is one word longer, without a hash table.
 
 Every word position adds the one window of up to ``longest`` words that
 starts there, and all shorter phrases are counted from the windows' beginnings.
-A window ends early where two neighbouring words are too rare as a pair: no
-phrase across them can be frequent. The frequent pairs stand in a bit table
-of fixed size, in which a pair may seem frequent by mistake but never rare.
+A window ends where no frequent phrase can go on: pairs of words are counted
+first, then phrases of three words whose pairs are both frequent, and so on.
+These counts go by hash and only say, in bit tables of fixed size, which
+phrases may be frequent; the phrases themselves are counted by their words.
 
 Texts are lower-cased in A-Z and cut at punctuation and line ends; phrases
 never cross a cut. A NULL or empty text has no words, a NULL language counts
@@ -31,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.llm.bits import bit_table, marked
 from eventlake.operators.versions import new_work_dir
 from eventlake.sources.tables import read_table
 
@@ -41,9 +43,7 @@ KEPT_PER_LANGUAGE = 2000
 COVERED_PERCENT = 80
 UNKNOWN_LANGUAGE = "und"
 
-# Bits of the table of frequent pairs; it has the same size for any corpus.
-PAIR_BITS = 1 << 26
-# Bytes of text tokenised at once, and distinct pairs or windows held before they are handed on.
+# Bytes of text tokenised at once, and distinct phrases held before they are handed on.
 TEXT_BLOCK = 8 << 20
 HELD_KEYS = 1 << 21
 
@@ -92,16 +92,26 @@ class Words:
         self.follows = np.zeros(len(starts), bool)
         self.follows[:-1] = (piece[1:] == piece[:-1]) & (doc[1:] == doc[:-1])
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """(position, hash of language and both words) of every word with a follower."""
+    def open_phrases(self, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many words from each word on may be a frequent phrase, and where one more word is worth counting.
+
+        ``tables`` hold the frequent phrases of 2, 3, ... words. Returns the
+        lengths, then positions and hashes of the next longer phrases.
+        """
         def hashes(values: pa.Array) -> np.ndarray:
             return np.array([xxhash.xxh64_intdigest(v) for v in values.to_pylist()], np.uint64)
 
-        at = np.flatnonzero(self.follows)
-        word = hashes(self.distinct)[self.ids] if len(self.ids) else np.empty(0, np.uint64)
-        mixed = (hashes(self.languages)[self.language[at]] + word[at]) * _MIX
-        mixed = ((mixed ^ (mixed >> np.uint64(31))) + word[at + 1]) * _MIX
-        return at, mixed ^ (mixed >> np.uint64(29))
+        word = hashes(self.distinct)[self.ids]
+        phrase = hashes(self.languages)[self.language] + word
+        lengths = np.ones(len(word), np.int8)
+        for size in range(2, len(tables) + 3):
+            frequent = lengths == size - 1
+            at = np.flatnonzero(self.follows[:-1] & frequent[:-1] & (lengths[1:] >= size - 1))
+            mixed = (phrase[at] ^ (phrase[at] >> np.uint64(31))) * _MIX + word[at + size - 1]
+            phrase[at] = mixed * _MIX
+            if size < len(tables) + 2:
+                lengths[at[marked(tables[size - 2], phrase[at])]] = size
+        return lengths, at, phrase[at]
 
 
 def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,55 +121,57 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(pair, n): how often each pair of neighbours occurs in the partition, in parts of bounded size."""
+def _hash_counts(batches: Iterator[pa.RecordBatch], tables) -> Iterator[pa.RecordBatch]:
+    """(phrase, n): how often each open phrase occurs in the partition, by hash, in parts of bounded size."""
+
+    def part() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["phrase", "n"])
+
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for block in _text_blocks(batches):
-        found = Words(*block).pairs()[1]
-        keys, counts = _counted(np.append(keys, found), np.append(counts, np.ones(len(found), np.int64)))
+        words = Words(*block)
+        if len(words.ids):
+            found = words.open_phrases(tables.value)[2]
+            keys, counts = _counted(np.append(keys, found), np.append(counts, np.ones(len(found), np.int64)))
         if len(keys) > HELD_KEYS:
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+            yield part()
             keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+    yield part()
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """The bit table of all pairs of neighbouring words that occur ``least`` times or more."""
-    bit = F.pmod("pair", F.lit(PAIR_BITS))
-    words = (texts.mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least)
-             .groupBy(F.shiftright(bit, 6).alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(pair, {PAIR_BITS}) % 64 as int))")).alias("bits")).toArrow())
-    table = np.zeros(PAIR_BITS // 64, np.int64)
-    table[words["at"].to_numpy()] = words["bits"].to_numpy()
-    return table.view(np.uint64)
+def frequent_tables(texts: DataFrame, least: int, longest: int) -> list[np.ndarray]:
+    """Bit tables of the phrases of 2, 3, ... words, but for the longest, that occur ``least`` times or more."""
+    tables: list[np.ndarray] = []
+    while len(tables) < longest - 2:
+        sent = texts.sparkSession.sparkContext.broadcast(tables)
+        counts = texts.mapInArrow(lambda batches, sent=sent: _hash_counts(batches, sent), "phrase long, n long")
+        tables = [*tables, bit_table(counts.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least),
+                                     "phrase")]
+        sent.unpersist()
+    return tables
 
 
-def _windows(words: Words, table: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(words: Words, tables: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(rows of language and word numbers, -1 beyond a window's end; their counts) of the distinct windows."""
-    at, pair = words.pairs()
-    spot = pair.view(np.int64) % PAIR_BITS
-    known = (table[spot >> 6] >> (spot & 63).astype(np.uint64)) & np.uint64(1) == 1
-    joined = np.zeros(len(words.ids) + longest, bool)
-    joined[at[known]] = True
+    longest = len(tables) + 2
+    lengths, at, _ = words.open_phrases(tables)
+    lengths[at] = longest
     ids = np.append(words.ids, np.zeros(longest, words.ids.dtype))
-    columns, open_ = [words.language.astype(np.int32)], np.ones(len(words.ids), bool)
-    for step in range(longest):
-        columns.append(np.where(open_, ids[step:step + len(open_)], -1).astype(np.int32))
-        open_ = open_ & joined[step:step + len(open_)]
+    columns = [words.language.astype(np.int32)]
+    columns += [np.where(lengths > step, ids[step:step + len(lengths)], -1).astype(np.int32) for step in range(longest)]
     order = np.lexsort(columns)
     rows = np.stack(columns, 1)[order]
     starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1)))
     return rows[starts], np.diff(np.append(starts, len(rows)))
 
 
-def _window_counts(batches: Iterator[pa.RecordBatch], table, longest: int) -> Iterator[pa.RecordBatch]:
+def _window_counts(batches: Iterator[pa.RecordBatch], tables) -> Iterator[pa.RecordBatch]:
     """(lang, phrase, n): the distinct windows of each block of text."""
     for block in _text_blocks(batches):
         words = Words(*block)
         if not len(words.ids):
             continue
-        rows, counts = _windows(words, table.value, longest)
+        rows, counts = _windows(words, tables.value)
         parts = [words.distinct.take(pa.array(c, mask=c < 0)) for c in rows.T[1:]]
         phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
         yield pa.RecordBatch.from_arrays(
@@ -176,13 +188,13 @@ def phrase_counts(documents: DataFrame, path: str, least: int = LEAST_COUNT, lon
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                              F.col(text).cast("binary").alias("text"))
-    table = spark.sparkContext.broadcast(frequent_pairs(texts, least))
-    texts.mapInArrow(lambda batches: _window_counts(batches, table, longest),
+    tables = spark.sparkContext.broadcast(frequent_tables(texts, least, longest))
+    texts.mapInArrow(lambda batches: _window_counts(batches, tables),
                      "lang string, phrase string, n long").write.parquet(f"{path}/windows")
     windows = spark.read.parquet(f"{path}/windows")
-    table.unpersist()
+    tables.unpersist()
     beginning = F.explode(F.sequence(F.lit(1), F.size(F.split("phrase", " ")))).alias("words")
-    counts = (windows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).select("lang", "phrase", "n", beginning)
+    counts = (windows.select("lang", "phrase", "n", beginning)
               .groupBy("lang", F.expr("substring_index(phrase, ' ', words)").alias("phrase"), "words")
               .agg(F.sum("n").alias("f")).where(F.col("f") >= least))
     return counts, windows.groupBy("lang").agg(F.sum("n").alias("n"))
@@ -192,7 +204,7 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, longest: int =
                  kept: int = KEPT_PER_LANGUAGE, text: str = "text", lang: str = "lang") -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): each language's ``kept`` best phrases of two words or more.
 
-    ``a`` is the phrase's count, ``l`` and ``r`` those of its two parts at
+    ``longest`` is two or more. ``a`` is the phrase's count, ``l`` and ``r`` those of its two parts at
     the cut that makes for the lowest score, 2,000,000 a / (l + r), and ``n``
     the number of words of the language.
     """
