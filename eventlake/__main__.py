@@ -53,8 +53,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"eventlake-{args.job}").getOrCreate()
     if args.job == REFRESH:
-        _, version = refresh_archive(spark, read_table(spark, args.root, "feed_sources"), args.out, datetime.now())
-        print("nothing published" if version is None else f"published version {version}")
+        run = refresh_archive(spark, read_table(spark, args.root, "feed_sources"), args.out, datetime.now())
+        print(f"{run.listed} files listed, {run.pending} pending, {run.fetched} fetched; "
+              + ("nothing published" if run.version is None else f"published version {run.version}"))
         return 0
     jobs[args.job](spark, args.root).write.mode("overwrite").parquet(args.out)
     return 0

@@ -95,21 +95,29 @@ def publish_build(spark: SparkSession, build_dir: str, publish: VersionedStore)
                                   FATALITIES_VIEW: stage_fatalities(bases["fatalities"])})
 
 
-def build_and_publish(spark: SparkSession, raw_paths: dict[str, str | list[str]], publish: VersionedStore,
-                      now: datetime) -> tuple[DataFrame, int | None]:
-    """Build all datasets, check them, and publish a new version only if every check passes.
+def publish_if_sound(spark: SparkSession, build_dir: str, publish: VersionedStore) -> tuple[DataFrame, int | None]:
+    """Check a stored build and publish it only if every check passes.
 
     Returns the check results (a small DataFrame) and the published version
     number, or None when nothing was published.
     """
-    build_dir = new_work_dir(spark, "build")
-    store_build(spark, raw_paths, build_dir, now)
     results = check_build(spark, build_dir)
     collected = results.collect()
     passed = all(r["passed"] for r in collected)
     return spark.createDataFrame(collected, results.schema), publish_build(spark, build_dir, publish) if passed else None
 
 
+def build_and_publish(spark: SparkSession, raw_paths: dict[str, str | list[str]], publish: VersionedStore,
+                      now: datetime) -> tuple[DataFrame, int | None]:
+    """Build all datasets, check them, and publish a new version only if every check passes.
+
+    Returns the check results and the published version number, or None.
+    """
+    build_dir = new_work_dir(spark, "build")
+    store_build(spark, raw_paths, build_dir, now)
+    return publish_if_sound(spark, build_dir, publish)
+
+
 def build_without_checks(spark: SparkSession, raw_paths: dict[str, str | list[str]], publish: VersionedStore,
                          now: datetime) -> int:
     """Build all datasets and publish them whatever the checks would say; returns the version."""

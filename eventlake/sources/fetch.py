@@ -15,12 +15,18 @@ asked for.
 Destinations are plain paths or URIs of any store that pyarrow opens
 (``file``, ``hdfs``, ``s3``, ``gs``); any other one fails each file's receipt.
 
+A listing may go over several pages, each linking to the next one with a
+``rel="next"`` link. Its pages are fetched one after another in one task.
+
 URLs are ``http(s)://`` or ``file://``; ``url_map`` rewrites URL prefixes
 (for a mirror or a local copy of a remote tree) before fetching.
 """
 
 from __future__ import annotations
 
+import html
+import re
+import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -29,7 +35,7 @@ import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from eventlake.operators.versions import qualified
 
@@ -44,6 +50,7 @@ RECEIPT_SCHEMA = StructType([
 ])
 PAGE_SCHEMA = StructType([
     StructField("url", StringType()),
+    StructField("page_no", IntegerType()),
     StructField("html", StringType()),
     StructField("error", StringType()),
 ])
@@ -162,25 +169,50 @@ def fetch_files(spark: SparkSession, pending: DataFrame, dest_root: str, receipt
     return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path)
 
 
+_LINK = re.compile(r"<(?:a|link)\s[^>]*>", re.IGNORECASE)
+_NEXT = re.compile(r"""\srel\s*=\s*["']?next\b""", re.IGNORECASE)
+_HREF = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+
+
+def next_page(url: str, page: str) -> str | None:
+    """The absolute URL that a page's ``rel="next"`` link leads to, if it has one."""
+    for link in _LINK.findall(page):
+        if _NEXT.search(link) and (href := _HREF.search(link)):
+            return urllib.parse.urljoin(url, html.unescape(next(t for t in href.groups() if t is not None)))
+    return None
+
+
+def fetch_pages(url: str, url_map: dict[str, str] | None) -> Iterator[tuple[int, str | None, str | None]]:
+    """(page number, html, error) of a listing's pages; an error ends the listing, and so does a page seen before."""
+    seen: set[str] = set()
+    page_url: str | None = url
+    while page_url is not None and page_url not in seen:
+        seen.add(page_url)
+        try:
+            with _open_url(resolve(page_url, url_map)) as src:
+                page = src.read().decode("utf-8", errors="replace")
+        except Exception as err:
+            yield len(seen), None, f"{type(err).__name__}: {err}"
+            return
+        yield len(seen), page, None
+        page_url = next_page(page_url, page)
+
+
 def _page_batches(url_map: dict[str, str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for url in pdf["url"]:
-                try:
-                    with _open_url(resolve(url, url_map)) as src:
-                        out.append((url, src.read().decode("utf-8", errors="replace"), None))
-                except Exception as err:
-                    out.append((url, None, f"{type(err).__name__}: {err}"))
-            yield pd.DataFrame(out, columns=["url", "html", "error"])
+                for page in fetch_pages(url, url_map):
+                    yield pd.DataFrame([(url, *page)], columns=["url", "page_no", "html", "error"])
 
     return run
 
 
 def fetch_listing_pages(sources: DataFrame, url_map: dict[str, str] | None = None) -> DataFrame:
-    """Fetch the index page of each directory source, once per distinct URL.
+    """Fetch all index pages of each directory source, each distinct URL once.
 
-    Returns ``(url, html, error)``; other source types are not fetched.
+    Returns ``(url, page_no, html, error)`` with the source's URL on each of its
+    pages, numbered from 1; other source types are not fetched.
     """
     urls = sources.where(F.col("type") == "directory").select("url").distinct()
     return urls.mapInPandas(_page_batches(url_map), PAGE_SCHEMA)
