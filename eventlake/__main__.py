@@ -16,11 +16,27 @@ import inspect
 import sys
 from datetime import datetime
 
-from eventlake.plans import approx, fatalities, geo, ingest, learning, marts, narratives, quality, tracks, typing_report
+from eventlake.plans import (
+    approx,
+    corridors,
+    fatalities,
+    forecast,
+    geo,
+    history,
+    ingest,
+    learning,
+    marts,
+    narratives,
+    quality,
+    tracks,
+    typing_report,
+    zones,
+)
 from eventlake.plans.refresh import refresh_archive
 from eventlake.sources.tables import read_table
 
-MODULES = (ingest, quality, marts, fatalities, tracks, geo, approx, narratives, learning, typing_report)
+MODULES = (ingest, quality, marts, fatalities, tracks, geo, approx, narratives, learning, typing_report, history, zones,
+           forecast, corridors)
 REFRESH = "refresh_archive"
 
 
