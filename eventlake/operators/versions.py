@@ -74,6 +74,11 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path`` with these columns, empty when nothing was written there."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class VersionedStore:
     """A directory of numbered versions, each holding one or more named tables."""
 

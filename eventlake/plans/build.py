@@ -21,10 +21,9 @@ from eventlake.operators.versions import VersionedStore, new_work_dir
 from eventlake.sources.datasets import RAW_COLUMNS
 from eventlake.sources.csv_source import (
     file_headers,
-    header_groups,
     load_csv,
     read_loaded,
-    scan_groups,
+    scan_files,
     write_load,
 )
 
@@ -77,8 +76,7 @@ def store_build(spark: SparkSession, raw_paths: dict[str, str | list[str]], buil
     for dataset, paths in raw_paths.items():
         path = f"{build_dir}/headers/dataset={dataset}"
         file_headers(spark, paths).withColumn("src_file", F.element_at(F.split("path", "/"), -1)).write.parquet(path)
-        groups = header_groups(spark.read.parquet(path))
-        write_load(scan_groups(spark, groups, now, RAW_COLUMNS.get(dataset)), f"{build_dir}/{dataset}")
+        write_load(scan_files(spark, spark.read.parquet(path), now, RAW_COLUMNS.get(dataset)), f"{build_dir}/{dataset}")
 
 
 def check_build(spark: SparkSession, build_dir: str, datasets: tuple[str, ...] = checks.DATASETS) -> DataFrame:
@@ -159,7 +157,7 @@ def load_incremental(spark: SparkSession, paths: str | list[str], store: Version
     new = listing.join(done, "src_file", "left_anti") if done is not None else listing
     if new.limit(1).count() == 0:
         return None
-    load = load_csv(spark, paths, now, headers=new.select("path", "header", "line_sep"),
+    load = load_csv(spark, paths, now, headers=new.select("path", "file", "header", "line_sep"),
                     preferred_order=preferred_order)
     files = new.select("src_file")
     rows = load.rows

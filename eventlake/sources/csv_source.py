@@ -4,19 +4,21 @@ Spark's CSV reader maps columns by position, so one scan over files headed
 ``A,B,C`` and ``B,A,D`` would silently put values in the wrong columns. The
 loader therefore:
 
-1. lists the files (``binaryFile`` with only ``path`` selected, so no file
-   content is read) and reads each file's first line on the executors,
-2. groups the files by (upper-cased header, line ending) - the plan grows
-   with the number of distinct headers, not of files,
-3. scans each group with an all-string schema named after its header, in
-   RFC 4180 mode with multi-line records, and
-4. unions the groups by name, filling columns a group lacks with NULL.
-
-Records with the wrong number of fields are set aside rather than loaded:
-the scan runs in ``PERMISSIVE`` mode with a corrupt-record column, and a
-row is a reject exactly when that column is set. Because the base table is
-written from a scan of every column, column pruning can never let a
-malformed record back in.
+1. lists the files (``binaryFile`` without the content column, so no file
+   is read whole) and reads each file's first line on the executors,
+2. scans all files whose headers are equally long, and whose lines end
+   alike, at once into numbered columns, in RFC 4180 mode with multi-line
+   records: fifty column orders need no more scans than one, and
+3. puts each field in its place by its file's header; columns that a file
+   lacks are NULL.
+
+Two kinds of records are set aside rather than loaded. A malformed one has the
+wrong number of fields: the scan runs in ``PERMISSIVE`` mode with a
+corrupt-record column, which is set in exactly these rows. An undecodable one
+isn't valid UTF-8: files are read byte by character, so a record's bytes can be
+tested before they become text, and the bytes themselves are kept for repair.
+Because the base table is written from a scan of every column, column pruning
+can never let either kind back in.
 """
 
 from __future__ import annotations
@@ -24,41 +26,43 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from eventlake.operators.versions import read_if_there
+
 CORRUPT = "_corrupt_record"
+LOADED, REJECTED, UNDECODABLE = "loaded", "rejected", "undecodable"
 HEADER_SCHEMA = StructType([
     StructField("path", StringType()),
+    StructField("file", StringType()),
     StructField("header", ArrayType(StringType())),
     StructField("line_sep", StringType()),
 ])
 _BOM = "﻿"
 
 
-def _open_binary(path: str):
-    """Open a file given as a URI on any file system pyarrow knows, decompressing gzip."""
+def _open_binary(uri: str):
+    """Open a file given as an encoded URI on any file system pyarrow knows, decompressing gzip."""
     from pyarrow import fs as pafs
 
-    filesystem, inner = pafs.FileSystem.from_uri(path)
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
     stream = filesystem.open_input_stream(inner, compression=None)
-    return gzip.GzipFile(fileobj=stream) if path.endswith(".gz") else stream
+    return gzip.GzipFile(fileobj=stream) if uri.endswith(".gz") else stream
 
 
-def read_header(path: str, max_bytes: int = 1 << 20) -> tuple[list[str], str]:
+def read_header(uri: str, max_bytes: int = 1 << 20) -> tuple[list[str], str]:
     """The header names and line ending of one CSV file (reads only its first line)."""
-    with _open_binary(path) as f:
+    with _open_binary(uri) as f:
         head = f.read(max_bytes)
-        while b"\n" not in head and len(head) == max_bytes:
-            more = f.read(max_bytes)
-            if not more:
-                break
+        while b"\n" not in head and (more := f.read(max_bytes)):
             head += more
     first, _, _ = head.partition(b"\n")
     line_sep = "\r\n" if first.endswith(b"\r") else "\n"
@@ -71,101 +75,119 @@ def read_header(path: str, max_bytes: int = 1 << 20) -> tuple[list[str], str]:
 
 def _headers_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        headers, seps = [], []
-        for p in paths:
-            names, sep = read_header(p)
-            headers.append(names)
-            seps.append(sep)
-        yield pa.RecordBatch.from_pydict(
-            {"path": paths, "header": headers, "line_sep": seps},
-            schema=pa.schema([("path", pa.string()), ("header", pa.list_(pa.string())),
-                              ("line_sep", pa.string())]))
+        headers = [read_header(uri) for uri in batch.column("file").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array([names for names, _ in headers], pa.list_(pa.string())),
+             pa.array([line_sep for _, line_sep in headers], pa.string())], names=["path", "file", "header", "line_sep"])
 
 
 def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per matching file: its path, upper-cased header names and line ending.
 
-    Raises when the paths match no file, or one without any bytes: Spark
-    leaves those out of every scan, so they would be missed in silence.
+    ``file`` is the path as an encoded URI, which is how a scan's metadata spells it. Raises when the
+    paths match no file, or one without any bytes: Spark leaves those out of
+    every scan, so they would be missed in silence.
     """
-    listing = spark.read.format("binaryFile").load(paths).select("path")
+    listing = spark.read.format("binaryFile").load(paths).select("path", F.col("_metadata.file_path").alias("file"))
     if (empty := len(listing.inputFiles()) - listing.count()) > 0:
         raise ValueError(f"{empty} of the CSV files at {paths} have no bytes, not even a gzip header")
     return listing.mapInArrow(_headers_of_batches, HEADER_SCHEMA)
 
 
+def _scan(spark: SparkSession, paths: list[str], fields: int, line_sep: str) -> DataFrame:
+    """Records in columns ``c0``, ``c1``, ... that hold one character for each byte of the file."""
+    names = [*(f"c{i}" for i in range(fields)), CORRUPT]
+    return (spark.read.schema(StructType([StructField(n, StringType()) for n in names]))
+            .option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .option("encoding", "ISO-8859-1")
+            .option("lineSep", line_sep)
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("enforceSchema", True)
+            .csv(paths).withColumn("file", F.col("_metadata.file_path")))
+
+
+def _text(column: str) -> Column:
+    """The text that a field's bytes spell; it isn't valid where they aren't."""
+    c = F.col(column)
+    return F.when(F.char_length(c) == F.octet_length(c), c).otherwise(F.encode(c, "ISO-8859-1").cast("string"))
+
+
 @dataclass
 class CsvLoad:
-    """A lazily evaluated load: every parsed record, flagged good or rejected."""
+    """A lazily evaluated load: every parsed record, good, malformed or undecodable."""
 
     records: DataFrame
     columns: list[str]
+    # URI and line ending of each file, by path.
+    files: dict[str, tuple[str, str]]
 
     @property
     def rows(self) -> DataFrame:
         """Well-formed records: the header columns, ``src_file`` and ``etl_inserted_at``."""
-        return self.records.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+        return self.records.where(F.col("status") == LOADED).drop(CORRUPT, "status", "path")
 
     @property
     def rejects(self) -> DataFrame:
         """Malformed records kept aside with their file: ``src_file`` and the raw text."""
-        return self.records.where(F.col(CORRUPT).isNotNull()).select(
-            "src_file", F.col(CORRUPT).alias("record"))
+        return self.records.where(F.col("status") == REJECTED).select("src_file", F.col(CORRUPT).alias("record"))
 
+    def undecodable(self, paths: list[str]) -> DataFrame:
+        """(src_file, record) of the records in some of the files that aren't valid UTF-8, byte for byte."""
+        spark, out = self.records.sparkSession, None
+        for line_sep in sorted({self.files[p][1] for p in paths}):
+            # With one column only, nearly every record counts as malformed and comes with its whole text.
+            raw = _scan(spark, [p for p in paths if self.files[p][1] == line_sep], 1, line_sep)
+            record = F.encode(F.coalesce(CORRUPT, "c0"), "ISO-8859-1")
+            found = raw.select("file", record.alias("record")).where(~F.is_valid_utf8(F.col("record").cast("string")))
+            out = found if out is None else out.unionByName(found)
+        names = spark.createDataFrame([(self.files[p][0], p.rsplit("/", 1)[-1]) for p in paths], "file string, src_file string")
+        return out.join(names, "file").select("src_file", "record")
 
-def scan_groups(spark: SparkSession, groups: list[tuple[list[str], str, list[str]]],
-                now: datetime | None, preferred_order: list[str] | None = None) -> CsvLoad:
-    """Scan each (header, line ending, paths) group and union the results by name.
+
+def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = None,
+               preferred_order: list[str] | None = None) -> CsvLoad:
+    """Scan the files of ``headers`` (as ``file_headers`` gives them) into one table, aligned by column name.
 
     Output columns follow ``preferred_order`` where it names them, then any
-    others in the order the files first show them.
+    others in the order the files first show them. Paths and distinct
+    headers reach the driver, which hands Spark the paths to scan.
     """
-    all_columns: list[str] = []
-    frames = []
-    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    for header, line_sep, paths in groups:
-        for name in header:
-            if name not in all_columns:
-                all_columns.append(name)
-        schema = StructType([StructField(n, StringType()) for n in header]
-                            + [StructField(CORRUPT, StringType())])
-        df = (spark.read.schema(schema)
-              .option("header", True)
-              .option("multiLine", True)
-              .option("escape", '"')
-              .option("lineSep", line_sep)
-              .option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT)
-              .option("enforceSchema", True)
-              .csv(paths))
-        src = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-        frames.append(df.select(*[F.col(f"`{n}`") for n in header], F.col(CORRUPT),
-                                src.alias("src_file")))
-    if not frames:
+    files = headers.orderBy("path").collect()
+    if not files:
         raise ValueError("no CSV files to load")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    layouts = list(dict.fromkeys(tuple(r["header"]) for r in files))
+    names = list(dict.fromkeys(n for layout in layouts for n in layout))
     if preferred_order:
-        known = [c for c in preferred_order if c in all_columns]
-        all_columns = known + [c for c in all_columns if c not in known]
-    out = out.select(*[F.col(f"`{c}`") for c in all_columns], "src_file", CORRUPT,
-                     stamp.alias("etl_inserted_at"))
-    return CsvLoad(out, all_columns)
-
-
-def header_groups(headers: DataFrame) -> list[tuple[list[str], str, list[str]]]:
-    """Collect the distinct (header, line ending) groups with their file paths.
-
-    Only paths and headers reach the driver; groups are ordered by their
-    first path so the resulting column order is stable.
-    """
-    rows = (headers.groupBy("header", "line_sep")
-            .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-            .collect())
-    groups = [(list(r["header"]), r["line_sep"], list(r["paths"])) for r in rows]
-    return sorted(groups, key=lambda g: g[2][0])
+        names.sort(key=lambda n: preferred_order.index(n) if n in preferred_order else len(preferred_order))
+    numbers = {layout: i for i, layout in enumerate(layouts)}
+    places = json.dumps([[layout.index(n) if n in layout else -1 for n in names] for layout in layouts])
+    place = F.from_json(F.lit(places), "array<array<int>>")[F.col("layout")]
+    known = spark.createDataFrame([(r["file"], r["path"], numbers[tuple(r["header"])]) for r in files],
+                                  "file string, path string, layout int")
+    shapes: dict[tuple[int, str], list[str]] = {}
+    for r in files:
+        shapes.setdefault((len(r["header"]), r["line_sep"]), []).append(r["path"])
+
+    out = None
+    for (fields, line_sep), paths in sorted(shapes.items()):
+        texts = [_text(f"c{i}") for i in range(fields)]
+        # A comma between the fields keeps the bytes of one from completing those of another.
+        rows = _scan(spark, paths, fields, line_sep).select(
+            "file", F.make_valid_utf8(_text(CORRUPT)).alias(CORRUPT), F.array(*texts).alias("fields"),
+            F.is_valid_utf8(F.concat_ws(",", *texts)).alias("decodable"))
+        out = rows if out is None else out.unionByName(rows)
+    status = (F.when(~F.col("decodable"), F.lit(UNDECODABLE)).when(F.col(CORRUPT).isNotNull(), F.lit(REJECTED))
+              .otherwise(F.lit(LOADED)))
+    values = F.when(F.col("decodable"), F.col("fields"))
+    stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    records = out.join(known, "file").select("path", CORRUPT, status.alias("status"), values.alias("fields"), place.alias("place"))
+    records = records.select(*[F.get("fields", F.get("place", F.lit(i))).alias(n) for i, n in enumerate(names)],
+                             F.element_at(F.split("path", "/"), -1).alias("src_file"), "path", CORRUPT, "status",
+                             stamp.alias("etl_inserted_at"))
+    return CsvLoad(records, names, {r["path"]: (r["file"], r["line_sep"]) for r in files})
 
 
 def load_csv(spark: SparkSession, paths: str | list[str], now: datetime | None = None,
@@ -173,14 +195,10 @@ def load_csv(spark: SparkSession, paths: str | list[str], now: datetime | None =
     """Load gzip CSV files with drifting headers, aligned by name, all columns strings.
 
     An empty field, quoted or not, is NULL; values are not trimmed. A glob
-    with no match and an unreadable gzip both raise.
+    with no match and an unreadable gzip both raise. Rows are stamped with the
+    current time unless ``now`` is given.
     """
-    hdrs = headers if headers is not None else file_headers(spark, paths)
-    return scan_groups(spark, header_groups(hdrs), now, preferred_order)
-
-
-LOADED = "loaded"
-REJECTED = "rejected"
+    return scan_files(spark, file_headers(spark, paths) if headers is None else headers, now, preferred_order)
 
 
 def write_load(load: CsvLoad, path: str) -> None:
@@ -188,29 +206,35 @@ def write_load(load: CsvLoad, path: str) -> None:
 
     Rows land under ``status=loaded`` and malformed records, with their file
     and raw text, under ``status=rejected``; both come from the same parse,
-    so the gzip files are read once.
+    so the gzip files are read once. Files with undecodable records are named
+    under ``status=undecodable``, and only they are read again, for the bytes.
     """
-    status = F.when(F.col(CORRUPT).isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED))
-    (load.records.withColumn("status", status).withColumnRenamed(CORRUPT, "record")
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+    records = load.records.withColumnRenamed(CORRUPT, "record")
+    records.write.mode("overwrite").partitionBy("status").parquet(path)
     # Files without records leave no partition; an empty part file keeps the columns readable.
-    (load.records.withColumnRenamed(CORRUPT, "record").limit(0)
-     .write.mode("append").parquet(f"{path}/status={LOADED}"))
+    records.drop("status").limit(0).write.mode("append").parquet(f"{path}/status={LOADED}")
+    spark = load.records.sparkSession
+    found = read_status(spark, path, UNDECODABLE, "path string").distinct().collect()
+    if found:
+        load.undecodable([r["path"] for r in found]).write.parquet(f"{path}/{UNDECODABLE}")
 
 
 def read_loaded(spark: SparkSession, path: str, keep_src_file: bool = False) -> DataFrame:
     """The base table of a written load: well-formed rows only."""
-    df = spark.read.parquet(f"{path}/status={LOADED}").drop("record")
+    df = spark.read.parquet(f"{path}/status={LOADED}").drop("record", "path")
     return df if keep_src_file else df.drop("src_file")
 
 
+def read_status(spark: SparkSession, path: str, status: str, schema: str) -> DataFrame:
+    """Columns of the records with a status in a written load; empty when there were none."""
+    return read_if_there(spark, f"{path}/status={status}", schema)
+
+
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """The malformed records of a written load; empty when there were none."""
-    schema = StructType([StructField("src_file", StringType()), StructField("record", StringType())])
-    full = f"{path}/status={REJECTED}"
-    try:
-        return spark.read.parquet(full).select("src_file", "record")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    """The malformed records of a written load with their file: (src_file, record)."""
+    return read_status(spark, path, REJECTED, "src_file string, record string")
+
+
+def read_undecodable(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a written load that aren't valid UTF-8, as bytes with their file: (src_file, record)."""
+    return read_if_there(spark, f"{path}/{UNDECODABLE}", "src_file string, record binary")

@@ -12,7 +12,7 @@ import pytest
 from eventlake.operators import tracker as trk
 from eventlake.operators.versions import VersionedStore
 from eventlake.plans.fetching import fetch_pending
-from eventlake.sources.csv_source import load_csv, read_loaded, read_rejects, write_load
+from eventlake.sources.csv_source import load_csv, read_loaded, read_rejects, read_undecodable, write_load
 
 
 def _gz(path: str, text: str) -> None:
@@ -48,6 +48,40 @@ def test_columns_align_by_name_and_bad_records_are_set_aside(spark, csv_dir):
     assert sorted(r.src_file for r in read_rejects(spark, out).collect()) == ["a.csv.gz", "b.csv.gz"]
 
 
+def test_records_that_are_not_utf8_are_kept_as_bytes_and_their_neighbours_stay(spark, tmp_path):
+    """Made-up corruption: single bytes of Latin-1 inside UTF-8 files."""
+    files = {
+        "a b.csv.gz": b'A,B\n1,"x, \xe9 ""q"""\n2,\xc3\xa9\xef\xbf\xbd\n3,"l1\nl2\xe9"\n4,ok\n\xc3,\xa9\n',
+        "crlf+1.csv.gz": b'\xef\xbb\xbfB,A\r\n"two\r\nlines",5\r\n\xff,6\r\n\xff,6\r\n7\r\n',
+    }
+    for name, data in files.items():
+        with gzip.open(tmp_path / name, "wb") as f:
+            f.write(data)
+    out = str(tmp_path / "out")
+    write_load(load_csv(spark, f"{tmp_path}/*.csv.gz"), out)
+    rows = {(r.src_file, r.A, r.B) for r in read_loaded(spark, out, keep_src_file=True).collect()}
+    assert rows == {("a b.csv.gz", "2", "é\ufffd"), ("a b.csv.gz", "4", "ok"), ("crlf+1.csv.gz", "5", "two\r\nlines")}
+    assert sorted((r.src_file, bytes(r.record)) for r in read_undecodable(spark, out).collect()) == [
+        ("a b.csv.gz", b'1,"x, \xe9 ""q"""'), ("a b.csv.gz", b'3,"l1\nl2\xe9"'), ("a b.csv.gz", b"\xc3,\xa9"),
+        ("crlf+1.csv.gz", b"\xff,6"), ("crlf+1.csv.gz", b"\xff,6")]
+    assert [tuple(r) for r in read_rejects(spark, out).collect()] == [("crlf+1.csv.gz", "7")]
+    # Nothing is left of them once the files are sound.
+    for name in files:
+        _gz(str(tmp_path / name), "A,B\n1,2\n")
+    write_load(load_csv(spark, f"{tmp_path}/*.csv.gz"), out)
+    assert read_undecodable(spark, out).count() == 0 and read_loaded(spark, out).count() == 2
+
+
+def test_column_orders_share_one_scan(spark, tmp_path):
+    names = list("ABCDEFGH")
+    for i in range(12):
+        order = names[i % 8:] + names[:i % 8]
+        _gz(str(tmp_path / f"{i}.csv.gz"), ",".join(order) + "\n" + ",".join(f"{n}{i}" for n in order) + "\n")
+    load = load_csv(spark, f"{tmp_path}/*.csv.gz")
+    assert load.records._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(tuple(r)[:8] for r in load.rows.collect()) == sorted(tuple(f"{n}{i}" for n in names) for i in range(12))
+
+
 def test_empty_glob_and_broken_gzip_raise(spark, csv_dir):
     with pytest.raises(Exception):
         load_csv(spark, f"{csv_dir}/nothing*.csv.gz")
@@ -128,15 +162,6 @@ def test_http_download_through_stubbed_transport(monkeypatch):
         assert f.read(1) == b"x"
 
 
-def test_invalid_utf8_byte_keeps_the_row(spark):
-    d = tempfile.mkdtemp(prefix="utf8-")
-    # Made-up record with a deliberately invalid UTF-8 byte in its second field.
-    with gzip.open(os.path.join(d, "x.csv.gz"), "wb") as f:
-        f.write(b"A,B\n1,caf\xe9\n2,ok\n")
-    rows = sorted((r.A, r.B) for r in load_csv(spark, f"{d}/*.csv.gz").rows.collect())
-    assert rows == [("1", "caf�"), ("2", "ok")]
-
-
 def test_listing_pages_fetched_once_per_directory_url(spark):
     from eventlake.sources.fetch import fetch_listing_pages
 
