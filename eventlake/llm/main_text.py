@@ -2,15 +2,16 @@
 
 Every text block passes points up the tree: one for being there, one for
 each comma and up to three for length, less the share of its characters
-that are link text. Its own container gets them whole, those further up a
-fraction that falls with distance. The container with the most points holds
+that are link text. Its own container gets them whole, each one further up
+half of what the one below it got. The container with the most points holds
 the article; a neighbour that scores well beside it belongs to it too. Where
 no element is marked as the article, so do paragraphs and headings beside it
 that are not links, and short sections between such parts.
 
-A form is left out unless it holds most of the page's text, as on pages that
+A form is left out unless it is wrapped around the article, as on pages that
 are one form. Menus, adverts, notices, comment threads and the like neither score
-nor appear, whether their element or their class, id or role says so. Pages
+nor appear, whether their element or their class, id or role says so; such a class
+counts for nothing on a part that holds the page's heading or all its text. Pages
 are read leniently: unclosed and crossed tags, missing ends and broken
 character references never fail.
 
@@ -21,6 +22,7 @@ is read whole and by itself, so repeated rows give equal results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -48,6 +50,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}, "a": {"a"}}
 NESTS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 
+# Elements of forms that a reader fills in or reads beside a field.
+FIELDS = frozenset("input label select".split())
+HIDDEN_FIELD = re.compile(r"""\btype\s*=\s*["']?hidden""", re.I)
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = HEADINGS | {"p", "pre", "blockquote", "li"}
 # Beside the article, a text of fewer characters may have no links, a longer one few.
@@ -84,6 +90,8 @@ class Node:
     parent: Node | None = None
     left_out: bool = False
     linked: bool = False
+    marked: bool = False
+    heads: bool = False
     block: Node | None = None
     form: Node | None = None
     points: float = 0.0
@@ -101,15 +109,23 @@ class Page:
     """A page's blocks of text in order, each under its innermost block element."""
 
     blocks: list[Block] = field(default_factory=list)
+    # All elements, each after the one that holds it.
+    nodes: list[Node] = field(default_factory=list)
+    # The innermost elements that hold a form's visible fields.
+    fields: list[Node] = field(default_factory=list)
 
 
 def _left_out(tag: str, attributes: str) -> bool:
     if tag in NOT_ARTICLE:
         return True
+    return bool(attributes) and tag not in ("html", "body", "main") and bool(
+        HIDDEN.search(re.sub(r"\b(?:class|id|href|alt|title)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)))
+
+
+def _marked(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role says that a part isn't the article's."""
     if not attributes or tag in ("html", "body", "main"):
         return False
-    if HIDDEN.search(re.sub(r"\b(?:class|id|href|alt|title)\s*=\s*(?:\"[^\"]*\"|'[^']*')", "", attributes)):
-        return True
     for value in MARK.findall(attributes):
         for name in value.strip("\"'").split():
             words = {w.lower() for w in WORD.findall(name)}
@@ -123,7 +139,9 @@ def parse(html: str) -> Page:
     page = Page()
     root = Node("")
     root.block = root
+    page.nodes.append(root)
     open_nodes, texts, linked = [root], [], 0
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal linked
@@ -142,10 +160,13 @@ def parse(html: str) -> Page:
 
     def close(tags: set[str], until: set[str] | frozenset[str]) -> None:
         """Close the innermost open element of ``tags`` unless one of ``until`` holds it."""
+        if not any(opened[t] for t in tags):
+            return
         for i in range(len(open_nodes) - 1, 0, -1):
             if open_nodes[i].tag in tags:
                 if any(n.tag in BLOCKS for n in open_nodes[i:]):
                     end_block()
+                opened.subtract(n.tag for n in open_nodes[i:])
                 del open_nodes[i:]
                 return
             if open_nodes[i].tag in until:
@@ -163,6 +184,13 @@ def parse(html: str) -> Page:
             continue
         if name == "br":
             add("\n")
+        if name in FIELDS and not HIDDEN_FIELD.search(m["rest"]):
+            page.fields.append(open_nodes[-1])
+        if name in ("main", "h1"):
+            # What holds the page's heading or main part isn't beside the article, whatever its class says.
+            holder = open_nodes[-1]
+            while holder is not None and not holder.heads:
+                holder.heads, holder.marked, holder = True, False, holder.parent
         if name in BLOCKS:
             close({"p"}, {"table", "td", "th", "button", "object"})
             end_block()
@@ -172,24 +200,17 @@ def parse(html: str) -> Page:
         if name not in EMPTY and not m["rest"].endswith("/") or name in BLOCKS and name != "hr":
             parent = open_nodes[-1]
             node = Node(name, parent, parent.left_out or _left_out(name, m["rest"]), parent.linked or name == "a")
+            node.marked = _marked(name, m["rest"])
             node.block = node if name in BLOCKS else parent.block
             node.form = node if name == "form" else parent.form
             open_nodes.append(node)
+            opened[name] += 1
+            page.nodes.append(node)
     add(html[at:])
     end_block()
-    page.blocks = _without_forms(page.blocks)
     return page
 
 
-def _without_forms(blocks: list[Block]) -> list[Block]:
-    """The blocks outside forms, and those of a form that holds most of the text."""
-    in_form: dict[int, int] = {}
-    for b in blocks:
-        in_form[id(b.node.form)] = in_form.get(id(b.node.form), 0) + len(b.text)
-    total = sum(in_form.values())
-    return [b for b in blocks if b.node.form is None or 2 * in_form[id(b.node.form)] > total]
-
-
 def _ancestors(node: Node) -> list[Node]:
     out = []
     while node is not None:
@@ -198,12 +219,22 @@ def _ancestors(node: Node) -> list[Node]:
     return out
 
 
+def _within(page: Page, roots: set[int]) -> dict[int, int]:
+    """For each element in or at one of ``roots``, the outermost of these."""
+    found: dict[int, int] = {}
+    for n in page.nodes:
+        if (root := found.get(id(n.parent), id(n) if id(n) in roots else None)) is not None:
+            found[id(n)] = root
+    return found
+
+
 def _beside(page: Page, best: Node, kept: set[int]) -> set[int]:
     """The neighbours of ``best`` that read like the article's text, by their own length and links."""
+    inside = _within(page, {id(n) for n in page.nodes if n.parent is best.parent})
     parts: dict[int, list[Block]] = {}
     for b in page.blocks:
-        if part := next((n for n in _ancestors(b.node) if n.parent is best.parent), None):
-            parts.setdefault(id(part), []).append(b)
+        if part := inside.get(id(b.node)):
+            parts.setdefault(part, []).append(b)
     found, plain = set(kept), set()
     for part, blocks in parts.items():
         length = sum(len(b.text) for b in blocks)
@@ -219,27 +250,54 @@ def _beside(page: Page, best: Node, kept: set[int]) -> set[int]:
     return found | (plain & set(order[places[0]:places[-1]]))
 
 
-def article_blocks(page: Page) -> list[str]:
-    """The texts of the blocks that make up the article, in page order."""
-    scored: dict[int, Node] = {}
+def _best_container(page: Page) -> Node | None:
+    """The element with the most points; each one's points are final before half of them go to its parent."""
+    for node in page.nodes:
+        node.points = 0.0
     for block in page.blocks:
         points = (1 + block.text.count(",") + min(len(block.text) / 100, 3)) * (1 - block.link_share)
-        holders = _ancestors(block.node)
-        if block.node.tag in ("p", "pre", "blockquote", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"):
-            holders = holders[1:]
-        for distance, node in enumerate(holders, 1):
-            node.points += points / distance
-            scored[id(node)] = node
-    if not scored:
+        holder = block.node.parent if block.node.tag in TEXT_BLOCKS or block.node.tag == "td" else block.node
+        holder.points += points
+    for node in reversed(page.nodes[1:]):
+        node.parent.points += node.points / 2
+    return max(page.nodes, key=lambda n: n.points) if page.blocks else None
+
+
+def _without_marked(page: Page) -> list[Block]:
+    """The blocks in the fewest marked parts that any paragraph lies in: none, unless such a part holds them all."""
+    marks: dict[int, int] = {}
+    for n in page.nodes:
+        marks[id(n)] = marks.get(id(n.parent), 0) + n.marked
+    fewest = min((marks[id(b.node)] for b in page.blocks if b.node.tag not in HEADINGS), default=0)
+    return [b for b in page.blocks if marks[id(b.node)] <= fewest]
+
+
+def article_blocks(page: Page) -> list[str]:
+    """The texts of the blocks that make up the article, in page order.
+
+    A form's text isn't the article's, unless the best container lies in the
+    form and has no fields: then the form is wrapped around the page.
+    """
+    page.blocks = _without_marked(page)
+    best, around = _best_container(page), set()
+    while best is not None and best.form is not None and id(best.form) not in around:
+        form, inside = best.form, _within(page, {id(best)})
+        if best is form or any(id(f) in inside for f in page.fields):
+            page.blocks = [b for b in page.blocks if b.node.form is not form]
+        else:
+            around.add(id(form))
+        best = _best_container(page)
+    page.blocks = [b for b in page.blocks if b.node.form is None or id(b.node.form) in around]
+    if (best := _best_container(page)) is None:
         return []
-    best = max(scored.values(), key=lambda n: n.points)
     # A part of an article element stands for all of it.
     best = next((n for n in _ancestors(best) if n.tag in ("article", "main")), best)
     enough = max(10.0, 0.2 * best.points)
-    kept = {id(best)} | {i for i, n in scored.items() if n.parent is best.parent and n.points >= enough}
+    kept = {id(best)} | {id(n) for n in page.nodes if n.parent is best.parent and n.points >= enough}
     if best.parent is not None and best.tag not in ("article", "main"):
         kept = _beside(page, best, kept)
-    return [b.text for b in page.blocks if any(id(n) in kept for n in _ancestors(b.node))]
+    inside = _within(page, kept)
+    return [b.text for b in page.blocks if id(b.node) in inside]
 
 
 def main_text(html: str | None) -> str:
