@@ -11,9 +11,9 @@ exactly the token sequences that the merges produce, one path per word.
 A state differs from the one it was copied from by one missing arc, so the
 merges themselves, looked up by pair, hold all states: 49,000 merges need no
 tables of 49,000 arcs each. Words are read one symbol at a time. The
-automaton over symbols that this needs is the set of token paths still open
-after a prefix; its transitions are worked out when first met and looked up
-from then on.
+automaton over symbols that this needs has a state for every set of token
+paths still open after a prefix and the token that ended there; its
+transitions are worked out when first met and looked up from then on.
 
 Encoding equals that of the ``tokenizers`` library without added special
 tokens, for files with the same parts as the published ``word_bpe``
@@ -26,8 +26,10 @@ from __future__ import annotations
 import gc
 import json
 import os
+import string
 import unicodedata
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 from hashlib import sha256
 
@@ -46,8 +48,8 @@ SYMBOLS, WORD_END, TOKEN = 512, 256, -1
 
 # How many distinct white-space-separated pieces, and transitions, a Python
 # worker remembers before it starts afresh. Only speed depends on them.
-REMEMBERED_PIECES = 150_000
-REMEMBERED_TRANSITIONS = 250_000
+REMEMBERED_PIECES = 400_000
+REMEMBERED_TRANSITIONS = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -117,11 +119,12 @@ class MergeAutomaton:
 
     def _forget(self) -> None:
         self.open_paths: list[tuple] = [((self.starts, 0),)]
+        self.ended = array("i", [-1])
         self.numbers: dict[tuple, int] = {}
-        self.steps: dict[int, tuple[int, int]] = {}
+        self.steps: dict[int, int] = {}
 
-    def _step(self, at: int, symbol: int) -> tuple[int, int]:
-        """The state after ``symbol``, and the token that ends there on the one path that stays whole."""
+    def _step(self, at: int, symbol: int) -> int:
+        """The state after ``symbol``; ``ended`` has the token that ends there on the one path that stays whole."""
         paths, ended = [], -1
         for node, state in self.open_paths[at // SYMBOLS]:
             if (deeper := node.get(symbol)) is not None:
@@ -132,28 +135,29 @@ class MergeAutomaton:
             paths = []
         elif ended >= 0:
             paths.append((self.starts, self.target[ended]))
-        key = tuple([(id(node), state) for node, state in paths])
+        key = ended, *[part for node, state in paths for part in (id(node), state)]
         if (number := self.numbers.get(key)) is None:
             number = self.numbers[key] = len(self.open_paths) * SYMBOLS
             self.open_paths.append(tuple(paths))
-        self.steps[at + symbol] = step = number, ended
-        return step
+            self.ended.append(ended)
+        self.steps[at + symbol] = number
+        return number
 
-    def encode(self, word: bytes) -> tuple[int, ...]:
+    def encode(self, word: bytes) -> list[int]:
         """The tokens of one word."""
         if len(self.steps) > REMEMBERED_TRANSITIONS:
             self._forget()
-        at, ended, known, length = 0, [], self.steps.get, self.length
+        at, passed, known = 0, [], self.steps.get
         for byte in word[:-1]:
-            at, token = known(at + byte) or self._step(at, byte)
-            ended.append(token)
+            at = known(at + byte) or self._step(at, byte)
+            passed.append(at)
         last = word[-1] + WORD_END
-        ended.append((known(at + last) or self._step(at, last))[1])
+        passed.append(known(at + last) or self._step(at, last))
         out, i = [], len(word)
         while i:
-            out.append(token := ended[i - 1])
-            i -= length[token]
-        return tuple(out[::-1])
+            out.append(token := self.ended[passed[i - 1] // SYMBOLS])
+            i -= self.length[token]
+        return out[::-1]
 
 
 class WordTokenizer:
@@ -165,59 +169,64 @@ class WordTokenizer:
         model = spec["model"]
         suffix, ids = model["end_of_word_suffix"], model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: t for t, i in (ids | self.special).items()}
+        self.labels = {i: t.encode() for t, i in (ids | self.special).items()}
+        self.numerals = {i: str(i).encode() for i in self.labels}
         symbols = {b + end: ids[s + mark] for b, s in enumerate(byte_symbols())
                    for end, mark in ((0, ""), (WORD_END, suffix))}
         self.automaton = MergeAutomaton(symbols, [(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known_words: dict[str, tuple[int, ...]] = {}
-        self.pieces: dict[bytes, tuple[int, bytes, bytes]] = {}
+        self.known_words: dict[str, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> bytes:
         if (ids := self.known_words.get(word)) is None:
-            ids = self.known_words[word] = self.automaton.encode(word.encode())
+            ids = self.known_words[word] = array("i", self.automaton.encode(word.encode())).tobytes()
         return ids
 
-    def encode_piece(self, piece: str) -> Sequence[int]:
-        """The ids of a text without white space inside words to keep."""
-        if piece.isalpha() and piece.isascii():
-            return self.encode_word(piece.lower())
-        out: list[int] = []
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of a text without white space inside words to keep, as 32-bit integers.
+
+        Western European letters, alone or before ASCII marks, are one word
+        and the marks another; all else is normalised and split first.
+        """
+        word = piece.rstrip(string.punctuation)
+        if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
+            ids = self.encode_word(word.lower())
+            return ids + self.encode_word(piece[len(word):]) if len(word) < len(piece) else ids
+        out = []
         for part in self.specials.split(piece):
             if part in self.special:
-                out.append(self.special[part])
+                out.append(array("i", [self.special[part]]).tobytes())
                 continue
             # Each character is lowered by itself: a final sigma stays an ordinary one.
             plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(plain):
-                out += self.encode_word(word)
-        return out
-
-    def decode(self, ids: Sequence[int]) -> str:
-        """The labels of the arcs, one space between them."""
-        return " ".join(map(self.labels.__getitem__, ids))
-
-    def remember(self, piece: bytes) -> tuple[int, bytes, bytes]:
-        if len(self.pieces) >= REMEMBERED_PIECES:
-            self.pieces.clear()
-        if len(self.known_words) >= REMEMBERED_PIECES:
-            self.known_words.clear()
-        ids = self.encode_piece(piece.decode("utf-8", "replace"))
-        self.pieces[piece] = known = len(ids), " ".join(map(str, ids)).encode(), self.decode(ids).encode()
-        return known
-
-    def encode_text(self, text: bytes | None) -> Iterator[tuple[int, bytes, bytes]]:
-        """(number of ids, ids, labels) of each piece between ASCII white space that has any.
-
-        No word or special token reaches across white space, so the pieces'
-        ids in a row are the text's.
+            out += map(self.encode_word, self.words.findall(plain))
+        return b"".join(out)
+
+    def decode(self, ids: Sequence[int]) -> bytes:
+        """The labels of the arcs in UTF-8, one space between them."""
+        return b" ".join(map(self.labels.__getitem__, ids))
+
+    def written(self, ids: Sequence[int]) -> bytes:
+        """The ids as decimal numbers, one space between them."""
+        return b" ".join(map(self.numerals.__getitem__, ids))
+
+    def encode_text(self, text: bytes | None) -> bytes:
+        """The ids of a whole text, as 32-bit integers.
+
+        No word or special token reaches across ASCII white space, so they
+        are those of the pieces between it in a row.
         """
-        known = self.pieces
-        for piece in (text or b"").split():
-            if (found := known.get(piece) or self.remember(piece))[0]:
-                yield found
+        for memory in (self.pieces, self.known_words):
+            if len(memory) > REMEMBERED_PIECES:
+                memory.clear()
+        pieces, known = (text or b"").split(), self.pieces
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = self.encode_piece(piece.decode("utf-8", "replace"))
+        return b"".join(map(known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
@@ -246,10 +255,9 @@ def encode_documents(documents: DataFrame, path: str, key: str = "doc_id", text:
     @arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(path)
-        ids = [np.fromstring(b" ".join(p[1] for p in tokenizer.encode_text(t.as_py())), np.int32, sep=" ")
-               for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        ids = [tokenizer.encode_text(t.as_py()) for t in texts]
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     rows = documents.select(F.col(key), encoded(F.col(text).cast("binary")).alias("ids"))
     return rows.select(key, F.size("ids").cast("long").alias("n_tokens"), "ids")
@@ -260,7 +268,7 @@ def decoded(ids: str, path: str) -> Column:
     @arrow_udf("string")
     def texts(rows: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(path)
-        return pa.array([tokenizer.decode(r.as_py() or ()) for r in rows], pa.string())
+        return pa.array([tokenizer.decode(r.as_py() or ()).decode() for r in rows], pa.string())
 
     return texts(F.col(ids))
 
@@ -276,9 +284,8 @@ def encoding_digests(documents: DataFrame, path: str, key: str = "doc_id", text:
         tokenizer = load_tokenizer(path)
         rows = []
         for t in texts:
-            pieces = list(tokenizer.encode_text(t.as_py()))
-            rows.append((sum(p[0] for p in pieces), sha256(b" ".join(p[1] for p in pieces)).hexdigest(),
-                         sha256(b" ".join(p[2] for p in pieces)).hexdigest()))
+            ids = memoryview(tokenizer.encode_text(t.as_py())).cast("i").tolist()
+            rows.append((len(ids), sha256(tokenizer.written(ids)).hexdigest(), sha256(tokenizer.decode(ids)).hexdigest()))
         n, ids, decoded = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],

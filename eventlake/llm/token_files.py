@@ -8,7 +8,8 @@ a block of its own.
 
 Blocks are rows of a Parquet table, so Spark's writer commits them: a task
 that dies leaves nothing behind, and the files can lie in any store that
-Spark reaches. ``shard`` and ``block`` number the blocks in document order.
+Spark reaches. ``shard`` and ``block`` number the blocks in document order;
+``before`` counts the ids of the shard's earlier blocks.
 
 A NULL or empty text has no ids beside its end mark. Rows with equal ids
 stand next to each other, and an empty table gives an empty one.
@@ -17,6 +18,7 @@ stand next to each other, and an empty table gives an empty one.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,14 +36,9 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
 BLOCK_IDS = 1 << 17
-BLOCKS = """shard int, block long, width int, n_ids long, packed binary,
+BLOCKS = """shard int, block long, before long, width int, n_ids long, packed binary,
             documents array<struct<key: long, start: long, n_tokens: long>>"""
 
-# Marks that end a word without being part of it, and the visible characters
-# that byte-level vocabularies use for the bytes of letters beyond ASCII.
-MARKS = ".,;:!?"
-BYTE_SYMBOLS = {b: 256 + 33 + b - 127 for b in range(127, 161)} | {173: 323}
-
 # Distinct white-space-separated pieces whose ids a Python worker remembers.
 REMEMBERED_PIECES = 600_000
 
@@ -75,45 +72,55 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.model = self.tokenizer.model
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        # Whether a token is the last of its word.
+        self.ends_word = np.zeros(1 << self.width, bool)
+        suffix = self.tokenizer.model.end_of_word_suffix
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.ids: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a lower-case word, from the library's model."""
-        if (ids := self.words.get(word)) is None:
-            symbols = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
-            ids = self.words[word] = np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
-        return ids
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode lower-case words as one text, and cut its ids where words end."""
+        text = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(text.ids, "<u4")
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+        ids = ids.tobytes()
+        self.words.update((w, ids[a:b]) for w, a, b in zip(words, [0, *ends[:-1]], ends, strict=True))
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode pieces not met before.
 
-        A Western European word, alone or before one mark, is a word to the
-        tokenizer as it stands and goes straight to its model. All others
-        take the way of a whole text, with normalisation and splitting.
+        Western European letters, alone or before ASCII marks, are one word
+        to the tokenizer and the marks another, so many such pieces are
+        encoded at once. All others are encoded each for itself.
         """
-        others = []
+        plain, others = [], []
         for piece in pieces:
             text = piece.decode("utf-8", "replace")
-            word, mark = (text[:-1], text[-1]) if text[-1] in MARKS else (text, "")
-            if word.isalpha() and max(word) <= "ÿ":
-                word = self._word(word.lower())
-                self.ids[piece] = word + self._word(mark) if mark else word
+            word = text.rstrip(string.punctuation)
+            if word.isalpha() and (word.isascii() or max(word) <= "ÿ"):
+                plain.append((piece, word.lower(), text[len(word):]))
             else:
                 others.append((piece, text))
+        if new := {w for _, *parts in plain for w in parts if w not in self.words}:
+            self._learn_words(list(new))
+        self.ids.update((piece, self.words[word] + self.words[marks]) for piece, word, marks in plain)
         encoded = self.tokenizer.encode_batch_fast([t for _, t in others], add_special_tokens=False)
         self.ids.update((p, np.array(e.ids, "<u4").tobytes()) for (p, _), e in zip(others, encoded, strict=True))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [(t or b"").split() for t in texts]
-        for known in (self.ids, self.words):
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-        self._learn(list({p for pieces in split for p in pieces if p not in self.ids}))
-        return [b"".join(map(self.ids.__getitem__, pieces)) for pieces in split]
+        if len(self.ids) > REMEMBERED_PIECES:
+            self.ids.clear()
+        if len(self.words) > REMEMBERED_PIECES:
+            self.words = {"": b""}
+        found = [list(map(self.ids.get, pieces)) for pieces in split]
+        self._learn(list({p for pieces, ids in zip(split, found, strict=True) if None in ids
+                          for p, i in zip(pieces, ids, strict=True) if i is None}))
+        return [b"".join([self.ids[p] if i is None else i for p, i in zip(pieces, ids, strict=True)] if None in ids else ids)
+                for pieces, ids in zip(split, found, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -126,11 +133,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     end = np.array([end_id], "<u4").tobytes()
     held: list[bytes] = []
     documents: list[dict] = []
-    start = 0
+    before = start = 0
 
     def block() -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(held), "<u4")
-        columns = [[shard], [number], [encoder.width], [len(ids)], [pack(ids, encoder.width)], [documents]]
+        columns = [[shard], [number], [before], [encoder.width], [len(ids)], [pack(ids, encoder.width)], [documents]]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, BLOCK_TYPES, strict=True)], names=BLOCK_NAMES)
 
@@ -141,7 +148,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
                 ids += end
                 if start and start + len(ids) // 4 > BLOCK_IDS:
                     yield block()
-                    held, documents, start, number = [], [], 0, number + 1
+                    held, documents, before, start, number = [], [], before + start, 0, number + 1
                 documents.append({"key": key, "start": start, "n_tokens": len(ids) // 4})
                 held.append(ids)
                 start += len(ids) // 4
@@ -149,8 +156,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
         yield block()
 
 
-BLOCK_NAMES = ["shard", "block", "width", "n_ids", "packed", "documents"]
-BLOCK_TYPES = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary(),
+BLOCK_NAMES = ["shard", "block", "before", "width", "n_ids", "packed", "documents"]
+BLOCK_TYPES = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(),
                pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())]))]
 
 
@@ -178,17 +185,14 @@ def document_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, i
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """(key, start, n_tokens, ids_crc32) of every document in a token-file folder, from the stored ids.
 
-    ``start`` counts the ids of all documents before it. Block starts come
-    from sums within and over shards, of which there are as many as write tasks.
+    ``start`` counts the ids of all documents before it. Blocks are read where
+    they lie: only the shards' sizes are summed up and sent to all tasks, one
+    number for each task that wrote.
     """
     blocks = spark.read.parquet(folder)
-    shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    within = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shard_starts = shards.select("shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("shard_start"))
-    starts = (blocks.select("shard", "block", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("block_start"))
-              .join(shard_starts, "shard")
-              .select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("start")))
+    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = (blocks.groupBy("shard").agg(F.sum("n_ids").alias("ids"))
+              .select("shard", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("shard_start")))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +202,8 @@ def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              names=["key", "start", "n_tokens", "ids_crc32"])
 
-    return (blocks.join(starts, ["shard", "block"]).select("start", "width", "packed", "documents")
+    return (blocks.join(F.broadcast(shards), "shard")
+            .select((F.col("shard_start") + F.col("before")).alias("start"), "width", "packed", "documents")
             .mapInArrow(digest, "key long, start long, n_tokens long, ids_crc32 long"))
 
 
