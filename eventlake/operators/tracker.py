@@ -65,7 +65,7 @@ def init_tracker(spark: SparkSession, store: VersionedStore) -> DataFrame:
     return store.read(TABLE, schema=TRACKER_SCHEMA)
 
 
-def _changed(rule: str, old_date: Column, old_size: Column, modified: Column, size: Column) -> Column:
+def has_changed(rule: str, old_date: Column, old_size: Column, modified: Column, size: Column) -> Column:
     if rule == "both":
         # The stored date, as midnight, against the listed time with its minutes.
         return (old_date.cast("timestamp_ntz") != modified) & (old_size != size)
@@ -93,7 +93,7 @@ def upsert(tracker: DataFrame, files: DataFrame, now: datetime, change: str = "b
     present = F.col("_in_tracker").isNotNull()
     listed = F.col("_listed").isNotNull()
     update = present & listed & F.coalesce(
-        _changed(change, F.col("last_modified"), F.col("size_bytes"), F.col("_modified"), F.col("_size")),
+        has_changed(change, F.col("last_modified"), F.col("size_bytes"), F.col("_modified"), F.col("_size")),
         F.lit(False))
     insert = ~present
     out = j.select(

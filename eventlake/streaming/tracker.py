@@ -2,21 +2,17 @@
 
 Each crawl is one discovery run whose pages are that crawl alone and whose
 run time is the crawl time; crawls apply in crawl order. Within a
-micro-batch that holds many crawls, the effect on one file only depends on
-that file's tracker rows and its own listings, in order, so the batch is
-applied as a fold per (file_name, source) key with ``applyInPandas``: keys
-are spread over tasks, each group holds one file's rows and sightings, and
-untouched tracker rows pass through without a shuffle of their contents.
+micro-batch that holds many crawls, the effect on one tracker row only depends
+on that row and its file's own listings, in order. So the sightings of each
+(file_name, source) key are gathered in crawl order, joined to the tracker
+once, and folded into each row one after another.
 Every batch writes the tracker's next version together with its batch id,
 so a batch replayed after a restart is recognised and skipped.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -26,10 +22,10 @@ from eventlake.operators.versions import VersionedStore
 from eventlake.sources.listing import listing_manifest
 
 PROGRESS = "progress"
-FOLD_INPUT = ("file_name string, source_name string, url string, last_modified date, size_bytes long, "
-              "date_discovered timestamp_ntz, downloaded boolean, date_downloaded timestamp_ntz, "
-              "seq long, kind string, o_url string, o_modified timestamp_ntz, o_size long, "
-              "o_crawled_at timestamp_ntz, o_crawl_id long")
+# What a sighting may change in a tracker row.
+STATE = "struct<last_modified: date, size_bytes: bigint, downloaded: boolean>"
+# Landed files per micro-batch: each batch writes the whole tracker once, however many crawls it holds.
+BATCH_FILES = 500
 
 
 def crawl_sightings(pages: DataFrame, sources: DataFrame) -> DataFrame:
@@ -45,78 +41,31 @@ def crawl_sightings(pages: DataFrame, sources: DataFrame) -> DataFrame:
                        "b.url", "b.modified", "b.size_bytes")
 
 
-def _is_null(v) -> bool:
-    return v is None or (not isinstance(v, str) and pd.isna(v))
-
-
-def _as_date(v) -> date | None:
-    if _is_null(v):
-        return None
-    return v.date() if isinstance(v, (datetime, pd.Timestamp)) else v
-
-
-def _changed(rule: str, row: dict, modified, size) -> bool:
-    old_date, old_size = _as_date(row["last_modified"]), row["size_bytes"]
-    if rule == "both":
-        if _is_null(old_date) or _is_null(modified) or _is_null(old_size) or _is_null(size):
-            return False
-        return pd.Timestamp(old_date) != pd.Timestamp(modified) and int(old_size) != int(size)
-    new_date = None if _is_null(modified) else pd.Timestamp(modified).date()
-    date_differs = (old_date is None) != (new_date is None) or (old_date is not None and old_date != new_date)
-    size_differs = _is_null(old_size) != _is_null(size) or (
-        not _is_null(old_size) and int(old_size) != int(size))
-    return date_differs or size_differs
-
-
-def _fold(rule: str):
-    cols = trk.TRACKER_COLUMNS
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = [{c: r[c] for c in cols}
-                for _, r in pdf[pdf["kind"] == "t"].sort_values("seq").iterrows()]
-        sightings = pdf[pdf["kind"] == "o"].sort_values(["o_crawled_at", "o_crawl_id"])
-        for _, o in sightings.iterrows():
-            if not rows:
-                rows.append({"file_name": o["file_name"], "url": o["o_url"],
-                             "last_modified": _as_date(o["o_modified"]), "source_name": o["source_name"],
-                             "size_bytes": o["o_size"], "date_discovered": o["o_crawled_at"],
-                             "downloaded": False, "date_downloaded": None})
-                continue
-            for row in rows:
-                if _changed(rule, row, o["o_modified"], o["o_size"]):
-                    row["last_modified"] = _as_date(o["o_modified"])
-                    row["size_bytes"] = o["o_size"]
-                    row["downloaded"] = False
-        out = pd.DataFrame(rows, columns=cols)
-        out["last_modified"] = out["last_modified"].map(_as_date)
-        out["size_bytes"] = out["size_bytes"].astype("Int64")
-        out["downloaded"] = out["downloaded"].astype("boolean")
-        return out
-
-    return fold
-
-
 def apply_crawls(tracker: DataFrame, sightings: DataFrame, change: str = "both") -> DataFrame:
     """The tracker after applying every crawl in ``sightings`` one by one, in crawl order."""
-    keys = sightings.select(*trk.KEY).distinct()
-    t = trk.conform(tracker).withColumn("seq", F.monotonically_increasing_id())
-    untouched = t.join(keys, trk.KEY, "left_anti").select(*trk.TRACKER_COLUMNS)
-    involved = t.join(keys, trk.KEY, "left_semi").select(
-        *trk.TRACKER_COLUMNS, "seq", F.lit("t").alias("kind"),
-        *[F.lit(None).cast(d).alias(n) for n, d in
-          [("o_url", "string"), ("o_modified", "timestamp_ntz"), ("o_size", "bigint"),
-           ("o_crawled_at", "timestamp_ntz"), ("o_crawl_id", "bigint")]])
-    obs = sightings.select(
-        "file_name", "source_name",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in trk.TRACKER_SCHEMA.fields
-          if f.name not in trk.KEY],
-        F.lit(None).cast("bigint").alias("seq"), F.lit("o").alias("kind"),
-        F.col("url").alias("o_url"), F.col("modified").alias("o_modified"),
-        F.col("size_bytes").alias("o_size"), F.col("crawled_at").cast("timestamp_ntz").alias("o_crawled_at"),
-        F.col("crawl_id").alias("o_crawl_id"))
-    obs = obs.select(*involved.columns)
-    folded = involved.unionByName(obs).groupBy(*trk.KEY).applyInPandas(_fold(change), trk.TRACKER_SCHEMA)
-    return untouched.unionByName(trk.conform(folded))
+    # Crawls without a time or an id come after the others.
+    order = [F.col("crawled_at").isNull().alias("untimed"), F.col("crawled_at").cast("timestamp_ntz").alias("crawled_at"),
+             F.col("crawl_id").isNull().alias("unnumbered"), "crawl_id"]
+    seen = sightings.groupBy(*trk.KEY).agg(
+        F.sort_array(F.collect_list(F.struct(*order, "modified", "size_bytes", "url"))).alias("seen"))
+    j = trk.conform(tracker).withColumn("_known", F.lit(True)).join(seen, trk.KEY, "full")
+    known, first = F.col("_known").isNotNull(), F.get("seen", F.lit(0))
+
+    def state(last_modified: Column, size_bytes: Column, downloaded: Column) -> Column:
+        return F.struct(last_modified.alias("last_modified"), size_bytes.alias("size_bytes"),
+                        downloaded.alias("downloaded")).cast(STATE)
+
+    def see(row: Column, sighting: Column) -> Column:
+        changed = trk.has_changed(change, row["last_modified"], row["size_bytes"], sighting["modified"], sighting["size_bytes"])
+        return F.when(changed, state(F.to_date(sighting["modified"]), sighting["size_bytes"], F.lit(False))).otherwise(row)
+
+    # A new file starts as its first sighting, which then changes nothing.
+    start = F.when(known, state(F.col("last_modified"), F.col("size_bytes"), F.col("downloaded"))).otherwise(
+        state(F.to_date(first["modified"]), first["size_bytes"], F.lit(False)))
+    j = j.withColumn("_state", F.when(F.col("seen").isNull(), start).otherwise(F.aggregate("seen", start, see)))
+    return trk.conform(j.select(
+        *trk.KEY, "_state.*", "date_downloaded", F.when(known, F.col("url")).otherwise(first["url"]).alias("url"),
+        F.when(known, F.col("date_discovered")).otherwise(first["crawled_at"]).alias("date_discovered")))
 
 
 def _last_batch(store: VersionedStore) -> int:
@@ -128,7 +77,7 @@ def _last_batch(store: VersionedStore) -> int:
 
 def tracker_stream(spark: SparkSession, landing: str, schema: StructType, sources: DataFrame,
                    store: VersionedStore, checkpoint: str, change: str = "both",
-                   max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                   max_files_per_trigger: int | None = BATCH_FILES, available_now: bool = True) -> StreamingQuery:
     """Apply listing pages dropped into ``landing`` to the tracker in ``store``, batch by batch."""
     trk.init_tracker(spark, store)
 

@@ -8,8 +8,9 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from eventlake.operators import tracker as trk
+from eventlake.operators.versions import VersionedStore
 from eventlake.sources.listing import listing_manifest, one_per_file
-from eventlake.streaming.tracker import apply_crawls, crawl_sightings
+from eventlake.streaming.tracker import apply_crawls, crawl_sightings, tracker_stream
 from tests.conftest import data_dir, rows_bag
 
 URL = "https://archive.example/data/"
@@ -65,3 +66,17 @@ def test_fold_equals_sequential_runs_on_stored_tables(spark):
     folded = apply_crawls(tracker, crawl_sightings(pages, sources)).collect()
     expected = _sequential(spark, trk.conform(tracker), pages, sources, "both").collect()
     assert rows_bag(folded) == rows_bag(expected)
+
+
+def test_a_backlog_of_crawls_writes_the_tracker_once(spark, tmp_path):
+    root = os.path.join(data_dir(), "sf0.01")
+    sources = spark.read.parquet(os.path.join(root, "feed_sources.parquet"))
+    pages = spark.read.parquet(os.path.join(root, "listing_pages.parquet")).limit(3).localCheckpoint()
+    for crawl in pages.collect():
+        spark.createDataFrame([crawl], pages.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    store = VersionedStore(spark, f"{tmp_path}/tracker")
+    tracker_stream(spark, f"{tmp_path}/landing", pages.schema, sources, store, f"{tmp_path}/ck").awaitTermination()
+    # The first version is the empty tracker.
+    assert pages.count() > 1 and store.versions() == [1, 2]
+    expected = _sequential(spark, trk.empty_tracker(spark), pages, sources, "both").collect()
+    assert rows_bag(store.read(trk.TABLE, schema=trk.TRACKER_SCHEMA).collect()) == rows_bag(expected)
