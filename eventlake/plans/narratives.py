@@ -66,9 +66,11 @@ def narrative_phrase_search(events: DataFrame, phrase: str = DEFAULT_PHRASE) ->
     return hits.where(F.col("in_event") | F.col("in_episode"))
 
 
-def _shingles(text: F.Column) -> F.Column:
-    """Hashes of all runs of SHINGLE_WORDS words, each once; a shorter text is one run."""
-    words = F.split(F.trim(text), " ")
+def _shingles(words: str) -> F.Column:
+    """Hashes of all runs of SHINGLE_WORDS words, each once; a shorter text is one run.
+
+    ``words`` names a column, so that a text is split once and not again for each run.
+    """
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - SHINGLE_WORDS + 1))
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(
         F.slice(words, i, SHINGLE_WORDS), " "))))
@@ -128,11 +130,13 @@ def similar_narrative_groups(events: DataFrame) -> DataFrame:
              .select("event_id", F.trim(normalize_space(F.col("event_narrative"))).alias("text"))
              .withColumn("digest", F.sha2("text", 256)))
     distinct = (texts.groupBy("digest").agg(F.min(F.struct("event_id", "text")).alias("t"))
-                .select("digest", F.col("t.event_id").alias("text_id"), _shingles(F.col("t.text")).alias("shingles")))
+                .select("digest", F.col("t.event_id").alias("text_id"), F.split(F.trim("t.text"), " ").alias("words"))
+                .select("digest", "text_id", _shingles("words").alias("shingles"))
+                .select("*", _bands("shingles").alias("bands")))
     work_root(events.sparkSession)
     distinct = distinct.checkpoint()
 
-    banded = distinct.select("text_id", F.explode(_bands("shingles")).alias("band"))
+    banded = distinct.select("text_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     links = (banded.join(shared, "band", "left_semi").join(distinct.select("text_id", "shingles"), "text_id")
              .select("band", F.col("text_id").cast("long"), "shingles")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from eventlake.plans import narratives
@@ -58,3 +60,14 @@ def test_near_copies_are_found_behind_an_unlike_text_of_their_band(spark, monkey
             *((2 + i, "TX", "Wind", None, " ".join(words[4 * i:4 * i + 48]), None) for i in range(3))]
     got = {r.event_id: r.group_id for r in similar_narrative_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {2: 2, 3: 2, 4: 2}
+
+
+def test_long_narratives_take_time_in_proportion_to_their_words(spark):
+    words = [f"word{i}" for i in range(40_000)]
+    events = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-9])), (3, "hail")],
+                                   "event_id long, event_narrative string")
+    start = time.monotonic()
+    groups = similar_narrative_groups(events).collect()
+    assert sorted(map(tuple, groups)) == [(1, 1, 2), (2, 1, 2)]
+    # Work that grows with the square of the words takes minutes.
+    assert time.monotonic() - start < 40
