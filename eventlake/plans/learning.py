@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.cleaning import damage_amount
 from eventlake.operators.common import month_of
+from eventlake.operators.versions import work_root
 from eventlake.plans.inputs import curated_events
 
 HOLDOUT_MODULUS = 5
@@ -32,6 +33,8 @@ CATEGORICAL = ["event_type_u", "state_u", "scale_u"]
 SEED = 11
 # Width of the bands in which magnitudes are compared.
 MAGNITUDE_BAND = 10
+# Training events that one task holds at most, on average.
+ROWS_PER_PART = 100_000
 # Category name standing for a NULL value.
 MISSING = "(none)"
 
@@ -67,14 +70,28 @@ def _feature_stages() -> list:
     return [*indexers, encoder, assembler]
 
 
+def in_even_parts(rows: DataFrame, key: str, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """Stored ``rows``, dealt anew by ``key`` if they lie in too few parts to keep each one small."""
+    parts = -(-rows.count() // rows_per_part)
+    return rows if rows.rdd.getNumPartitions() >= parts else rows.repartition(parts, key)
+
+
 def damage_regressor(events: DataFrame) -> DataFrame:
-    """Predict log10(1 + property damage) of held-out events with gradient-boosted trees."""
+    """Predict log10(1 + property damage) of held-out events with gradient-boosted trees.
+
+    The model's inputs are stored once, as every stage of the training reads
+    them again. A training event takes far more memory as a vector than as a
+    row, so the training events are dealt by their number, not by their size.
+    """
     data = event_features(events.withColumn("damage", damage_amount("damage_property_raw"))
                           .where(F.col("damage").isNotNull()))
-    data = data.withColumn("label", F.log10(F.lit(1.0) + F.col("damage").cast("double")))
+    work_root(events.sparkSession)
+    data = data.select("event_id", F.log10(F.lit(1.0) + F.col("damage").cast("double")).alias("label"), *CATEGORICAL,
+                       "month_f", "magnitude_f", "magnitude_missing").checkpoint()
     train, test = data.where(~is_test(F.col("event_id"))), data.where(is_test(F.col("event_id")))
     model = Pipeline(stages=_feature_stages() + [
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)]).fit(train)
+        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=SEED)
+    ]).fit(in_even_parts(train, "event_id"))
     return model.transform(test).select("event_id", F.col("label").alias("actual"),
                                         F.col("prediction").alias("predicted"))
 

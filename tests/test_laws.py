@@ -134,3 +134,8 @@ def test_clusters_cover_every_valid_start(spark, root):
         "AND begin_lat BETWEEN -90 AND 90 AND begin_lon BETWEEN -180 AND 180").fetchone()[0]
     assert len(out) == valid and len({r.event_id for r in out}) == valid
     assert {r.cluster for r in out} <= set(range(5))
+
+
+def test_training_parts_stay_small_as_events_grow(spark):
+    parts = learning.in_even_parts(spark.range(10_000).coalesce(1), "id", rows_per_part=100).rdd.glom().map(len).collect()
+    assert len(parts) == 100 and sum(parts) == 10_000 and max(parts) < 200
