@@ -26,7 +26,6 @@ from __future__ import annotations
 import csv
 import gzip
 import io
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
@@ -109,10 +108,9 @@ def _scan(spark: SparkSession, paths: list[str], fields: int, line_sep: str) ->
             .csv(paths).withColumn("file", F.col("_metadata.file_path")))
 
 
-def _text(column: str) -> Column:
-    """The text that a field's bytes spell; it isn't valid where they aren't."""
-    c = F.col(column)
-    return F.when(F.char_length(c) == F.octet_length(c), c).otherwise(F.encode(c, "ISO-8859-1").cast("string"))
+def _spelled(c: Column) -> Column:
+    """The text that the bytes behind a column's characters spell; it isn't valid where they aren't."""
+    return F.encode(c, "ISO-8859-1").cast("string")
 
 
 @dataclass
@@ -162,29 +160,31 @@ def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = N
     names = list(dict.fromkeys(n for layout in layouts for n in layout))
     if preferred_order:
         names.sort(key=lambda n: preferred_order.index(n) if n in preferred_order else len(preferred_order))
-    numbers = {layout: i for i, layout in enumerate(layouts)}
-    places = json.dumps([[layout.index(n) if n in layout else -1 for n in names] for layout in layouts])
-    place = F.from_json(F.lit(places), "array<array<int>>")[F.col("layout")]
-    known = spark.createDataFrame([(r["file"], r["path"], numbers[tuple(r["header"])]) for r in files],
-                                  "file string, path string, layout int")
+    places = {layout: [layout.index(n) if n in layout else -1 for n in names] for layout in layouts}
+    known = spark.createDataFrame([(r["file"], r["path"], places[tuple(r["header"])]) for r in files],
+                                  "file string, path string, place array<int>")
     shapes: dict[tuple[int, str], list[str]] = {}
     for r in files:
         shapes.setdefault((len(r["header"]), r["line_sep"]), []).append(r["path"])
 
+    # Each scan only gathers its fields, so that many shapes of file still make for a small plan.
     out = None
     for (fields, line_sep), paths in sorted(shapes.items()):
-        texts = [_text(f"c{i}") for i in range(fields)]
-        # A comma between the fields keeps the bytes of one from completing those of another.
         rows = _scan(spark, paths, fields, line_sep).select(
-            "file", F.make_valid_utf8(_text(CORRUPT)).alias(CORRUPT), F.array(*texts).alias("fields"),
-            F.is_valid_utf8(F.concat_ws(",", *texts)).alias("decodable"))
+            "file", CORRUPT, F.array(*(f"c{i}" for i in range(fields))).alias("fields"))
         out = rows if out is None else out.unionByName(rows)
+    # A comma between the fields keeps the bytes of one from completing those of another.
+    line = F.col("line")
+    rows = out.withColumn("line", F.concat_ws(",", "fields")).select(
+        "file", CORRUPT, "fields", (F.char_length(line) == F.octet_length(line)).alias("ascii"),
+        F.is_valid_utf8(_spelled(line)).alias("decodable"))
     status = (F.when(~F.col("decodable"), F.lit(UNDECODABLE)).when(F.col(CORRUPT).isNotNull(), F.lit(REJECTED))
               .otherwise(F.lit(LOADED)))
-    values = F.when(F.col("decodable"), F.col("fields"))
+    values = F.when(F.col("ascii"), F.col("fields")).when(F.col("decodable"), F.transform("fields", _spelled))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    records = out.join(known, "file").select("path", CORRUPT, status.alias("status"), values.alias("fields"), place.alias("place"))
-    records = records.select(*[F.get("fields", F.get("place", F.lit(i))).alias(n) for i, n in enumerate(names)],
+    records = rows.join(known, "file").select("path", F.make_valid_utf8(_spelled(F.col(CORRUPT))).alias(CORRUPT),
+                                              status.alias("status"), values.alias("fields"), "place")
+    records = records.select(*[F.expr(f"get(fields, get(place, {i}))").alias(n) for i, n in enumerate(names)],
                              F.element_at(F.split("path", "/"), -1).alias("src_file"), "path", CORRUPT, "status",
                              stamp.alias("etl_inserted_at"))
     return CsvLoad(records, names, {r["path"]: (r["file"], r["line_sep"]) for r in files})
@@ -212,8 +212,8 @@ def write_load(load: CsvLoad, path: str) -> None:
     records = load.records.withColumnRenamed(CORRUPT, "record")
     records.write.mode("overwrite").partitionBy("status").parquet(path)
     # Files without records leave no partition; an empty part file keeps the columns readable.
-    records.drop("status").limit(0).write.mode("append").parquet(f"{path}/status={LOADED}")
     spark = load.records.sparkSession
+    spark.createDataFrame([], records.drop("status").schema).write.mode("append").parquet(f"{path}/status={LOADED}")
     found = read_status(spark, path, UNDECODABLE, "path string").distinct().collect()
     if found:
         load.undecodable([r["path"] for r in found]).write.parquet(f"{path}/{UNDECODABLE}")

@@ -72,6 +72,19 @@ def test_records_that_are_not_utf8_are_kept_as_bytes_and_their_neighbours_stay(s
     assert read_undecodable(spark, out).count() == 0 and read_loaded(spark, out).count() == 2
 
 
+def test_plan_converts_text_once_whatever_the_number_of_columns(spark, tmp_path, capsys):
+    def conversions(width: int) -> int:
+        path = str(tmp_path / f"{width}.csv.gz")
+        _gz(path, ",".join(f"C{i}" for i in range(width)) + "\n" + ",".join(["é"] * width) + "\n")
+        load = load_csv(spark, path)
+        assert [tuple(r)[:width] for r in load.rows.collect()] == [("é",) * width]
+        capsys.readouterr()
+        load.records.explain(extended=True)
+        return capsys.readouterr().out.partition("== Optimized Logical Plan ==")[2].lower().count("encode(")
+
+    assert 0 < conversions(12) == conversions(3)
+
+
 def test_column_orders_share_one_scan(spark, tmp_path):
     names = list("ABCDEFGH")
     for i in range(12):
