@@ -80,7 +80,10 @@ class Words:
         begins[1:] &= ~word[:-1]
         begins[doc_starts[doc_starts < len(data)]] |= word[doc_starts[doc_starts < len(data)]]
         starts = np.flatnonzero(begins)
-        offsets = np.append(np.cumsum(word)[starts] - 1, word.sum()).astype(np.int64)
+        # A word ends before a gap, a cut or the next document.
+        stops = word.copy()
+        stops[:-1] &= ~word[1:] | begins[1:]
+        offsets = np.append(0, np.cumsum(np.flatnonzero(stops) + 1 - starts)).astype(np.int64)
         encoded = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[word]])]
         ).dictionary_encode()
@@ -88,7 +91,7 @@ class Words:
         doc = np.searchsorted(doc_starts, starts, "right") - 1
         named = languages.dictionary_encode()
         self.languages, self.language = named.dictionary, named.indices.to_numpy()[doc]
-        piece = np.cumsum(kind == _CUT)[starts]
+        piece = np.searchsorted(np.flatnonzero(kind == _CUT), starts)
         self.follows = np.zeros(len(starts), bool)
         self.follows[:-1] = (piece[1:] == piece[:-1]) & (doc[1:] == doc[:-1])
 
