@@ -35,10 +35,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from eventlake.operators.versions import read_if_there
+from eventlake.operators.versions import _exists, read_if_there
 
 CORRUPT = "_corrupt_record"
 LOADED, REJECTED, UNDECODABLE = "loaded", "rejected", "undecodable"
+RECORDS = "records"
+UNDECODABLE_SCHEMA = "src_file string, record binary"
 HEADER_SCHEMA = StructType([
     StructField("path", StringType()),
     StructField("file", StringType()),
@@ -80,9 +82,11 @@ def _headers_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
              pa.array([line_sep for _, line_sep in headers], pa.string())], names=["path", "file", "header", "line_sep"])
 
 
-def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def file_headers(spark: SparkSession, paths: str | list[str], known: DataFrame | None = None) -> DataFrame:
     """One row per matching file: its path, upper-cased header names and line ending.
 
+    Files whose names are in column ``src_file`` of ``known`` are left out, unopened.
+
     ``file`` is the path as an encoded URI, which is how a scan's metadata spells it. Raises when the
     paths match no file, or one without any bytes: Spark leaves those out of
     every scan, so they would be missed in silence.
@@ -90,6 +94,9 @@ def file_headers(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     listing = spark.read.format("binaryFile").load(paths).select("path", F.col("_metadata.file_path").alias("file"))
     if (empty := len(listing.inputFiles()) - listing.count()) > 0:
         raise ValueError(f"{empty} of the CSV files at {paths} have no bytes, not even a gzip header")
+    if known is not None:
+        listing = (listing.withColumn("src_file", F.element_at(F.split("path", "/"), -1))
+                   .join(F.broadcast(known), "src_file", "left_anti").select("path", "file"))
     return listing.mapInArrow(_headers_of_batches, HEADER_SCHEMA)
 
 
@@ -142,7 +149,7 @@ class CsvLoad:
             found = raw.select("file", record.alias("record")).where(~F.is_valid_utf8(F.col("record").cast("string")))
             out = found if out is None else out.unionByName(found)
         names = spark.createDataFrame([(self.files[p][0], p.rsplit("/", 1)[-1]) for p in paths], "file string, src_file string")
-        return out.join(names, "file").select("src_file", "record")
+        return out.join(F.broadcast(names), "file").select("src_file", "record")
 
 
 def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = None,
@@ -153,7 +160,7 @@ def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = N
     others in the order the files first show them. Paths and distinct
     headers reach the driver, which hands Spark the paths to scan.
     """
-    files = headers.orderBy("path").collect()
+    files = sorted(headers.collect(), key=lambda r: r["path"])
     if not files:
         raise ValueError("no CSV files to load")
     layouts = list(dict.fromkeys(tuple(r["header"]) for r in files))
@@ -175,14 +182,16 @@ def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = N
         out = rows if out is None else out.unionByName(rows)
     # A comma between the fields keeps the bytes of one from completing those of another.
     line = F.col("line")
+    ascii_only = F.char_length(line) == F.octet_length(line)
     rows = out.withColumn("line", F.concat_ws(",", "fields")).select(
-        "file", CORRUPT, "fields", (F.char_length(line) == F.octet_length(line)).alias("ascii"),
-        F.is_valid_utf8(_spelled(line)).alias("decodable"))
+        "file", CORRUPT, "fields", ascii_only.alias("ascii"),
+        F.when(ascii_only, True).otherwise(F.is_valid_utf8(_spelled(line))).alias("decodable"))
     status = (F.when(~F.col("decodable"), F.lit(UNDECODABLE)).when(F.col(CORRUPT).isNotNull(), F.lit(REJECTED))
               .otherwise(F.lit(LOADED)))
     values = F.when(F.col("ascii"), F.col("fields")).when(F.col("decodable"), F.transform("fields", _spelled))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-    records = rows.join(known, "file").select("path", F.make_valid_utf8(_spelled(F.col(CORRUPT))).alias(CORRUPT),
+    # The list of files is short, and broadcasting it spares the records a shuffle.
+    records = rows.join(F.broadcast(known), "file").select("path", F.make_valid_utf8(_spelled(F.col(CORRUPT))).alias(CORRUPT),
                                               status.alias("status"), values.alias("fields"), "place")
     records = records.select(*[F.expr(f"get(fields, get(place, {i}))").alias(n) for i, n in enumerate(names)],
                              F.element_at(F.split("path", "/"), -1).alias("src_file"), "path", CORRUPT, "status",
@@ -204,30 +213,32 @@ def load_csv(spark: SparkSession, paths: str | list[str], now: datetime | None =
 def write_load(load: CsvLoad, path: str) -> None:
     """Write a load in full, replacing any previous one, in a single pass over the files.
 
-    Rows land under ``status=loaded`` and malformed records, with their file
-    and raw text, under ``status=rejected``; both come from the same parse,
-    so the gzip files are read once. Files with undecodable records are named
-    under ``status=undecodable``, and only they are read again, for the bytes.
+    Well-formed and malformed records, these with their raw text, stand in one
+    table and differ by ``status``; both come from the same parse, so the gzip
+    files are read once, and no record is sorted or moved. Files with
+    undecodable records are named in it too, and only they are read again, for
+    the bytes.
     """
-    records = load.records.withColumnRenamed(CORRUPT, "record")
-    records.write.mode("overwrite").partitionBy("status").parquet(path)
-    # Files without records leave no partition; an empty part file keeps the columns readable.
     spark = load.records.sparkSession
-    spark.createDataFrame([], records.drop("status").schema).write.mode("append").parquet(f"{path}/status={LOADED}")
+    load.records.withColumnRenamed(CORRUPT, "record").write.mode("overwrite").parquet(f"{path}/{RECORDS}")
     found = read_status(spark, path, UNDECODABLE, "path string").distinct().collect()
-    if found:
-        load.undecodable([r["path"] for r in found]).write.parquet(f"{path}/{UNDECODABLE}")
+    bytes_kept = (load.undecodable([r["path"] for r in found]) if found
+                  else spark.createDataFrame([], UNDECODABLE_SCHEMA))
+    if found or _exists(spark, f"{path}/{UNDECODABLE}"):
+        bytes_kept.write.mode("overwrite").parquet(f"{path}/{UNDECODABLE}")
 
 
 def read_loaded(spark: SparkSession, path: str, keep_src_file: bool = False) -> DataFrame:
     """The base table of a written load: well-formed rows only."""
-    df = spark.read.parquet(f"{path}/status={LOADED}").drop("record", "path")
+    df = spark.read.parquet(f"{path}/{RECORDS}").where(F.col("status") == LOADED).drop("record", "path", "status")
     return df if keep_src_file else df.drop("src_file")
 
 
 def read_status(spark: SparkSession, path: str, status: str, schema: str) -> DataFrame:
     """Columns of the records with a status in a written load; empty when there were none."""
-    return read_if_there(spark, f"{path}/status={status}", schema)
+    columns = StructType.fromDDL(schema)
+    records = spark.read.schema(StructType([*columns, StructField("status", StringType())])).parquet(f"{path}/{RECORDS}")
+    return records.where(F.col("status") == status).select(*columns.names)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
@@ -237,4 +248,4 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 
 def read_undecodable(spark: SparkSession, path: str) -> DataFrame:
     """The records of a written load that aren't valid UTF-8, as bytes with their file: (src_file, record)."""
-    return read_if_there(spark, f"{path}/{UNDECODABLE}", "src_file string, record binary")
+    return read_if_there(spark, f"{path}/{UNDECODABLE}", UNDECODABLE_SCHEMA)

@@ -207,3 +207,23 @@ def test_files_with_headers_only_load_as_no_rows(spark):
     write_load(load_csv(spark, f"{folder}/*.csv.gz"), f"{folder}/base")
     base = read_loaded(spark, f"{folder}/base")
     assert base.count() == 0 and {"A", "B"} <= set(base.columns)
+
+
+def test_writing_a_load_neither_moves_nor_sorts_records(spark, tmp_path, capsys):
+    for name, text in {"a": "A,B\n1,x\n", "b": "B,A\ny,2\n", "c": "A\n3\n"}.items():
+        with gzip.open(tmp_path / f"{name}.csv.gz", "wt") as f:
+            f.write(text)
+    load_csv(spark, f"{tmp_path}/*.csv.gz").records.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "Sort " not in plan
+
+
+def test_a_second_load_leaves_nothing_of_the_first(spark, tmp_path):
+    out = str(tmp_path / "base")
+    # Made up for the test: a record with a byte that isn't valid UTF-8, and one with a field too many.
+    for text, found in ((b"A,B\n1,\xe9\n2,y\n3,z,z\n", (1, 1, 1)), (b"A,B\n4,x\n", (1, 0, 0))):
+        with gzip.open(tmp_path / "a.csv.gz", "wb") as f:
+            f.write(text)
+        write_load(load_csv(spark, f"{tmp_path}/*.csv.gz"), out)
+        assert (read_loaded(spark, out).count(), read_rejects(spark, out).count(),
+                read_undecodable(spark, out).count()) == found
