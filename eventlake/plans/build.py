@@ -20,6 +20,7 @@ from eventlake.operators.staging import DETAILS_VIEW, FATALITIES_VIEW, stage_det
 from eventlake.operators.versions import VersionedStore, new_work_dir
 from eventlake.sources.datasets import RAW_COLUMNS
 from eventlake.sources.csv_source import (
+    HEADER_SCHEMA,
     file_headers,
     load_csv,
     read_loaded,
@@ -151,16 +152,13 @@ def load_incremental(spark: SparkSession, paths: str | list[str], store: Version
     leaves nothing behind that a later run would skip. Returns the new rows,
     or None when there was nothing new.
     """
-    listing = file_headers(spark, paths).withColumn(
-        "src_file", F.element_at(F.split("path", "/"), -1))
-    done = loaded_files(spark, store)
-    new = listing.join(done, "src_file", "left_anti") if done is not None else listing
-    if new.limit(1).count() == 0:
+    # Opened once: the load and the list of loaded files both go by these rows.
+    found = file_headers(spark, paths, loaded_files(spark, store)).collect()
+    if not found:
         return None
-    load = load_csv(spark, paths, now, headers=new.select("path", "file", "header", "line_sep"),
-                    preferred_order=preferred_order)
-    files = new.select("src_file")
-    rows = load.rows
+    new = spark.createDataFrame(found, HEADER_SCHEMA)
+    rows = load_csv(spark, paths, now, headers=new, preferred_order=preferred_order).rows
+    files = new.select(F.element_at(F.split("path", "/"), -1).alias("src_file"))
     version = store.write_version({"rows": rows, "files": files})
     return store.read("rows", version)
 

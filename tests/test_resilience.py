@@ -125,3 +125,19 @@ def test_destination_of_an_unknown_kind_is_never_taken_for_a_local_folder(spark)
     with pytest.raises(ValueError):
         fetch_one("file:///dev/null", "nostore://bucket/raw", "f.csv.gz")
     assert not os.path.exists("nostore:")
+
+
+def test_incremental_load_opens_only_new_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    with gzip.open(landing / "a.csv.gz", "wt") as f:
+        f.write("A\n1\n")
+    load_incremental(spark, f"{landing}/*.csv.gz", store, datetime(2026, 1, 1))
+    # Made up for the test: the loaded file can't be read any more.
+    (landing / "a.csv.gz").write_bytes(b"no gzip file")
+    with gzip.open(landing / "b.csv.gz", "wt") as f:
+        f.write("A\n2\n")
+    load_incremental(spark, f"{landing}/*.csv.gz", store, datetime(2026, 1, 2))
+    assert load_incremental(spark, f"{landing}/*.csv.gz", store, datetime(2026, 1, 3)) is None
+    assert sorted((r.A, r.src_file) for r in incremental_table(spark, store).collect()) == [("1", "a.csv.gz"), ("2", "b.csv.gz")]
