@@ -1,9 +1,10 @@
 """A table kept per source file: a changed file's rows are replaced, all others stay as they were written.
 
-Rows lie under ``data/load=<id>/src_file=<name>``, one load per run. A version
-lists the live files with the load that holds their rows, so replacing a
-file's old rows by its new ones is one change of that list: readers see
-either all old or all new rows. What a stopped run wrote belongs to no
+Rows lie under ``data/load=<id>``, one load per run, each with the name of its
+file; so there are as many stored files as the load had tasks, not one for
+every source file. A version lists the live files with the load that holds
+their rows, so replacing a file's old rows by its new ones is one change of
+that list: readers see either all old or all new rows. What a stopped run wrote belongs to no
 version, and the next run loads the same files again. Written rows are never
 changed or moved.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from eventlake.operators.versions import VersionedStore, _exists
-from eventlake.sources.csv_source import file_headers, load_csv
+from eventlake.sources.csv_source import HEADER_SCHEMA, file_headers, load_csv
 
 FILES = "files"
 
@@ -48,10 +49,10 @@ def load_changed_files(spark: SparkSession, paths: str | list[str], store: Versi
     found = {r["path"]: r for r in changed.collect()}
     if not found:
         return 0
-    headers = file_headers(spark, sorted(found))
+    # Opened once: the load and the new version both go by these rows.
+    headers = spark.createDataFrame(file_headers(spark, sorted(found)).collect(), HEADER_SCHEMA)
     load = uuid.uuid4().hex
-    load_csv(spark, sorted(found), now, headers).rows.write.partitionBy("src_file").parquet(
-        f"{_data_path(store)}/load={load}")
+    load_csv(spark, sorted(found), now, headers).rows.write.parquet(f"{_data_path(store)}/load={load}")
     # States as listed before the load: a file that changes meanwhile counts as changed next time.
     loaded = spark.createDataFrame(list(found.values()), changed.schema).join(headers, "path").select(
         "src_file", "bytes", "modified", F.lit(load).alias("load"), "header")
@@ -71,10 +72,10 @@ def file_table(store: VersionedStore, preferred_order: list[str], version: int |
     named = {r["name"] for r in live.select(F.explode("header").alias("name")).distinct().collect()} if live else set()
     names = [*preferred_order, *sorted(named - set(preferred_order))]
     strings = [StructField(n, StringType()) for n in names]
-    schema = StructType([*strings, StructField("etl_inserted_at", TimestampType()),
-                         StructField("load", StringType()), StructField("src_file", StringType())])
+    schema = StructType([*strings, StructField("src_file", StringType()),
+                         StructField("etl_inserted_at", TimestampType()), StructField("load", StringType())])
     if live is None or not _exists(spark, _data_path(store)):
         return spark.createDataFrame([], schema).select(*names, "src_file", "etl_inserted_at")
     rows = spark.read.schema(schema).parquet(_data_path(store))
-    return rows.join(live.select("load", "src_file"), ["load", "src_file"], "left_semi").select(
+    return rows.join(F.broadcast(live.select("load", "src_file")), ["load", "src_file"], "left_semi").select(
         *names, "src_file", "etl_inserted_at")

@@ -81,3 +81,14 @@ def test_a_stopped_run_is_repeated_without_loss_or_doubles(spark, tmp_path, monk
     assert _rows(store) == {("1", "x", "a.csv.gz", 1): 1}
     load_changed_files(spark, f"{tmp_path}/*.csv.gz", store, RUNS[2])
     assert _rows(store) == {("2", "x", "a.csv.gz", 3): 1} and store.read(FILES).count() == 1
+
+
+def test_a_load_of_many_small_files_stores_few(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(12):
+        _write(landing, f"{i}.csv.gz", "A,B", f"{i},x")
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    assert load_changed_files(spark, f"{landing}/*.csv.gz", store, RUNS[0]) == 12
+    assert len([f for f in _part_files(tmp_path / "store" / "data") if f.endswith(".parquet")]) < 12
+    assert _rows(store) == {(str(i), "x", f"{i}.csv.gz", 1): 1 for i in range(12)}
