@@ -50,6 +50,8 @@ SYMBOLS, WORD_END, TOKEN = 512, 256, -1
 # worker remembers before it starts afresh. Only speed depends on them.
 REMEMBERED_PIECES = 150_000
 REMEMBERED_TRANSITIONS = 250_000
+# Digests leave no ids in memory, which gives room to remember more.
+DIGEST_MEMORY = 400_000, 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -65,8 +67,10 @@ class MergeAutomaton:
     Symbols are numbers: a byte within a word, or ``WORD_END`` more for the last one.
     """
 
-    def __init__(self, symbols: dict[int, int], merges: list[tuple[int, int, int]]):
+    def __init__(self, symbols: dict[int, int], merges: list[tuple[int, int, int]],
+                 remembered: int = REMEMBERED_TRANSITIONS):
         """``symbols``: the token of each symbol; ``merges``: (left, right, merged) tokens in order."""
+        self.remembered = remembered
         self.born = dict.fromkeys(symbols.values(), 0)
         self.target = dict.fromkeys(symbols.values(), 0)
         # Of merged tokens: the first part, and the state their arcs led to at first.
@@ -145,7 +149,7 @@ class MergeAutomaton:
 
     def encode(self, word: bytes) -> list[int]:
         """The tokens of one word."""
-        if len(self.steps) > REMEMBERED_TRANSITIONS:
+        if len(self.steps) > self.remembered:
             self._forget()
         at, passed, known = 0, [], self.steps.get
         for byte in word[:-1]:
@@ -163,7 +167,8 @@ class MergeAutomaton:
 class WordTokenizer:
     """A tokenizer file compiled to an automaton; encodes texts piece by piece."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, pieces: int = REMEMBERED_PIECES, transitions: int = REMEMBERED_TRANSITIONS):
+        self.remembered = pieces
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
@@ -173,7 +178,8 @@ class WordTokenizer:
         self.numerals = {i: str(i).encode() for i in self.labels}
         symbols = {b + end: ids[s + mark] for b, s in enumerate(byte_symbols())
                    for end, mark in ((0, ""), (WORD_END, suffix))}
-        self.automaton = MergeAutomaton(symbols, [(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
+        self.automaton = MergeAutomaton(symbols, [(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]],
+                                        transitions)
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -220,7 +226,7 @@ class WordTokenizer:
         are those of the pieces between it in a row.
         """
         for memory in (self.pieces, self.known_words):
-            if len(memory) > REMEMBERED_PIECES:
+            if len(memory) > self.remembered:
                 memory.clear()
         pieces, known = (text or b"").split(), self.pieces
         for piece in pieces:
@@ -230,13 +236,14 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def load_tokenizer(path: str) -> WordTokenizer:
+def load_tokenizer(path: str, pieces: int = REMEMBERED_PIECES,
+                   transitions: int = REMEMBERED_TRANSITIONS) -> WordTokenizer:
     """The compiled tokenizer, once per Python process.
 
     Its tables live as long as the process, so the garbage collector need not
     walk them again and again.
     """
-    tokenizer = WordTokenizer(path)
+    tokenizer = WordTokenizer(path, pieces, transitions)
     gc.collect()
     gc.freeze()
     return tokenizer
@@ -281,7 +288,7 @@ def encoding_digests(documents: DataFrame, path: str, key: str = "doc_id", text:
     """
     @arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(path)
+        tokenizer = load_tokenizer(path, *DIGEST_MEMORY)
         rows = []
         for t in texts:
             ids = memoryview(tokenizer.encode_text(t.as_py())).cast("i").tolist()
