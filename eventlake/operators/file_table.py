@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from eventlake.operators.versions import VersionedStore, _exists
+from eventlake.operators.versions import VersionedStore, _exists, short_methods
 from eventlake.sources.csv_source import HEADER_SCHEMA, file_headers, load_csv
 
 FILES = "files"
@@ -52,7 +52,8 @@ def load_changed_files(spark: SparkSession, paths: str | list[str], store: Versi
     # Opened once: the load and the new version both go by these rows.
     headers = spark.createDataFrame(file_headers(spark, sorted(found)).collect(), HEADER_SCHEMA)
     load = uuid.uuid4().hex
-    load_csv(spark, sorted(found), now, headers).rows.write.parquet(f"{_data_path(store)}/load={load}")
+    with short_methods(spark):
+        load_csv(spark, sorted(found), now, headers).rows.write.parquet(f"{_data_path(store)}/load={load}")
     # States as listed before the load: a file that changes meanwhile counts as changed next time.
     loaded = spark.createDataFrame(list(found.values()), changed.schema).join(headers, "path").select(
         "src_file", "bytes", "modified", F.lit(load).alias("load"), "header")

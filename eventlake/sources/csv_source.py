@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from eventlake.operators.versions import _exists, read_if_there
+from eventlake.operators.versions import _exists, read_if_there, short_methods
 
 CORRUPT = "_corrupt_record"
 LOADED, REJECTED, UNDECODABLE = "loaded", "rejected", "undecodable"
@@ -120,6 +120,15 @@ def _spelled(c: Column) -> Column:
     return F.encode(c, "ISO-8859-1").cast("string")
 
 
+def _is_ascii(c: Column) -> Column:
+    return F.char_length(c) == F.octet_length(c)
+
+
+def _spelled_field(c: Column) -> Column:
+    """The same for one field of many, of which few have more than ASCII characters."""
+    return F.when(_is_ascii(c), c).otherwise(_spelled(c))
+
+
 @dataclass
 class CsvLoad:
     """A lazily evaluated load: every parsed record, good, malformed or undecodable."""
@@ -168,8 +177,8 @@ def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = N
     if preferred_order:
         names.sort(key=lambda n: preferred_order.index(n) if n in preferred_order else len(preferred_order))
     places = {layout: [layout.index(n) if n in layout else -1 for n in names] for layout in layouts}
-    known = spark.createDataFrame([(r["file"], r["path"], places[tuple(r["header"])]) for r in files],
-                                  "file string, path string, place array<int>")
+    known = spark.createDataFrame([(r["file"], r["path"], r["path"].rsplit("/", 1)[-1], places[tuple(r["header"])])
+                                   for r in files], "file string, path string, src_file string, place array<int>")
     shapes: dict[tuple[int, str], list[str]] = {}
     for r in files:
         shapes.setdefault((len(r["header"]), r["line_sep"]), []).append(r["path"])
@@ -182,19 +191,20 @@ def scan_files(spark: SparkSession, headers: DataFrame, now: datetime | None = N
         out = rows if out is None else out.unionByName(rows)
     # A comma between the fields keeps the bytes of one from completing those of another.
     line = F.col("line")
-    ascii_only = F.char_length(line) == F.octet_length(line)
+    ascii_only = _is_ascii(line)
     rows = out.withColumn("line", F.concat_ws(",", "fields")).select(
         "file", CORRUPT, "fields", ascii_only.alias("ascii"),
         F.when(ascii_only, True).otherwise(F.is_valid_utf8(_spelled(line))).alias("decodable"))
     status = (F.when(~F.col("decodable"), F.lit(UNDECODABLE)).when(F.col(CORRUPT).isNotNull(), F.lit(REJECTED))
               .otherwise(F.lit(LOADED)))
-    values = F.when(F.col("ascii"), F.col("fields")).when(F.col("decodable"), F.transform("fields", _spelled))
+    values = F.when(F.col("ascii"), F.col("fields")).when(F.col("decodable"), F.transform("fields", _spelled_field))
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     # The list of files is short, and broadcasting it spares the records a shuffle.
-    records = rows.join(F.broadcast(known), "file").select("path", F.make_valid_utf8(_spelled(F.col(CORRUPT))).alias(CORRUPT),
-                                              status.alias("status"), values.alias("fields"), "place")
+    records = rows.join(F.broadcast(known), "file").select("path", "src_file",
+                                                              F.make_valid_utf8(_spelled(F.col(CORRUPT))).alias(CORRUPT),
+                                                              status.alias("status"), values.alias("fields"), "place")
     records = records.select(*[F.expr(f"get(fields, get(place, {i}))").alias(n) for i, n in enumerate(names)],
-                             F.element_at(F.split("path", "/"), -1).alias("src_file"), "path", CORRUPT, "status",
+                             "src_file", "path", CORRUPT, "status",
                              stamp.alias("etl_inserted_at"))
     return CsvLoad(records, names, {r["path"]: (r["file"], r["line_sep"]) for r in files})
 
@@ -220,7 +230,8 @@ def write_load(load: CsvLoad, path: str) -> None:
     the bytes.
     """
     spark = load.records.sparkSession
-    load.records.withColumnRenamed(CORRUPT, "record").write.mode("overwrite").parquet(f"{path}/{RECORDS}")
+    with short_methods(spark):
+        load.records.withColumnRenamed(CORRUPT, "record").write.mode("overwrite").parquet(f"{path}/{RECORDS}")
     found = read_status(spark, path, UNDECODABLE, "path string").distinct().collect()
     bytes_kept = (load.undecodable([r["path"] for r in found]) if found
                   else spark.createDataFrame([], UNDECODABLE_SCHEMA))

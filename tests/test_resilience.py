@@ -11,7 +11,7 @@ import pytest
 
 from eventlake.operators import tracker as trk
 from eventlake.operators.staging import stage_details
-from eventlake.operators.versions import VersionedStore
+from eventlake.operators.versions import COMPILED_BYTES, METHOD_LIMIT, VersionedStore, short_methods
 from eventlake.plans.build import incremental_table, load_incremental
 from eventlake.plans.fetching import fetch_pending, pending_versions
 from eventlake.sources.fetch import fetch_files, fetch_one
@@ -141,3 +141,18 @@ def test_incremental_load_opens_only_new_files(spark, tmp_path):
     load_incremental(spark, f"{landing}/*.csv.gz", store, datetime(2026, 1, 2))
     assert load_incremental(spark, f"{landing}/*.csv.gz", store, datetime(2026, 1, 3)) is None
     assert sorted((r.A, r.src_file) for r in incremental_table(spark, store).collect()) == [("1", "a.csv.gz"), ("2", "b.csv.gz")]
+
+
+def test_wide_rows_are_written_by_methods_that_the_jvm_compiles(spark):
+    assert spark.conf.get(METHOD_LIMIT, None) is None
+    with pytest.raises(ValueError), short_methods(spark):
+        assert int(spark.conf.get(METHOD_LIMIT)) == COMPILED_BYTES
+        raise ValueError
+    assert spark.conf.get(METHOD_LIMIT, None) is None
+    spark.conf.set(METHOD_LIMIT, 5000)
+    try:
+        with short_methods(spark):
+            assert spark.conf.get(METHOD_LIMIT) == "5000"
+        assert spark.conf.get(METHOD_LIMIT) == "5000"
+    finally:
+        spark.conf.unset(METHOD_LIMIT)
